@@ -85,4 +85,4 @@ def month_name(d: Column | str) -> Column:
 
 def first_number(c: Column | str) -> Column:
     """The first run of ASCII digits, optionally with '.' and more digits, as a double."""
-    return F.try_cast(F.regexp_extract(_col(c), r"([0-9]+\.?[0-9]*)", 1), "double")
+    return F.regexp_extract(_col(c), r"([0-9]+\.?[0-9]*)", 1).try_cast("double")

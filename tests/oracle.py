@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -22,16 +23,28 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (float, np.floating)):
+        v = float(v)
+        if math.isnan(v):
+            return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
+        return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+        return v.date() if v == datetime.datetime(v.year, v.month, v.day) else v
+    if isinstance(v, datetime.datetime) and v == datetime.datetime(v.year, v.month, v.day):
+        return v.date()
     if v is pd.NaT:
         return None
     return v
@@ -39,7 +52,7 @@ def _norm(v):
 
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)) if not isinstance(x, (int, float)) else 'n', x if not isinstance(x, float) else round(x, 6)) for x in r))
 
 
 def _close(a, b, rel: float) -> bool:

@@ -4,7 +4,9 @@ Every candidate is a pipeline of exact median imputation fitted on training rows
 assembler and a regressor, so imputation is refitted with each model and fold and test rows
 never reach fitted state. Independent fits (the candidates, and the folds of each) are
 submitted from a thread pool: Spark runs their jobs concurrently, which matters for boosted
-trees whose many small per-round jobs leave most cores idle when run one after another.
+trees whose many small per-round jobs leave most cores idle when run one after another. At most
+four fits run at once; each boosted fit keeps per-round state on the driver, and more
+concurrent fits than that exhausted a 1 GB driver heap.
 """
 
 from __future__ import annotations
@@ -81,7 +83,7 @@ def _parallel(jobs: dict, parallelism: int) -> dict:
 
 
 def fit_candidates(train: DataFrame, features: list[str], names: list[str] | None = None,
-                   label: str = LABEL, parallelism: int = 8,
+                   label: str = LABEL, parallelism: int = 4,
                    factories: dict | None = None) -> dict[str, PipelineModel]:
     """Fit each named candidate on ``train`` concurrently."""
     factories = factories or CANDIDATES
@@ -92,7 +94,7 @@ def fit_candidates(train: DataFrame, features: list[str], names: list[str] | Non
 
 def cross_validate(spark: SparkSession, train: DataFrame, features: list[str],
                    names: list[str] | None = None, folds: int = 5, seed: int = 42,
-                   label: str = LABEL, parallelism: int = 8, factories: dict | None = None) -> DataFrame:
+                   label: str = LABEL, parallelism: int = 4, factories: dict | None = None) -> DataFrame:
     """k-fold R² per model and fold, plus a fold -1 row with the mean and population std.
 
     Folds come from a hash of (seed, id) that is independent of the train/test hash.

@@ -39,8 +39,8 @@ def kept_rows(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Raw rows prepared for cleaning: missing tokens NULL, text and link columns dropped
     (except those in ``keep``), price parsed and above zero, bathrooms from its text."""
     df = null_missing_tokens(raw)
-    carried = {c: F.col(c) for c in keep if c in df.columns}
-    df = drop_text_link_columns(df).withColumns({f"__keep_{c}": v for c, v in carried.items()})
+    carried = [c for c in keep if c in df.columns]
+    df = drop_text_link_columns(df.withColumns({f"__keep_{c}": F.col(c) for c in carried}))
     df = df.withColumn("price", parse_price("price")).filter(F.col("price") > 0)
     if "bathrooms_text" in df.columns:
         df = df.withColumn("bathrooms", first_number("bathrooms_text")).drop("bathrooms_text")

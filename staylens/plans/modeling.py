@@ -8,11 +8,11 @@ reproduces the same test side without storing it.
 
 from __future__ import annotations
 
-import json
 import math
 import os
 import uuid
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def fit_ols_price_model(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, folder)
     model = store.model("linear_regression")
     lr = model.stages[-1]
-    rows = [(name, float(c)) for name, c in zip(model_features(model), lr.coefficients.toArray())]
+    rows = [(name, float(c)) for name, c in zip(model_features(model), np.asarray(lr.coefficients))]
     rows.append(("(intercept)", float(lr.intercept)))
     return spark.createDataFrame(rows, "term string, coefficient double")
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "staylens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library is tuned for.
 
     Adaptive query execution is on so shuffle partition counts and skewed joins are re-planned
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "staylens",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -44,16 +47,20 @@ def work_dir(spark: SparkSession) -> str:
     an error, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        configured = tempfile.mkdtemp(prefix="staylens-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+        # setCheckpointDir(folder) checkpoints into folder/<uuid>; the shared folder is its parent
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+    folder = tempfile.mkdtemp(prefix="staylens-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def data_fingerprint(*paths: str) -> str:

@@ -145,3 +145,34 @@ def test_kde_integrates_to_one(spark):
     h = vals.std(ddof=1) * len(vals) ** -0.2
     exp = np.exp(-0.5 * ((x - vals) / h) ** 2).sum() / (len(vals) * h * np.sqrt(2 * np.pi))
     assert abs(pts["density"].iloc[17] - exp) < 1e-12
+
+
+def test_attributions_are_additive_on_fitted_forest(spark, sf001, store):
+    from staylens.plans.explanations import attributions, feature_ranking, tree_model_name
+    from staylens.plans.model_store import split_clean
+    name = tree_model_name(store)
+    clean, _ = clean_table(spark, sf001)
+    test = with_side(clean).filter("side = 'test'").dropDuplicates(["id"]).limit(40)
+    shap = attributions(spark, store, test, name).cache()
+    per_row = shap.groupBy("id").agg(F.sum("phi").alias("s"), F.first("base_value").alias("b"))
+    pred = predict(store.model(name), test, keep=("id",)).dropDuplicates(["id"])
+    joined = per_row.join(pred, "id").toPandas()
+    assert len(joined) > 0
+    assert np.allclose(joined.b + joined.s, joined.prediction, rtol=1e-6)
+    ranking = feature_ranking(shap).toPandas()
+    assert list(ranking["rank"]) == list(range(1, len(ranking) + 1)) and len(ranking) <= 20
+
+
+def test_importance_counts_splits(spark, store):
+    from staylens.models.explain import importance_table, load_trees, regressor_stage_path
+    name = "boosted_depthwise"
+    path = os.path.join(store.path, name)
+    table = importance_table(spark, store.model(name), path).toPandas().set_index("feature")
+    trees = load_trees(spark, regressor_stage_path(path))
+    feats = store.features
+    splits = np.zeros(len(feats), dtype=int)
+    for t in trees:
+        for f in t.feature[t.left >= 0]:
+            splits[f] += 1
+    assert list(table.loc[feats, "splits"]) == list(splits)
+    assert (table.loc[[f for i, f in enumerate(feats) if splits[i] == 0], "gain"] == 0).all()

@@ -40,3 +40,40 @@ def word_counts(df: DataFrame, text: str = "amenities", stop_words: frozenset =
     best = totals.orderBy(F.desc("count"), F.asc("word")).limit(top)
     # ``best`` holds at most ``top`` rows, so a window over all of it is bounded.
     return best.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))
+
+
+# Largest (amenity x distinct price) table the price-lift query will build.
+MAX_LIFT_CELLS = 50_000_000
+
+
+def amenity_price_lift(rows: DataFrame, items: str = "items", price: str = "price_value",
+                       min_rows: int = 100) -> DataFrame:
+    """Median price of rows with and without each amenity present in at least ``min_rows`` rows.
+
+    Rows are never paired with amenities they lack. Instead the price distribution of all rows
+    (one count per distinct price) and that of each amenity's rows are aggregated, and the
+    distribution without the amenity is their difference, evaluated on the product of the
+    qualifying amenities and the distinct prices: a table sized by those two dimensions, not
+    by the row count, and checked against ``MAX_LIFT_CELLS`` before it is built. Exact
+    medians then come from ``percentile`` with those counts as frequencies.
+    """
+    valid = rows.filter(F.col(items).isNotNull()).select(F.array_distinct(items).alias("items"), price)
+    per_price = valid.groupBy(price).agg(F.count(F.lit(1)).alias("n_all"))
+    exploded = valid.select(F.explode("items").alias("item"), price)
+    with_counts = exploded.groupBy("item", price).agg(F.count(F.lit(1)).alias("n_with"))
+    kept = with_counts.groupBy("item").agg(F.sum("n_with").cast("bigint").alias("with_rows")) \
+        .filter(F.col("with_rows") >= min_rows)
+    with_stats = with_counts.join(kept, "item").groupBy("item", "with_rows").agg(
+        F.percentile(F.col(price), F.lit(0.5), F.col("n_with")).alias("median_with"))
+    n_items = kept.count()
+    n_prices = per_price.count()
+    if n_items * n_prices > MAX_LIFT_CELLS:
+        raise ValueError(f"{n_items} amenities x {n_prices} prices exceeds {MAX_LIFT_CELLS}; raise min_rows")
+    grid = kept.select("item").crossJoin(per_price)
+    without = (grid.join(with_counts, ["item", price], "left")
+               .withColumn("n_without", F.col("n_all") - F.coalesce("n_with", F.lit(0)))
+               .filter(F.col("n_without") > 0)
+               .groupBy("item").agg(F.percentile(F.col(price), F.lit(0.5), F.col("n_without")).alias("median_without")))
+    return with_stats.join(without, "item", "left").select(
+        "item", "with_rows", "median_with", "median_without",
+        (F.col("median_with") / F.col("median_without") - 1).alias("lift"))

@@ -127,3 +127,9 @@ def test_csv_round_trip_is_exact(spark, odd):
     orig = spark.read.parquet(f"{odd}/listings_raw.parquet").select(back.columns)
     assert back.count() == orig.count()
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_amenity_price_lift_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(listing_fields.amenity_price_lift(spark, folder),
+                           listing_fields.AMENITY_PRICE_LIFT_SQL, folder)

@@ -26,7 +26,7 @@ def random_forest(label: str = "price") -> RandomForestRegressor:
     """300 bootstrapped trees, at least 2 rows per leaf, all features at each split."""
     return RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=300,
                                  minInstancesPerNode=2, featureSubsetStrategy="all",
-                                 bootstrap=True, maxDepth=12, seed=SEED)
+                                 bootstrap=True, maxDepth=10, seed=SEED)
 
 
 def boosted_depthwise(label: str = "price") -> GBTRegressor:

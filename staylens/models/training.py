@@ -4,9 +4,9 @@ Every candidate is a pipeline of exact median imputation fitted on training rows
 assembler and a regressor, so imputation is refitted with each model and fold and test rows
 never reach fitted state. Independent fits (the candidates, and the folds of each) are
 submitted from a thread pool: Spark runs their jobs concurrently, which matters for boosted
-trees whose many small per-round jobs leave most cores idle when run one after another. At most
-four fits run at once; each boosted fit keeps per-round state on the driver, and more
-concurrent fits than that exhausted a 1 GB driver heap.
+trees whose many small per-round jobs leave most cores idle when run one after another. Each
+fit keeps per-round state and its trees on the driver, so the number run at once follows the
+driver heap: about one per 1.5 GB, at most four.
 """
 
 from __future__ import annotations
@@ -76,6 +76,18 @@ def regression_metrics(pred: DataFrame, label: str = LABEL, prediction: str = "p
     return m.select("rows", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 
 
+def _memory_gb(text: str) -> float:
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
+
+
+def fit_parallelism(spark: SparkSession, most: int = 4, per_fit_gb: float = 1.5) -> int:
+    """Concurrent fits the driver heap (``spark.driver.memory``, 1g by default) can hold."""
+    heap = _memory_gb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    return max(1, min(most, int(heap // per_fit_gb)))
+
+
 def _parallel(jobs: dict, parallelism: int) -> dict:
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         futures = {k: pool.submit(fn) for k, fn in jobs.items()}
@@ -83,9 +95,10 @@ def _parallel(jobs: dict, parallelism: int) -> dict:
 
 
 def fit_candidates(train: DataFrame, features: list[str], names: list[str] | None = None,
-                   label: str = LABEL, parallelism: int = 4,
+                   label: str = LABEL, parallelism: int | None = None,
                    factories: dict | None = None) -> dict[str, PipelineModel]:
     """Fit each named candidate on ``train`` concurrently."""
+    parallelism = parallelism or fit_parallelism(train.sparkSession)
     factories = factories or CANDIDATES
     names = list(factories) if names is None else names
     jobs = {n: (lambda n=n: build_pipeline(features, factories[n](label)).fit(train)) for n in names}
@@ -94,13 +107,14 @@ def fit_candidates(train: DataFrame, features: list[str], names: list[str] | Non
 
 def cross_validate(spark: SparkSession, train: DataFrame, features: list[str],
                    names: list[str] | None = None, folds: int = 5, seed: int = 42,
-                   label: str = LABEL, parallelism: int = 4, factories: dict | None = None) -> DataFrame:
+                   label: str = LABEL, parallelism: int | None = None, factories: dict | None = None) -> DataFrame:
     """k-fold R² per model and fold, plus a fold -1 row with the mean and population std.
 
     Folds come from a hash of (seed, id) that is independent of the train/test hash.
     """
     factories = factories or CANDIDATES
     names = list(factories) if names is None else names
+    parallelism = parallelism or fit_parallelism(spark)
     data = with_fold(train, seed, folds).cache()
 
     def run(name: str, k: int) -> float:

@@ -25,6 +25,8 @@ from staylens.plans.artifacts import DEFAULT_AS_OF, artifact_dir, clean_table, r
 
 SEED = 42
 TEST_FRACTION = 0.2
+# Changes whenever a preset changes, so stored models fitted with older settings are not reused.
+PRESETS_VERSION = "presets-2"
 
 
 @dataclass
@@ -76,7 +78,7 @@ def load_store(spark: SparkSession, path: str) -> ModelStore | None:
 
 def store_for(spark: SparkSession, folder: str, train_if_missing: bool = True) -> ModelStore | None:
     """The trained models of ``folder``; trains them first when none are stored."""
-    path = artifact_dir(spark, folder, "models", DEFAULT_AS_OF, SEED, TEST_FRACTION)
+    path = artifact_dir(spark, folder, "models", DEFAULT_AS_OF, SEED, TEST_FRACTION, PRESETS_VERSION)
     store = load_store(spark, path)
     if store is None and train_if_missing:
         clean, _ = clean_table(spark, folder)

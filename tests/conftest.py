@@ -14,8 +14,9 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="staylens-tests", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-test-"))
+    folder = tempfile.mkdtemp(prefix="staylens-test-")
+    session = build_session("local[8]", app_name="staylens-tests", shuffle_partitions=8, driver_memory="8g",
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -16,3 +16,13 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     shuffle join and adaptive execution may still pick a broadcast from runtime sizes.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` across all task slots when it has fewer partitions than slots.
+
+    Used before per-partition Python kernels: a small table stored as one row group otherwise
+    runs in a single task, while an input already split into many partitions is left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -1,8 +1,9 @@
 """The cleaning job's fitted statistics and its one-projection transform.
 
-Fitting reads the kept rows (parsed price above zero) in three small aggregate jobs:
-review-score medians with the price, capacity and bathroom clip bounds; the clip bounds of the
-rating after its nulls are filled; and level counts of the categorical columns. Only these
+Fitting reads the kept rows (parsed price above zero) twice: once for value counts of the
+review-score and clipped columns, from which the medians and clip bounds are read off (the
+filled rating's bounds come from the same counts with its nulls moved onto its median), and
+once for level counts of the categorical columns. Only these
 statistics reach the driver, and the number of levels collected is capped. Applying them is a
 single ``select`` over the rows, so the clean table is written in one pass.
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import first_number, null_missing_tokens, parse_iso_date, parse_price
 from staylens.operators.cleaning import drop_text_link_columns
+from staylens.operators.quantiles import quantiles_from_counts
 
 CATEGORICAL_COLUMNS = ("room_type", "neighbourhood_cleansed", "property_major", "host_is_superhost")
 CLIPPED_COLUMNS = ("price", "accommodates", "review_scores_rating", "bathrooms")
@@ -98,16 +100,26 @@ def fit_cleaning(kept: DataFrame, as_of: datetime.date) -> CleaningState:
     """Fit review medians, clip bounds, top property types and one-hot levels on kept rows."""
     reviews = review_score_columns(kept.columns)
     clipped = [c for c in CLIPPED_COLUMNS if c in kept.columns]
-    first = [F.count(F.lit(1)).alias("n_rows")] + [F.median(c).alias(f"m_{c}") for c in reviews]
-    first += [F.percentile(F.col(c), [0.01, 0.99]).alias(f"q_{c}") for c in clipped
-              if c != "review_scores_rating" or c not in reviews]
-    row = kept.agg(*first).first().asDict()
-    medians = {c: row[f"m_{c}"] for c in reviews}
-    bounds = {c: row[f"q_{c}"] for c in clipped if f"q_{c}" in row}
-    if "review_scores_rating" in clipped and "review_scores_rating" in reviews:
-        filled = F.coalesce(F.col("review_scores_rating"), F.lit(medians["review_scores_rating"]))
-        bounds["review_scores_rating"] = kept.agg(F.percentile(filled, [0.01, 0.99])).first()[0]
-    bounds = {c: (list(v) if v is not None else None) for c, v in bounds.items()}
+    numeric = list(dict.fromkeys(reviews + clipped))
+    long = kept.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
+        for c in numeric])).alias("kv")).select("kv.*")
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")).cache()
+    probs = {"m": 0.5, "lo": 0.01, "hi": 0.99}
+    first = {r["column_name"]: r for r in quantiles_from_counts(
+        counts.filter(F.col("v").isNotNull()), ["column_name"], "v", probs).collect()}
+    medians = {c: (first[c]["m"] if c in first else None) for c in reviews}
+    bounds = {c: ([first[c]["lo"], first[c]["hi"]] if c in first else None) for c in clipped}
+    if "review_scores_rating" in clipped and medians.get("review_scores_rating") is not None:
+        m = medians["review_scores_rating"]
+        filled = (counts.filter(F.col("column_name") == "review_scores_rating")
+                  .withColumn("v", F.coalesce(F.col("v"), F.lit(float(m))))
+                  .groupBy("column_name", "v").agg(F.sum("c").alias("c")))
+        r = quantiles_from_counts(filled, ["column_name"], "v", probs).first()
+        bounds["review_scores_rating"] = [r["lo"], r["hi"]]
+    total = counts.filter(F.col("column_name") == numeric[0]).agg(F.sum("c")).first()[0] if numeric else None
+    counts.unpersist()
+    n_rows = total if total is not None else kept.count()
 
     cats = [c for c in ("room_type", "neighbourhood_cleansed", "host_is_superhost", "property_type")
             if c in kept.columns]
@@ -124,9 +136,8 @@ def fit_cleaning(kept: DataFrame, as_of: datetime.date) -> CleaningState:
     top = top[:TOP_PROPERTY_TYPES]
     levels = {c: sorted(v for v, _ in by_col[c]) for c in cats if c != "property_type"}
     if "property_type" in cats:
-        kept_total = row["n_rows"]
         covered = sum(n for v, n in by_col["property_type"] if v in set(top))
-        major = set(top) | ({OTHER} if kept_total > covered else set())
+        major = set(top) | ({OTHER} if n_rows > covered else set())
         levels["property_major"] = sorted(major)
     return CleaningState(as_of=as_of.isoformat(), review_medians=medians, clip_bounds=bounds,
                          top_property_types=top, levels=levels)

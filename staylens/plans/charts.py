@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import month_name, parse_iso_date
 from staylens.operators.categorical import bucket_rare
 from staylens.operators.histogram import equal_width_histogram, histogram_sql
+from staylens.operators.quantiles import grouped_quantiles, quantiles_from_counts, value_counts
 from staylens.operators.text import word_counts
 from staylens.plans.artifacts import clean_table
 from staylens.plans.clean_table import PREPROCESS_LISTINGS_SQL, with_room_type
@@ -50,20 +51,18 @@ def box_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR, never inside the box) and
     count per group, positioned by count descending then group name.
 
-    Quartiles are one aggregate; the whiskers need the quartiles, so the per-group statistics
-    (one row per group) are joined back to the rows for a second, conditional min/max.
+    Everything is read off the per-(group, value) counts: the quartiles directly, the whiskers
+    by joining each group's distinct values to its own quartiles (one row per group).
     """
-    q = df.groupBy(group).agg(F.count(F.lit(1)).alias("listings"),
-                              F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select(group, "listings", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+    counts = value_counts(df, [group], value)
+    q = quantiles_from_counts(counts, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v = F.col(value)
-    w = df.join(F.broadcast(q), group).groupBy(group).agg(
-        F.min(F.when(v >= lo_fence, v)).alias("wl"), F.max(F.when(v <= hi_fence, v)).alias("wh"))
+    w = counts.join(q.select(group, "q1", "q3"), group).groupBy(group).agg(
+        F.min(F.when(v >= F.col("q1") - 1.5 * iqr, v)).alias("wl"),
+        F.max(F.when(v <= F.col("q3") + 1.5 * iqr, v)).alias("wh"))
     pos = F.row_number().over(Window.orderBy(F.desc("listings"), F.asc(group)))
-    return q.join(w, group).select(
+    return q.withColumnRenamed("n", "listings").join(w, group).select(
         group, pos.alias("position"), "listings", "q1", "median", "q3",
         F.least(F.col("wl"), F.col("q1")).alias("whisker_low"),
         F.greatest(F.col("wh"), F.col("q3")).alias("whisker_high"))
@@ -81,9 +80,9 @@ def availability_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Median availability_365 per scrape month, all twelve months in calendar order."""
     clean, _ = clean_table(spark, folder)
     d = parse_iso_date("last_scraped")
-    per = clean.select(F.month(d).alias("month_number"), "availability_365").filter(
-        F.col("month_number").isNotNull()).groupBy("month_number").agg(
-        F.count(F.lit(1)).alias("listings"), F.median("availability_365").alias("median_availability"))
+    rows = clean.select(F.month(d).alias("month_number"), F.col("availability_365").cast("double"))
+    per = grouped_quantiles(rows.filter(F.col("month_number").isNotNull()), ["month_number"],
+                            "availability_365", {"median_availability": 0.5}).withColumnRenamed("n", "listings")
     spine = spark.range(1, 13).select(F.col("id").cast("int").alias("month_number"))
     return spine.join(per, "month_number", "left").select(
         "month_number", month_name(F.make_date(F.lit(2000), F.col("month_number"), F.lit(1))).alias("month"),

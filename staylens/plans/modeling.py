@@ -24,7 +24,7 @@ from staylens.models.training import (
 )
 from staylens.operators.sampling import fold_of
 from staylens.plans.artifacts import clean_table, read_text, write_text
-from staylens.plans.listing_fields import ROOM_TYPES, normalised_scenarios
+from staylens.plans.listing_fields import ROOM_TYPES, canonical_room_type
 from staylens.plans.model_store import SEED, ModelStore, cv_results, split_clean, store_for
 from staylens.session import work_dir
 from staylens.sources.tables import price_scenarios
@@ -275,7 +275,8 @@ def what_if_price_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted nightly price of every distinct what-if request."""
     store = store_for(spark, folder)
     _clean, state = clean_table(spark, folder)
-    requests = normalised_scenarios(price_scenarios(spark, folder))
+    requests = price_scenarios(spark, folder).dropDuplicates(["request_id"]).withColumn(
+        "room_type", canonical_room_type())
     rows = what_if_features(requests, store, state.levels.get("room_type", []))
     return predict(store.model(), rows, keep=("request_id",)).withColumnRenamed("prediction", "predicted_price")
 

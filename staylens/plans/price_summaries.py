@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import parse_iso_date
-from staylens.operators.pricing import price_stats, price_summary, priced
+from staylens.operators.pricing import price_summary, priced
+from staylens.operators.quantiles import grouped_quantiles
 from staylens.sources.tables import listings_raw
 
 # Parsed price in DuckDB, matching staylens.functions.parsing.parse_price.
@@ -61,29 +62,30 @@ def district_price_premium(spark: SparkSession, folder: str,
     """Premium of each district's median price over the city median, and of each room type
     over the baseline room type's median (NULL when the baseline is absent).
 
-    The two per-level aggregates and the city median are computed in one pass over the priced
-    rows with grouping sets; the single city-wide row is then attached to every level.
+    The per-district, per-room-type and city-wide medians come from price counts; the city
+    and baseline medians are then attached to every level by a window over the small result.
     """
     raw = listings_raw(spark, folder, ["neighbourhood_cleansed", "room_type", "price"])
     rows = priced(raw).select(
         F.col("neighbourhood_cleansed").alias("district"), "room_type", "price_value")
-    stats = rows.groupingSets([["district"], ["room_type"], []], "district", "room_type").agg(
-        *price_stats("price_value"), F.grouping_id().alias("gid"))
-    # The aggregate holds one row per level plus one city-wide row, so a window over all of it
-    # is bounded by the number of levels, not by the data.
+    levels = price_summary(rows, ["district"]).select(
+        F.lit("district").alias("dimension"), F.col("district").alias("level"), "listings",
+        "median_price", "mean_price").unionByName(price_summary(rows, ["room_type"]).select(
+            F.lit("room_type").alias("dimension"), F.col("room_type").alias("level"), "listings",
+            "median_price", "mean_price"))
+    city = grouped_quantiles(rows, [], "price_value", {"median_price": 0.5}).select(
+        F.lit("city").alias("dimension"), F.lit(None).cast("string").alias("level"),
+        F.col("n").alias("listings"), "median_price", F.lit(None).cast("double").alias("mean_price"))
+    stats = levels.unionByName(city)
+    # one row per level plus the city row: a window over all of it is bounded by the level count
     everything = Window.partitionBy()
-    city = F.max(F.when(F.col("gid") == 3, F.col("median_price"))).over(everything)
-    room = F.max(F.when((F.col("gid") == 2) & (F.col("room_type") == baseline_room),
-                        F.col("median_price"))).over(everything)
-    joined = stats.select("*", city.alias("city_median"), room.alias("room_median")).filter(
-        (F.col("gid") < 3)).select(
-        F.when(F.col("gid") == 1, F.lit("district")).otherwise(F.lit("room_type")).alias("dimension"),
-        F.when(F.col("gid") == 1, F.col("district")).otherwise(F.col("room_type")).alias("level"),
-        "listings", "median_price", "mean_price", "city_median", "room_median",
-    ).filter(F.col("level").isNotNull())
-    base = F.when(F.col("dimension") == "district", F.col("city_median")).otherwise(F.col("room_median"))
-    return joined.select("dimension", "level", "listings", "median_price", "mean_price",
-                         (F.col("median_price") / base - 1).alias("premium"))
+    city_median = F.max(F.when(F.col("dimension") == "city", F.col("median_price"))).over(everything)
+    room_median = F.max(F.when((F.col("dimension") == "room_type") & (F.col("level") == baseline_room),
+                               F.col("median_price"))).over(everything)
+    base = F.when(F.col("dimension") == "district", city_median).otherwise(room_median)
+    return stats.select("dimension", "level", "listings", "median_price", "mean_price",
+                        (F.col("median_price") / base - 1).alias("premium")).filter(
+        F.col("dimension") != "city")
 
 
 DISTRICT_PRICE_PREMIUM_SQL = f"""
@@ -116,8 +118,7 @@ def monthly_district_price_index(spark: SparkSession, folder: str) -> DataFrame:
     rows = (priced(records)
             .withColumn("month", F.trunc(parse_iso_date("last_scraped"), "month"))
             .filter(F.col("month").isNotNull() & F.col("neighbourhood_cleansed").isNotNull()))
-    monthly = rows.groupBy("neighbourhood_cleansed", "month").agg(
-        F.count(F.lit(1)).alias("listings"), F.median("price_value").alias("median_price"))
+    monthly = price_summary(rows, ["neighbourhood_cleansed", "month"]).drop("mean_price")
     first = Window.partitionBy("neighbourhood_cleansed").orderBy("month")
     return monthly.select(
         "neighbourhood_cleansed", "month", "listings", "median_price",

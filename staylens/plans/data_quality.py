@@ -166,3 +166,8 @@ SELECT column_name, value, listings,
 FROM c
 """
 
+
+
+def listing_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records breaking at least one data-quality rule, with the names of those rules."""
+    return failing_rows(spark, folder).select("id", "scrape_id", "broken_rules")

@@ -169,3 +169,47 @@ def approx_distinct_hosts(spark: SparkSession, folder: str, rsd: float = 0.01) -
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("host_id", rsd).alias("hosts"),
                  F.approx_count_distinct("id", rsd).alias("listings")))
+
+
+def host_portfolio_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price of listings run by multi-listing hosts against single-listing hosts, per
+    district: the pricing footprint of professional operators.
+
+    Records are one per (id, scrape_id) with a price above zero. A host's portfolio is its
+    number of distinct listing ids in the scrape (not the platform-wide count the source
+    reports). Portfolio sizes are joined back by host_id; adaptive execution splits the few
+    very large hosts if that join is skewed. Medians come from price counts per group.
+    """
+    raw = listings_raw(spark, folder, ["id", "scrape_id", "host_id", "neighbourhood_cleansed", "price"])
+    records = priced(raw.dropDuplicates(["id", "scrape_id"])).filter(
+        F.col("host_id").isNotNull() & F.col("neighbourhood_cleansed").isNotNull())
+    sizes = records.groupBy("host_id").agg(F.count_distinct("id").alias("portfolio"))
+    segment = F.when(F.col("portfolio") >= 2, F.lit("multi")).otherwise(F.lit("single"))
+    rows = records.join(sizes, "host_id").withColumn("segment", segment)
+    per = price_summary(rows, ["neighbourhood_cleansed", "segment"])
+    out = per.groupBy("neighbourhood_cleansed").agg(
+        F.max(F.when(F.col("segment") == "multi", F.col("listings"))).alias("multi_listings"),
+        F.max(F.when(F.col("segment") == "multi", F.col("median_price"))).alias("multi_median_price"),
+        F.max(F.when(F.col("segment") == "single", F.col("listings"))).alias("single_listings"),
+        F.max(F.when(F.col("segment") == "single", F.col("median_price"))).alias("single_median_price"))
+    return out.select(
+        "neighbourhood_cleansed", F.coalesce("multi_listings", F.lit(0)).cast("bigint").alias("multi_listings"),
+        "multi_median_price", F.coalesce("single_listings", F.lit(0)).cast("bigint").alias("single_listings"),
+        "single_median_price", (F.col("multi_median_price") / F.col("single_median_price") - 1).alias("gap"))
+
+
+HOST_PORTFOLIO_PRICE_GAP_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (id, scrape_id) id, scrape_id, host_id, neighbourhood_cleansed, {PRICE_VALUE_SQL} AS v
+           FROM listings_raw),
+p AS (SELECT * FROM r WHERE v > 0 AND host_id IS NOT NULL AND neighbourhood_cleansed IS NOT NULL),
+h AS (SELECT host_id, count(DISTINCT id) AS portfolio FROM p GROUP BY host_id),
+s AS (SELECT p.neighbourhood_cleansed, CASE WHEN h.portfolio >= 2 THEN 'multi' ELSE 'single' END AS segment,
+             count(*) AS n, quantile_cont(v, 0.5) AS med FROM p JOIN h USING (host_id) GROUP BY 1, 2)
+SELECT neighbourhood_cleansed,
+       coalesce(max(n) FILTER (WHERE segment = 'multi'), 0) AS multi_listings,
+       max(med) FILTER (WHERE segment = 'multi') AS multi_median_price,
+       coalesce(max(n) FILTER (WHERE segment = 'single'), 0) AS single_listings,
+       max(med) FILTER (WHERE segment = 'single') AS single_median_price,
+       max(med) FILTER (WHERE segment = 'multi') / max(med) FILTER (WHERE segment = 'single') - 1 AS gap
+FROM s GROUP BY neighbourhood_cleansed
+"""

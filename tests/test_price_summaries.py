@@ -63,3 +63,16 @@ def test_approx_distinct_hosts(spark, sf001):
         assert approx.loc[d, "rows"] == r
         assert abs(approx.loc[d, "hosts"] - h) <= max(0.05 * h, 2)
         assert abs(approx.loc[d, "listings"] - l) <= max(0.05 * l, 2)
+
+
+def test_host_portfolio_gap_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(ps.host_portfolio_price_gap(spark, folder), ps.HOST_PORTFOLIO_PRICE_GAP_SQL, folder)
+
+
+def test_rule_violations_agree_with_counts(spark, odd):
+    from staylens.plans import data_quality as dq
+    counts = {r["rule"]: r["failing_rows"] for r in dq.validate_listing_fields(spark, odd).collect()}
+    viol = dq.listing_rule_violations(spark, odd).select(F.explode("broken_rules").alias("rule"))
+    got = {r["rule"]: r["count"] for r in viol.groupBy("rule").count().collect()}
+    assert got == {k: v for k, v in counts.items() if v > 0}

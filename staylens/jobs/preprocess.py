@@ -24,7 +24,7 @@ def run(spark: SparkSession, raw_path: str, out: str,
         as_of: datetime.date = DEFAULT_AS_OF) -> CleaningState:
     raw = read_raw(spark, raw_path)
     _typed, quarantine = typed_listings(raw)
-    quarantine.select("id", "scrape_id", F.col("price_text")).write.mode("overwrite") \
+    quarantine.select("id", "scrape_id", F.col("price_text")).write.mode("errorifexists") \
         .parquet(os.path.join(out, "quarantine"))
     return write_clean_table(spark, raw, out, as_of)
 

@@ -27,8 +27,8 @@ def run(spark: SparkSession, clean_path: str, out: str, folds: int = 5,
     cv = cross_validate(spark, train, store.features, names=list(store.metrics), folds=folds,
                         factories=candidates)
     metrics = metrics_table(spark, store, cv).cache()
-    metrics.coalesce(1).write.mode("overwrite").json(os.path.join(out, "metrics"))
-    store.model().write().overwrite().save(os.path.join(out, "best_model"))
+    metrics.coalesce(1).write.mode("errorifexists").json(os.path.join(out, "metrics"))
+    store.model().write().save(os.path.join(out, "best_model"))
     write_text(spark, os.path.join(out, "best"), store.best)
     return metrics
 

@@ -6,7 +6,7 @@ never reach fitted state. Independent fits (the candidates, and the folds of eac
 submitted from a thread pool: Spark runs their jobs concurrently, which matters for boosted
 trees whose many small per-round jobs leave most cores idle when run one after another. Each
 fit keeps per-round state and its trees on the driver, so the number run at once follows the
-driver heap: about one per 1.5 GB, at most four.
+driver heap: about one per 256 MB, at most four (four fitted in a 1 GB heap).
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def _memory_gb(text: str) -> float:
     return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
 
 
-def fit_parallelism(spark: SparkSession, most: int = 4, per_fit_gb: float = 1.5) -> int:
+def fit_parallelism(spark: SparkSession, most: int = 4, per_fit_gb: float = 0.25) -> int:
     """Concurrent fits the driver heap (``spark.driver.memory``, 1g by default) can hold."""
     heap = _memory_gb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
     return max(1, min(most, int(heap // per_fit_gb)))

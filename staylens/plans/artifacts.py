@@ -4,16 +4,20 @@ Jobs downstream of the cleaning job (charts, training, scoring) read the clean t
 the cleaning job writes it. When a query is run directly against a raw data folder, the clean
 table (and, for model queries, the trained models) is built once, written under the work
 folder keyed by a fingerprint of the input files, and read back by every later query, which
-also cuts the lineage of the fitted statistics.
+also cuts the lineage of the fitted statistics. Each build writes into its own new attempt
+folder and finishes with a marker file; readers use a finished attempt, so an interrupted
+build is ignored and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import datetime
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators.features import CleaningState, clean_listings
 from staylens.session import data_fingerprint, work_dir
@@ -38,14 +42,33 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a small text file; an existing path is an error, never replaced."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def new_attempt(key_dir: str) -> str:
+    """A fresh folder for one attempt at building an artifact; nothing existing is touched."""
+    return os.path.join(key_dir, f"attempt-{uuid.uuid4().hex}")
+
+
+def committed_attempt(spark: SparkSession, key_dir: str, marker: str) -> str | None:
+    """The attempt folder under ``key_dir`` holding ``marker`` (written last), if any."""
+    try:
+        files = spark.read.text(os.path.join(key_dir, "attempt-*", marker), wholetext=True) \
+            .select(F.input_file_name().alias("f")).collect()
+    except AnalysisException:
+        return None
+    if not files:
+        return None
+    first = sorted(r.f for r in files)[0]
+    return first.split(f"/{marker}/")[0]
 
 
 def write_clean_table(spark: SparkSession, raw: DataFrame, out: str,
                       as_of: datetime.date = DEFAULT_AS_OF) -> CleaningState:
-    """Clean ``raw`` and write the table (Parquet) and its fitted state (JSON) under ``out``."""
+    """Clean ``raw`` and write the table (Parquet) and then its fitted state (JSON) under ``out``."""
     clean, state = clean_listings(raw, as_of)
-    clean.write.mode("overwrite").parquet(os.path.join(out, "table"))
+    clean.write.mode("errorifexists").parquet(os.path.join(out, "table"))
     write_text(spark, os.path.join(out, "state"), state.to_json())
     return state
 
@@ -60,9 +83,9 @@ def read_clean_table(spark: SparkSession, path: str) -> tuple[DataFrame, Cleanin
 def clean_table(spark: SparkSession, folder: str,
                 as_of: datetime.date = DEFAULT_AS_OF) -> tuple[DataFrame, CleaningState]:
     """The clean table of ``folder`` and its fitted state, built once per input."""
-    path = artifact_dir(spark, folder, "clean", as_of)
-    found = read_clean_table(spark, path)
-    if found is None:
-        write_clean_table(spark, listings_raw(spark, folder), path, as_of)
-        found = read_clean_table(spark, path)
-    return found
+    key = artifact_dir(spark, folder, "clean", as_of)
+    attempt = committed_attempt(spark, key, "state")
+    if attempt is None:
+        attempt = new_attempt(key)
+        write_clean_table(spark, listings_raw(spark, folder), attempt, as_of)
+    return read_clean_table(spark, attempt)

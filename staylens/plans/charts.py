@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -191,10 +192,11 @@ def amenity_term_counts(spark: SparkSession, folder: str, stop_words: frozenset
 def listing_chart_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the data of all ten report charts in one run; one summary row per chart table.
 
-    Tables go under ``out`` (default: a folder in the session's work folder) as Parquet.
+    Tables go under ``out`` (default: a new folder in the session's work folder) as Parquet;
+    an existing table there is an error, never replaced.
     """
     from staylens.plans import spatial
-    out = out or os.path.join(work_dir(spark), "charts")
+    out = out or os.path.join(work_dir(spark), f"charts-{uuid.uuid4().hex}")
     tables = {
         "price_distribution": price_histogram(spark, folder),
         "price_density_overlay": price_kde_curve(spark, folder, mode="overlay"),
@@ -211,6 +213,6 @@ def listing_chart_tables(spark: SparkSession, folder: str, out: str | None = Non
     rows = []
     for name, df in tables.items():
         path = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "chart string, rows bigint, path string")

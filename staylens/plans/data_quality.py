@@ -96,7 +96,7 @@ def failing_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_failing_rows(spark: SparkSession, folder: str, out: str) -> None:
-    failing_rows(spark, folder).write.mode("overwrite").parquet(out)
+    failing_rows(spark, folder).write.mode("errorifexists").parquet(out)
 
 
 VALIDATE_LISTING_FIELDS_SQL = f"""
@@ -128,7 +128,7 @@ def dedupe_listing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_deduplicated(spark: SparkSession, folder: str, out: str) -> None:
     """Write the scrape with exactly repeated deliveries collapsed, all columns kept."""
-    dedupe_records(listings_raw(spark, folder)).write.mode("overwrite").parquet(out)
+    dedupe_records(listings_raw(spark, folder)).write.mode("errorifexists").parquet(out)
 
 
 DEDUPE_LISTING_DELIVERIES_SQL = """

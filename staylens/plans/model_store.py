@@ -1,8 +1,9 @@
 """Trained price models for a data folder, fitted once and kept in the shared work folder.
 
-Layout under the store folder: one saved ``PipelineModel`` per candidate (``<name>/``), then
+Layout of one training attempt: one saved ``PipelineModel`` per candidate (``<name>/``), then
 ``summary`` (JSON: features, test metrics, best candidate) written last as the commit marker,
-and ``cv`` (JSON) once cross-validation has run. A store that has no summary is refitted.
+and ``cv<folds>/`` attempts once cross-validation has run. An attempt without a summary is
+ignored and a new one is trained.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from staylens.models.presets import CANDIDATES
 from staylens.models.training import (
     choose_best, cross_validate, fit_candidates, predict, regression_metrics, with_side,
 )
-from staylens.plans.artifacts import DEFAULT_AS_OF, artifact_dir, clean_table, read_text, write_text
+from staylens.plans.artifacts import (
+    DEFAULT_AS_OF, artifact_dir, clean_table, committed_attempt, new_attempt, read_text, write_text,
+)
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -59,7 +62,7 @@ def train_store(spark: SparkSession, clean: DataFrame, path: str, names: list |
     test = data.filter(F.col("side") == "test")
     metrics = {}
     for n in names:
-        models[n].write().overwrite().save(os.path.join(path, n))
+        models[n].write().save(os.path.join(path, n))
         metrics[n] = regression_metrics(predict(models[n], test)).first().asDict()
     train.unpersist()
     best = choose_best({n: m["r2"] for n, m in metrics.items()}, names)
@@ -78,25 +81,28 @@ def load_store(spark: SparkSession, path: str) -> ModelStore | None:
 
 def store_for(spark: SparkSession, folder: str, train_if_missing: bool = True) -> ModelStore | None:
     """The trained models of ``folder``; trains them first when none are stored."""
-    path = artifact_dir(spark, folder, "models", DEFAULT_AS_OF, SEED, TEST_FRACTION, PRESETS_VERSION)
-    store = load_store(spark, path)
-    if store is None and train_if_missing:
-        clean, _ = clean_table(spark, folder)
-        store = train_store(spark, clean, path)
-    return store
+    key = artifact_dir(spark, folder, "models", DEFAULT_AS_OF, SEED, TEST_FRACTION, PRESETS_VERSION)
+    attempt = committed_attempt(spark, key, "summary")
+    if attempt is not None:
+        return load_store(spark, attempt)
+    if not train_if_missing:
+        return None
+    clean, _ = clean_table(spark, folder)
+    return train_store(spark, clean, new_attempt(key))
 
 
 def cv_results(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Cross-validated R² of every candidate on the training side, computed once."""
     store = store_for(spark, folder)
-    path = os.path.join(store.path, f"cv{folds}")
-    text = read_text(spark, path)
-    if text is None:
+    key = os.path.join(store.path, f"cv{folds}")
+    attempt = committed_attempt(spark, key, "rows")
+    if attempt is None:
         data = split_clean(spark, folder)
         train = data.filter(F.col("side") == "train")
         rows = cross_validate(spark, train, store.features, folds=folds, seed=SEED).collect()
-        write_text(spark, path, json.dumps([r.asDict() for r in rows]))
-        text = read_text(spark, path)
+        attempt = new_attempt(key)
+        write_text(spark, os.path.join(attempt, "rows"), json.dumps([r.asDict() for r in rows]))
+    text = read_text(spark, os.path.join(attempt, "rows"))
     rows = json.loads(text)
     return spark.createDataFrame([(r["model"], r["fold"], r["r2"], r["r2_std"]) for r in rows],
                                  "model string, fold int, r2 double, r2_std double")

@@ -23,7 +23,7 @@ from staylens.models.training import (
     build_pipeline, model_features, model_medians, predict, regression_metrics, with_fold,
 )
 from staylens.operators.sampling import fold_of
-from staylens.plans.artifacts import clean_table, read_text, write_text
+from staylens.plans.artifacts import clean_table, committed_attempt, new_attempt, write_text
 from staylens.plans.listing_fields import ROOM_TYPES, canonical_room_type
 from staylens.plans.model_store import SEED, ModelStore, cv_results, split_clean, store_for
 from staylens.session import work_dir
@@ -154,7 +154,7 @@ def select_model_by_cv(spark: SparkSession, folder: str, folds: int = 5) -> Data
     store = store_for(spark, folder)
     ranked = rank_by_cv(cv_results(spark, folder, folds), list(CANDIDATES)).cache()
     chosen = ranked.filter("chosen").first()["model"]
-    write_text(spark, os.path.join(store.path, "cv_choice"), chosen)
+    write_text(spark, os.path.join(new_attempt(os.path.join(store.path, "cv_choice")), "name"), chosen)
     return ranked
 
 
@@ -237,7 +237,7 @@ def model_save_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, folder)
     fitted = store.model()
     path = os.path.join(work_dir(spark), f"reload-check-{uuid.uuid4().hex}")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     loaded = PipelineModel.read().session(spark.newSession()).load(path)
     test = split_clean(spark, folder).filter(F.col("side") == "test")
     first = fitted.transform(test).withColumnRenamed("prediction", "prediction_fitted").drop("features")
@@ -302,13 +302,15 @@ def price_in_currency(spark: SparkSession, folder: str) -> DataFrame:
     data = split_clean(spark, folder)
     st = data.filter(F.col("side") == "train").agg(F.avg(LABEL).alias("m"), F.stddev_pop(LABEL).alias("s")).first()
     m, s = st["m"], (st["s"] or 1.0)
-    path = os.path.join(store.path, f"standardised-{store.best}")
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    key = os.path.join(store.path, f"standardised-{store.best}")
+    attempt = committed_attempt(spark, key, "done")
+    if attempt is None:
         train = data.filter(F.col("side") == "train").withColumn("z", (F.col(LABEL) - m) / s)
         model = build_pipeline(store.features, CANDIDATES[store.best]("z")).fit(train)
-        model.write().overwrite().save(path)
+        attempt = new_attempt(key)
+        model.write().save(os.path.join(attempt, "model"))
+        write_text(spark, os.path.join(attempt, "done"), store.best)
+    model = PipelineModel.load(os.path.join(attempt, "model"))
     test = data.filter(F.col("side") == "test")
     pred = predict(model, test, keep=("id", LABEL)).withColumnRenamed("prediction", "prediction_z")
     money = F.col("prediction_z") * F.lit(s) + F.lit(m)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import month_name, parse_iso_date, parse_price
 from staylens.operators.histogram import equal_width_histogram, histogram_sql
+from staylens.operators.quantiles import grouped_quantiles
 from staylens.plans.price_summaries import PRICE_VALUE_SQL
 from staylens.sources.tables import listings_raw
 
@@ -69,15 +70,21 @@ SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value)
 
 
 def kpis(rows: DataFrame, selection: Selection) -> DataFrame:
-    """Headline figures of a selection in one aggregate over all rows."""
+    """Headline figures of a selection: price median and mean from price counts of the
+    selected rows, row and district counts from one aggregate over all rows. The two
+    one-row results are stacked and collapsed, so no join is needed."""
     sel = selection.predicate()
-    price = F.when(sel, F.col("price"))
-    return rows.agg(
-        F.median(price).alias("median_price"),
-        F.avg(price).alias("mean_price"),
-        F.count_if(sel).alias("rows_selected"),
-        F.count(F.lit(1)).alias("rows_total"),
+    prices = grouped_quantiles(rows.filter(sel), [], "price", {"median_price": 0.5}).select(
+        "median_price", (F.col("total") / F.col("n")).alias("mean_price"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("rows_selected", "rows_total", "districts")])
+    counts = rows.agg(
+        F.count_if(sel).alias("rows_selected"), F.count(F.lit(1)).alias("rows_total"),
         F.count_distinct(F.when(sel, F.col("neighbourhood_cleansed"))).alias("districts"))
+    counts = counts.select(F.lit(None).cast("double").alias("median_price"),
+                           F.lit(None).cast("double").alias("mean_price"), "*")
+    both = prices.unionByName(counts)
+    return both.agg(*[F.max(c).alias(c) for c in
+                      ("median_price", "mean_price", "rows_selected", "rows_total", "districts")])
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:

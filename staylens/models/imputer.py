@@ -1,9 +1,10 @@
 """Exact median imputation as a persistable pipeline stage.
 
 MLlib's ``Imputer`` uses an approximate quantile (it gives 2 for 1, 2, 4, 10 where the exact
-interpolated median is 3). This stage computes exact medians of all input columns in one pass
-from per-(column, value) counts and stores them in the fitted model's params, so a saved
-pipeline keeps its fitted imputation state.
+interpolated median is 3). This stage computes exact medians of all input columns (a sketch
+brackets each median, then the bracketed values are ranked exactly; see
+``refined_column_quantiles``) and stores them in the fitted model's params, so a saved pipeline
+keeps its fitted imputation state.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.quantiles import column_quantiles
+from staylens.operators.quantiles import refined_column_quantiles
 
 
 class _MedianParams(HasInputCols, HasOutputCols):
@@ -33,7 +34,7 @@ class ExactMedianImputer(Estimator, _MedianParams, DefaultParamsReadable, Defaul
     def _fit(self, dataset: DataFrame) -> "ExactMedianImputerModel":
         cols = self.getInputCols()
         found = {r["column_name"]: r["median"]
-                 for r in column_quantiles(dataset, cols, {"median": 0.5}).collect()}
+                 for r in refined_column_quantiles(dataset, cols, {"median": 0.5}).collect()}
         medians = [float(found[c]) if found.get(c) is not None else 0.0 for c in cols]
         model = ExactMedianImputerModel(inputCols=cols, outputCols=self.getOutputCols(), medians=medians)
         return self._copyValues(model)

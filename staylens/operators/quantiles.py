@@ -59,3 +59,73 @@ def column_quantiles(df: DataFrame, columns: list[str], probs: dict[str, float])
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
         for c in columns])).alias("kv")).select("kv.*")
     return grouped_quantiles(long, ["column_name"], "v", probs)
+
+
+def refined_column_quantiles(df: DataFrame, columns: list[str], probs: dict[str, float],
+                             accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles of many high-cardinality columns without sorting whole columns.
+
+    Pass 1: a ``percentile_approx`` sketch (rank error at most n/accuracy) gives, per column
+    and probability, a value bracket two rank-errors wide on each side of the target. Pass 2:
+    one scan counts the values below each bracket and the distinct values inside it; the exact
+    neighbours of position p·(n-1) are read off the bracket with the count below as offset.
+    Only bracketed values (about 4n/accuracy per target) are shuffled and ranked. A target
+    that falls outside its bracket (never expected) falls back to the full count-based path.
+    Output: (column_name, n, probs...).
+    """
+    spark = df.sparkSession
+    eps = 2.0 / accuracy
+    names = list(probs)
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
+        for c in columns])).alias("kv")).select("kv.*").filter(F.col("v").isNotNull())
+    edges = sorted({min(1.0, max(0.0, q + d)) for q in probs.values() for d in (-eps, eps)})
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, accuracy).alias("e")).collect()
+    bounds = []
+    for r in sketch:
+        edge = dict(zip(edges, r["e"]))
+        for name, q in probs.items():
+            bounds.append((r["column_name"], name, float(q), int(r["n"]),
+                           float(edge[min(1.0, max(0.0, q - eps))]), float(edge[min(1.0, max(0.0, q + eps))])))
+    if not bounds:
+        return spark.createDataFrame([], "column_name string, n bigint")
+    brackets = spark.createDataFrame(
+        bounds, "column_name string, name string, q double, n bigint, lo double, hi double")
+    # the bracket table has one row per column and probability: broadcast, fixed size
+    joined = long.join(F.broadcast(brackets), "column_name")
+    below = joined.groupBy("column_name", "name").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+    inside = (joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+              .groupBy("column_name", "name", "v").agg(F.count(F.lit(1)).alias("c")))
+    group = Window.partitionBy("column_name", "name")
+    running = group.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.join(below, ["column_name", "name"]).join(F.broadcast(brackets.select(
+        "column_name", "name", "q", "n")), ["column_name", "name"])
+    ranked = ranked.withColumn("cum", F.col("below") + F.sum("c").over(running))
+    pos = (F.col("n") - 1) * F.col("q")
+    out = ranked.groupBy("column_name", "name", "q", "n").agg(
+        F.max(F.when((F.col("cum") - F.col("c") <= F.floor(pos)) & (F.floor(pos) < F.col("cum")),
+                     F.col("v"))).alias("vlo"),
+        F.max(F.when((F.col("cum") - F.col("c") <= F.ceil(pos)) & (F.ceil(pos) < F.col("cum")),
+                     F.col("v"))).alias("vhi"))
+    lo, hi = F.floor(pos), F.ceil(pos)
+    value = F.when(lo == hi, F.col("vlo")).otherwise((hi - pos) * F.col("vlo") + (pos - lo) * F.col("vhi"))
+    rows = {(r["column_name"], r["name"]): r for r in out.select(
+        "column_name", "name", "n", value.alias("x"), "vlo", "vhi").collect()}
+    result, missing = [], []
+    for r in sketch:
+        c = r["column_name"]
+        vals = []
+        for name in names:
+            got = rows.get((c, name))
+            if got is None or got["vlo"] is None or got["vhi"] is None:
+                missing.append(c)
+                break
+            vals.append(got["x"])
+        else:
+            result.append((c, int(r["n"]), *vals))
+    if missing:
+        exact = column_quantiles(df, sorted(set(missing)), probs).collect()
+        result += [(e["column_name"], int(e["n"]), *[e[nm] for nm in names]) for e in exact]
+    schema = "column_name string, n bigint, " + ", ".join(f"{nm} double" for nm in names)
+    return spark.createDataFrame(result, schema)

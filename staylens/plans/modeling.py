@@ -22,7 +22,7 @@ from staylens.models.presets import CANDIDATES
 from staylens.models.training import (
     build_pipeline, model_features, model_medians, predict, regression_metrics, with_fold,
 )
-from staylens.operators.quantiles import column_quantiles
+from staylens.operators.quantiles import refined_column_quantiles
 from staylens.operators.sampling import fold_of
 from staylens.plans.artifacts import clean_table, committed_attempt, new_attempt, write_text
 from staylens.plans.listing_fields import ROOM_TYPES, canonical_room_type
@@ -72,7 +72,7 @@ def impute_training_medians(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.models.features import feature_columns
     features = store.features if store else feature_columns(clean_table(spark, folder)[0])
     train = data.filter(F.col("side") == "train")
-    medians = column_quantiles(train, features, {"median": 0.5}).select("column_name", "median")
+    medians = refined_column_quantiles(train, features, {"median": 0.5}).select("column_name", "median")
     nulls = train.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(features)])
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(features)]
     per = nulls.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -43,3 +43,18 @@ def test_amenity_items_edge_cases(spark):
     assert got[0] == [] and got[1] is None and got[2] is None
     assert got[3] == ["– x", 'say "hi"', "a", "a"]
     assert got[4] is None and got[5] is None
+
+
+def test_refined_quantiles_are_exact(spark):
+    from staylens.operators.quantiles import refined_column_quantiles
+    rng = np.random.default_rng(11)
+    a = rng.normal(size=3000)
+    b = rng.integers(0, 4, 3000).astype(float)
+    rows = [(float(x), float(y)) for x, y in zip(a, b)] + [(None, None)]
+    df = spark.createDataFrame(rows, "a double, b double").withColumn("c", F.col("b") > 1)
+    got = {r["column_name"]: r for r in refined_column_quantiles(
+        df, ["a", "b", "c"], {"m": 0.5, "p1": 0.01, "p99": 0.99}, accuracy=200).collect()}
+    for name, vals in (("a", a), ("b", b), ("c", (b > 1).astype(float))):
+        for key, q in (("m", 0.5), ("p1", 0.01), ("p99", 0.99)):
+            assert abs(got[name][key] - np.quantile(vals, q)) < 1e-12, (name, key)
+        assert got[name]["n"] == 3000

@@ -41,6 +41,7 @@ def test_one_hot_levels(spark, sf001):
 
 
 def test_edge_cases_of_fit(spark):
+    # made-up listing rows for the test: a zero capacity, a 'nan' price, an 'N/A' flag
     rows = [(1, "$80.00", 0, None, "1.5 baths", "t", "A"), (2, "$100.00", 2, 4.0, "Half-bath", "N/A", "A"),
             (3, "nan", 2, 5.0, None, "f", "B"), (4, "$1,200.00", 4, None, "0 shared baths", None, None)]
     raw = spark.createDataFrame(rows, "id bigint, price string, accommodates bigint, review_scores_rating double,"

@@ -96,6 +96,7 @@ def test_cross_validation_rows(spark, sf001, store):
 
 
 def test_rank_by_cv_ties_go_to_earlier(spark):
+    # made-up cross-validation summaries for the test
     cv = spark.createDataFrame([("random_forest", -1, 0.5, 0.1), ("linear_regression", -1, 0.5, 0.1),
                                 ("boosted_leafwise", -1, 0.7, 0.0)], "model string, fold int, r2 double, r2_std double")
     ranked = {r["model"]: (r["rank"], r["chosen"]) for r in modeling.rank_by_cv(
@@ -124,6 +125,7 @@ def test_predict_fills_missing_features_with_medians(spark, sf001, store):
 
 def test_what_if_alignment(spark, sf001, store):
     _clean, state = clean_table(spark, sf001)
+    # made-up what-if requests for the test
     rows = spark.createDataFrame([("Private room", 2), ("private ROOM", 2), (None, 2)], "room_type string, accommodates bigint")
     from staylens.plans.listing_fields import canonical_room_type
     rows = rows.withColumn("room_type", canonical_room_type())

@@ -46,13 +46,18 @@ def is_decimal_text(c: Column | str) -> Column:
     return _col(c).rlike(DECIMAL_PATTERN)
 
 
-def parse_price(c: Column | str) -> Column:
+def parse_price(c: Column | str, strict: bool = False) -> Column:
     """Currency text such as '$1,234.00' as a double; NULL when what remains is not a number.
 
-    Numeric columns (an already typed export) pass through with NaN turned into NULL.
+    With ``strict`` a present value that is not a number fails the query instead (for inputs
+    that must be clean); NULL and the text 'nan' still give NULL.
     """
     col = _col(c)
     stripped = strip_price_text(col)
+    if strict:
+        return F.when(col.isNull() | (col == "nan"), F.lit(None).cast("double")).when(
+            is_decimal_text(stripped), stripped.cast("double")).otherwise(
+            F.raise_error(F.concat(F.lit("price is not a number: "), col)).cast("double"))
     return F.when(is_decimal_text(stripped), stripped.cast("double"))
 
 
@@ -72,9 +77,16 @@ def price_status(c: Column | str) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def parse_iso_date(c: Column | str) -> Column:
-    """A 'yyyy-MM-dd' text as a date; NULL for NULL, another layout or an invalid day."""
+def parse_iso_date(c: Column | str, strict: bool = False) -> Column:
+    """A 'yyyy-MM-dd' text as a date; NULL for NULL, another layout or an invalid day.
+
+    With ``strict`` any present text that is not such a date fails the query instead.
+    """
     col = _col(c)
+    if strict:
+        parsed = F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+        return F.when(col.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), col)).cast("date"))
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 

@@ -58,3 +58,28 @@ def test_refined_quantiles_are_exact(spark):
         for key, q in (("m", 0.5), ("p1", 0.01), ("p99", 0.99)):
             assert abs(got[name][key] - np.quantile(vals, q)) < 1e-12, (name, key)
         assert got[name]["n"] == 3000
+
+
+def test_strict_and_lenient_parsing(spark):
+    from pyspark.errors import PySparkException
+    from staylens.functions.parsing import parse_iso_date, parse_price
+    # made-up price and date texts for the test
+    df = spark.createDataFrame([("$1,200.00", "2025-01-03"), ("nan", None), (None, "2025-02-30")], "p string, d string")
+    assert [r[0] for r in df.select(parse_price("p")).collect()] == [1200.0, None, None]
+    assert [r[0] for r in df.select(parse_price("p", strict=True)).collect()] == [1200.0, None, None]
+    bad = spark.createDataFrame([("£85",)], "p string")
+    assert bad.select(parse_price("p")).first()[0] is None
+    with pytest.raises(PySparkException):
+        bad.select(parse_price("p", strict=True)).collect()
+    assert df.select(parse_iso_date("d")).collect()[2][0] is None
+    with pytest.raises(PySparkException):
+        df.select(parse_iso_date("d", strict=True)).collect()
+
+
+def test_decode_first_dummy_compatibility(spark):
+    from staylens.operators.categorical import decode_dummies
+    df = spark.createDataFrame([(False, False), (True, False), (False, True)], "a boolean, b boolean")
+    pairs = [("Hotel room", "a"), ("Private room", "b")]
+    assert [r[0] for r in df.select(decode_dummies(pairs, "Entire home/apt")).collect()] == [
+        "Entire home/apt", "Hotel room", "Private room"]
+    assert df.select(decode_dummies(pairs, "Entire home/apt", True)).first()[0] == "Hotel room"

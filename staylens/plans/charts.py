@@ -14,7 +14,7 @@ from staylens.operators.histogram import equal_width_histogram, histogram_sql
 from staylens.operators.quantiles import grouped_quantiles, quantiles_from_counts, value_counts
 from staylens.operators.text import word_counts
 from staylens.plans.artifacts import clean_table
-from staylens.plans.clean_table import PREPROCESS_LISTINGS_SQL, with_room_type
+from staylens.plans.clean_table import CLEAN_ROWS_SQL, PREPROCESS_LISTINGS_SQL, with_room_type
 from staylens.plans.modeling import kde_curve
 from staylens.session import work_dir
 
@@ -216,3 +216,57 @@ def listing_chart_tables(spark: SparkSession, folder: str, out: str | None = Non
         df.write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "chart string, rows bigint, path string")
+
+
+HOST_CONCENTRATION_SQL = f"""
+WITH c AS (SELECT host_id, count(*) AS listings FROM ({CLEAN_ROWS_SQL}) WHERE host_id IS NOT NULL GROUP BY host_id),
+t AS (SELECT * FROM c ORDER BY listings DESC, host_id LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, host_id) AS INTEGER) AS rank, host_id,
+       'H' || CAST(host_id AS VARCHAR) AS label, listings,
+       sum(listings) OVER (ORDER BY listings DESC, host_id ROWS UNBOUNDED PRECEDING)
+         / (SELECT sum(listings) FROM c) * 100 AS cumulative_pct
+FROM t
+"""
+
+REVIEW_MONTH_WEEKDAY_COUNTS_SQL = f"""
+WITH d AS (SELECT last_review_date AS d FROM ({CLEAN_ROWS_SQL}) WHERE last_review_date IS NOT NULL),
+c AS (SELECT month(d) AS m, isodow(d) - 1 AS w, count(*) AS n FROM d GROUP BY 1, 2),
+g AS (SELECT CAST(m.range AS INTEGER) AS month_number, CAST(w.range AS INTEGER) AS weekday
+      FROM range(1, 13) m, range(0, 7) w)
+SELECT g.month_number, monthname(make_date(2000, g.month_number, 1)) AS month, g.weekday,
+       dayname(DATE '2024-01-01' + g.weekday) AS weekday_name, coalesce(c.n, 0) AS reviews
+FROM g LEFT JOIN c ON c.m = g.month_number AND c.w = g.weekday
+WHERE (SELECT count(*) FROM d) >= 100
+"""
+
+CAPACITY_PRICE_COUNTS_SQL = f"""
+SELECT accommodates, price, room_type, count(*) AS points FROM ({CLEAN_ROWS_SQL})
+WHERE accommodates IS NOT NULL AND price IS NOT NULL GROUP BY accommodates, price, room_type
+"""
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    x, y = f"CASE WHEN {both} THEN CAST({a} AS DOUBLE) END", f"CASE WHEN {both} THEN CAST({b} AS DOUBLE) END"
+    r = "1.0" if a == b else f"covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y}))"
+    return (f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) FILTER (WHERE {both}) AS pairs, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 "
+            f"THEN greatest(-1.0, least(1.0, {r})) END AS correlation FROM c")
+
+
+CORRELATION_MATRIX_SQL = (f"WITH c AS ({CLEAN_ROWS_SQL})\n"
+                          + "\nUNION ALL\n".join(_pair_sql(a, b) for a in CORRELATION_COLUMNS
+                                                   for b in CORRELATION_COLUMNS))
+
+PRICE_BOX_BY_ROOM_TYPE_SQL = f"""
+WITH r AS (SELECT room_type, price FROM ({CLEAN_ROWS_SQL}) WHERE price IS NOT NULL),
+n AS (SELECT room_type, count(*) AS c FROM r GROUP BY 1),
+b AS (SELECT CASE WHEN n.c >= 50 THEN r.room_type ELSE 'Other' END AS room_type, price FROM r JOIN n USING (room_type)),
+q AS (SELECT room_type, count(*) AS listings, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+             quantile_cont(price, 0.75) AS q3 FROM b GROUP BY 1),
+w AS (SELECT b.room_type, min(price) FILTER (WHERE price >= q1 - 1.5 * (q3 - q1)) AS wl,
+             max(price) FILTER (WHERE price <= q3 + 1.5 * (q3 - q1)) AS wh FROM b JOIN q USING (room_type) GROUP BY 1)
+SELECT room_type, CAST(row_number() OVER (ORDER BY listings DESC, room_type) AS INTEGER) AS position, listings,
+       q1, median, q3, least(wl, q1) AS whisker_low, greatest(wh, q3) AS whisker_high
+FROM q JOIN w USING (room_type)
+"""

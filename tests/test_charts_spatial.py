@@ -141,3 +141,13 @@ def test_density_grid_exact_and_binned(spark, sf001):
     c = np.cumsum(srt) / srt.sum()
     for i, pv in enumerate(np.linspace(0.05, 1, 60)):
         assert levels.level.iloc[i] == srt[np.argmax(c >= 1 - pv)]
+
+
+def test_more_chart_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(charts.host_concentration(spark, folder), charts.HOST_CONCENTRATION_SQL, folder)
+        assert_matches_sql(charts.review_month_weekday_counts(spark, folder),
+                           charts.REVIEW_MONTH_WEEKDAY_COUNTS_SQL, folder)
+        assert_matches_sql(charts.capacity_price_counts(spark, folder), charts.CAPACITY_PRICE_COUNTS_SQL, folder)
+        assert_matches_sql(charts.correlation_matrix(spark, folder), charts.CORRELATION_MATRIX_SQL, folder)
+        assert_matches_sql(charts.price_box_by_room_type(spark, folder), charts.PRICE_BOX_BY_ROOM_TYPE_SQL, folder)

@@ -170,7 +170,7 @@ def test_importance_counts_splits(spark, store):
     name = "boosted_depthwise"
     path = os.path.join(store.path, name)
     table = importance_table(spark, store.model(name), path).toPandas().set_index("feature")
-    trees = load_trees(spark, regressor_stage_path(path))
+    trees = load_trees(spark, regressor_stage_path(spark, path))
     feats = store.features
     splits = np.zeros(len(feats), dtype=int)
     for t in trees:
@@ -178,3 +178,16 @@ def test_importance_counts_splits(spark, store):
             splits[f] += 1
     assert list(table.loc[feats, "splits"]) == list(splits)
     assert (table.loc[[f for i, f in enumerate(feats) if splits[i] == 0], "gain"] == 0).all()
+
+
+@pytest.mark.parametrize("name", ["random_forest", "boosted_depthwise"])
+def test_attributions_additive_for_each_ensemble(spark, sf001, store, name):
+    from staylens.plans.explanations import attributions
+    clean, _ = clean_table(spark, sf001)
+    test = with_side(clean).filter("side = 'test'").dropDuplicates(["id"]).limit(25)
+    shap = attributions(spark, store, test, name)
+    per_row = shap.groupBy("id").agg(F.sum("phi").alias("s"), F.first("base_value").alias("b"))
+    pred = predict(store.model(name), test, keep=("id",))
+    joined = per_row.join(pred, "id").toPandas()
+    assert len(joined) == 25
+    assert np.allclose(joined.b + joined.s, joined.prediction, rtol=1e-6)

@@ -58,9 +58,11 @@ def amenity_price_lift(rows: DataFrame, items: str = "items", price: str = "pric
     medians then come from ``percentile`` with those counts as frequencies.
     """
     valid = rows.filter(F.col(items).isNotNull()).select(F.array_distinct(items).alias("items"), price)
-    per_price = valid.groupBy(price).agg(F.count(F.lit(1)).alias("n_all"))
+    # both distributions are aggregates (distinct prices; amenity x price pairs), kept in memory
+    # because the size check and the final query each read them
+    per_price = valid.groupBy(price).agg(F.count(F.lit(1)).alias("n_all")).cache()
     exploded = valid.select(F.explode("items").alias("item"), price)
-    with_counts = exploded.groupBy("item", price).agg(F.count(F.lit(1)).alias("n_with"))
+    with_counts = exploded.groupBy("item", price).agg(F.count(F.lit(1)).alias("n_with")).cache()
     kept = with_counts.groupBy("item").agg(F.sum("n_with").cast("bigint").alias("with_rows")) \
         .filter(F.col("with_rows") >= min_rows)
     with_stats = with_counts.join(kept, "item").groupBy("item", "with_rows").agg(

@@ -239,9 +239,18 @@ def model_save_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     fitted = store.model()
     path = os.path.join(work_dir(spark), f"reload-check-{uuid.uuid4().hex}")
     fitted.write().save(path)
-    loaded = PipelineModel.read().session(spark.newSession()).load(path)
     test = split_clean(spark, folder).filter(F.col("side") == "test")
-    first = fitted.transform(test).withColumnRenamed("prediction", "prediction_fitted").drop("features")
+    return reload_predictions(spark, fitted, path, test)
+
+
+def reload_predictions(spark: SparkSession, fitted: PipelineModel, path: str, rows: DataFrame) -> DataFrame:
+    """Rows scored by ``fitted`` and by the model loaded from ``path`` in a separate session;
+    no rows (and a message) when nothing is stored at ``path``."""
+    loaded = load_saved_model(spark.newSession(), path)
+    if loaded is None:
+        print(f"no saved model at {path}")
+        return spark.createDataFrame([], "id bigint, prediction_fitted double, prediction_loaded double")
+    first = fitted.transform(rows).withColumnRenamed("prediction", "prediction_fitted").drop("features")
     both = loaded.transform(first).withColumnRenamed("prediction", "prediction_loaded")
     return both.select("id", "prediction_fitted", "prediction_loaded")
 

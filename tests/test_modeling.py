@@ -191,3 +191,14 @@ def test_attributions_additive_for_each_ensemble(spark, sf001, store, name):
     joined = per_row.join(pred, "id").toPandas()
     assert len(joined) == 25
     assert np.allclose(joined.b + joined.s, joined.prediction, rtol=1e-6)
+
+
+def test_reload_predictions(spark, sf001, store, scratch):
+    clean, _ = clean_table(spark, sf001)
+    test = with_side(clean).filter("side = 'test'")
+    fitted = store.model()
+    path = os.path.join(scratch, "saved")
+    fitted.write().save(path)
+    both = modeling.reload_predictions(spark, fitted, path, test).toPandas()
+    assert len(both) == test.count() and (both.prediction_fitted == both.prediction_loaded).all()
+    assert modeling.reload_predictions(spark, fitted, os.path.join(scratch, "nothing"), test).count() == 0

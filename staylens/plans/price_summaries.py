@@ -213,3 +213,41 @@ SELECT neighbourhood_cleansed,
        max(med) FILTER (WHERE segment = 'multi') / max(med) FILTER (WHERE segment = 'single') - 1 AS gap
 FROM s GROUP BY neighbourhood_cleansed
 """
+
+
+def district_month_supply_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings present, entering and leaving per district and scrape month.
+
+    A listing is present in a month when it has a record whose last_scraped falls in that month
+    (district as stored on that record). It enters in month m when it was not present in the
+    calendar month before, and leaves in month m when it was present in the month before but
+    not in m (counted in its district of the month before). Entering and leaving are NULL for
+    the first month of the scrape, which has no month before it. Presence is reduced to one
+    row per (listing, month) first, so the per-listing window sees at most one row per month.
+    """
+    raw = listings_raw(spark, folder, ["id", "neighbourhood_cleansed", "last_scraped", "scrape_id"])
+    month = F.trunc(parse_iso_date("last_scraped"), "month")
+    present = (raw.select("id", "neighbourhood_cleansed", month.alias("month"), "scrape_id")
+               .filter(F.col("month").isNotNull() & F.col("neighbourhood_cleansed").isNotNull())
+               .groupBy("id", "month").agg(F.max_by("neighbourhood_cleansed", "scrape_id").alias("district")))
+    first_month = present.agg(F.min("month")).first()[0]
+    last_month = present.agg(F.max("month")).first()[0]
+    per_id = Window.partitionBy("id").orderBy("month")
+    marked = present.select(
+        "id", "district", "month",
+        F.lag("month").over(per_id).alias("prev"), F.lead("month").over(per_id).alias("next"))
+    entering = F.coalesce(F.col("prev") != F.add_months("month", -1), F.lit(True))
+    # a listing absent in the month after one of its months leaves then, if that month exists
+    leaves_next = F.coalesce(F.col("next") != F.add_months("month", 1), F.lit(True)) & \
+        (F.col("month") < F.lit(last_month))
+    here = marked.groupBy(F.col("district").alias("neighbourhood_cleansed"), "month").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(entering).alias("entering"))
+    gone = marked.filter(leaves_next).groupBy(
+        F.col("district").alias("neighbourhood_cleansed"),
+        F.add_months("month", 1).alias("month")).agg(F.count(F.lit(1)).alias("leaving"))
+    out = here.join(gone, ["neighbourhood_cleansed", "month"], "full")
+    is_first = F.col("month") == F.lit(first_month)
+    return out.select(
+        "neighbourhood_cleansed", "month", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
+        F.when(is_first, F.lit(None)).otherwise(F.coalesce("entering", F.lit(0))).cast("bigint").alias("entering"),
+        F.when(is_first, F.lit(None)).otherwise(F.coalesce("leaving", F.lit(0))).cast("bigint").alias("leaving"))

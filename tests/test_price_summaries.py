@@ -76,3 +76,32 @@ def test_rule_violations_agree_with_counts(spark, odd):
     viol = dq.listing_rule_violations(spark, odd).select(F.explode("broken_rules").alias("rule"))
     got = {r["rule"]: r["count"] for r in viol.groupBy("rule").count().collect()}
     assert got == {k: v for k, v in counts.items() if v > 0}
+
+
+def test_supply_change_against_pandas(spark, odd):
+    import pandas as pd
+    got = ps.district_month_supply_change(spark, odd).toPandas()
+    raw = spark.read.parquet(f"{odd}/listings_raw.parquet").select(
+        "id", "neighbourhood_cleansed", "last_scraped", "scrape_id").toPandas()
+    raw["month"] = pd.to_datetime(raw.last_scraped, format="%Y-%m-%d", errors="coerce").dt.to_period("M")
+    raw = raw.dropna(subset=["month", "neighbourhood_cleansed"])
+    raw = raw.sort_values("scrape_id").groupby(["id", "month"]).tail(1)
+    pres = {(r.id, r.month): r.neighbourhood_cleansed for r in raw.itertuples()}
+    months = sorted(raw.month.unique())
+    exp = {}
+    for (i, m), d in pres.items():
+        e = exp.setdefault((d, m), [0, 0, 0])
+        e[0] += 1
+        if (i, m - 1) not in pres:
+            e[1] += 1
+    for (i, m), d in pres.items():
+        if m != months[-1] and (i, m + 1) not in pres:
+            exp.setdefault((d, m + 1), [0, 0, 0])[2] += 1
+    def plain(v):
+        return None if pd.isna(v) else int(v)
+    rows = {(r.neighbourhood_cleansed, pd.Period(r.month, "M")): (plain(r.listings), plain(r.entering), plain(r.leaving))
+            for r in got.itertuples()}
+    assert set(rows) == set(exp)
+    for k, (n, ent, lv) in exp.items():
+        first = k[1] == months[0]
+        assert rows[k] == (n, None if first else ent, None if first else lv), k

@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.models.features import LABEL
+from staylens.models.features import LABEL, feature_columns
 from staylens.models.presets import CANDIDATES
 from staylens.models.training import (
     build_pipeline, model_features, model_medians, predict, regression_metrics, with_fold,
@@ -69,7 +69,6 @@ def impute_training_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and null count of every model feature over the training side."""
     data = split_clean(spark, folder)
     store = store_for(spark, folder, train_if_missing=False)
-    from staylens.models.features import feature_columns
     features = store.features if store else feature_columns(clean_table(spark, folder)[0])
     train = data.filter(F.col("side") == "train")
     medians = refined_column_quantiles(train, features, {"median": 0.5}).select("column_name", "median")

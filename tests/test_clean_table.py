@@ -65,3 +65,10 @@ def test_model_feature_roles(spark, sf001):
     assert roles["last_scraped"] == "non_numeric"
     assert roles["accommodates"] == "feature" and roles["no_review_flag"] == "feature"
     assert any(k.startswith("room_type_") and v == "feature" for k, v in roles.items())
+
+
+def test_levels_and_decoding_match_sql(spark, sf001, odd):
+    from tests.oracle import assert_matches_sql
+    for folder in (sf001, odd):
+        assert_matches_sql(ct.one_hot_levels(spark, folder), ct.ONE_HOT_LEVELS_SQL, folder)
+        assert_matches_sql(ct.decode_room_type_dummies(spark, folder), ct.DECODE_ROOM_TYPE_DUMMIES_SQL, folder)

@@ -83,3 +83,21 @@ def test_decode_first_dummy_compatibility(spark):
     assert [r[0] for r in df.select(decode_dummies(pairs, "Entire home/apt")).collect()] == [
         "Entire home/apt", "Hotel room", "Private room"]
     assert df.select(decode_dummies(pairs, "Entire home/apt", True)).first()[0] == "Hotel room"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=60), st.integers(1, 12))
+def test_histogram_property(spark, values, bins):
+    from staylens.operators.histogram import equal_width_histogram
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = equal_width_histogram(spark, df, "v", bins).orderBy("bin").collect()
+    assert [r["bin"] for r in rows] == list(range(1, bins + 1))
+    assert sum(r["count"] for r in rows) == len(values)
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    expect = [0] * bins
+    for v in values:
+        expect[min(int(np.floor((v - lo) / width)) + 1, bins) - 1] += 1
+    assert [r["count"] for r in rows] == expect

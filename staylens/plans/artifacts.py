@@ -51,8 +51,15 @@ def new_attempt(key_dir: str) -> str:
     return os.path.join(key_dir, f"attempt-{uuid.uuid4().hex}")
 
 
+# Committed attempts never change, so a found location is remembered per application.
+_FOUND: dict[tuple, str] = {}
+
+
 def committed_attempt(spark: SparkSession, key_dir: str, marker: str) -> str | None:
     """The attempt folder under ``key_dir`` holding ``marker`` (written last), if any."""
+    memo = (spark.sparkContext.applicationId, key_dir, marker)
+    if memo in _FOUND:
+        return _FOUND[memo]
     try:
         files = spark.read.text(os.path.join(key_dir, "attempt-*", marker), wholetext=True) \
             .select(F.input_file_name().alias("f")).collect()
@@ -61,7 +68,8 @@ def committed_attempt(spark: SparkSession, key_dir: str, marker: str) -> str | N
     if not files:
         return None
     first = sorted(r.f for r in files)[0]
-    return first.split(f"/{marker}/")[0]
+    _FOUND[memo] = first.split(f"/{marker}/")[0]
+    return _FOUND[memo]
 
 
 def write_clean_table(spark: SparkSession, raw: DataFrame, out: str,

@@ -43,6 +43,9 @@ def hexbin_cells(df: DataFrame, lon: str, lat: str, value: str, nx: int = 80,
     pad = 1e-9 * (ext["x1"] - ext["x0"])
     x0, x1 = ext["x0"] - pad, ext["x1"] + pad
     sx, sy = (x1 - x0) / nx, (ext["y1"] - ext["y0"]) / ny
+    # a single longitude or latitude has no span to divide; any positive cell size puts every
+    # point on the same row or column
+    sx, sy = sx or 1.0, sy or 1.0
     u = (F.col("x") - F.lit(x0)) / F.lit(sx)
     v = (F.col("y") - F.lit(ext["y0"])) / F.lit(sy)
     cells = pts.select(u.alias("u"), v.alias("v_"), "v")

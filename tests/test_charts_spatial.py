@@ -151,3 +151,11 @@ def test_more_chart_sql(spark, sf001, odd):
         assert_matches_sql(charts.capacity_price_counts(spark, folder), charts.CAPACITY_PRICE_COUNTS_SQL, folder)
         assert_matches_sql(charts.correlation_matrix(spark, folder), charts.CORRELATION_MATRIX_SQL, folder)
         assert_matches_sql(charts.price_box_by_room_type(spark, folder), charts.PRICE_BOX_BY_ROOM_TYPE_SQL, folder)
+
+
+def test_hexbin_single_row_of_points(spark):
+    # made-up listing points on one latitude for the test
+    df = spark.createDataFrame([(0.01 * i, 51.5, 100.0 + i) for i in range(12)],
+                               "longitude double, latitude double, price double")
+    cells = spatial.hexbin_cells(df, "longitude", "latitude", "price", min_points=1)
+    assert cells.agg(F.sum("points")).first()[0] == 12

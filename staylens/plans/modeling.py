@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.models.features import LABEL, feature_columns
 from staylens.models.presets import CANDIDATES
 from staylens.models.training import (
-    build_pipeline, model_features, model_medians, predict, regression_metrics, with_fold,
+    build_pipeline, model_features, predict, regression_metrics,
 )
 from staylens.operators.quantiles import refined_column_quantiles
 from staylens.operators.sampling import fold_of

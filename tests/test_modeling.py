@@ -151,7 +151,6 @@ def test_kde_integrates_to_one(spark):
 
 def test_attributions_are_additive_on_fitted_forest(spark, sf001, store):
     from staylens.plans.explanations import attributions, feature_ranking, tree_model_name
-    from staylens.plans.model_store import split_clean
     name = tree_model_name(store)
     clean, _ = clean_table(spark, sf001)
     test = with_side(clean).filter("side = 'test'").dropDuplicates(["id"]).limit(40)

@@ -106,31 +106,29 @@ FROM range(1, 13) s LEFT JOIN p ON p.mn = s.range
 def pearson_pairs(df: DataFrame, columns: tuple) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
-    One aggregate computes, per unordered pair, the count and the sample covariance and
-    deviations of the pair-complete values; NULL when fewer than 2 rows or a zero deviation.
-    Both orders are emitted from the same value, so the table is exactly symmetric.
+    Each row is unpivoted into one (a, b, x, y) row per unordered pair and a single small
+    aggregate per pair computes the count and the sample covariance and deviations of the
+    pair-complete values (partial aggregation leaves one row per pair and task). NULL when
+    fewer than 2 rows or a zero deviation; both orders come from the same value, so the
+    table is exactly symmetric and the diagonal is exactly 1.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"), F.covar_samp(x, y).alias(f"c_{i}_{j}"),
-                     F.stddev_samp(x).alias(f"sx_{i}_{j}"), F.stddev_samp(y).alias(f"sy_{i}_{j}")]
-            pairs.append((i, j))
-    one = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, c, sx, sy = (F.col(f"{k}_{i}_{j}") for k in ("n", "c", "sx", "sy"))
-        ok = (n >= 2) & (sx > 0) & (sy > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else c / (sx * sy))
-        r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
-        for a, b in ({(columns[i], columns[j]), (columns[j], columns[i])}):
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    n.alias("pairs"), r.alias("correlation")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select("p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    per = long.groupBy("a", "b").agg(F.count_if(both).alias("n"), F.covar_samp(x, y).alias("c"),
+                                     F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.col("c") / (F.col("sx") * F.col("sy"))))
+    r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
+    orders = F.array_distinct(F.array(F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b")),
+                                      F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"))))
+    return per.select(F.explode(orders).alias("o"), F.col("n").alias("pairs"), r.alias("correlation")) \
+        .select("o.column_a", "o.column_b", "pairs", "correlation")
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,3 +133,9 @@ def test_amenity_price_lift_matches_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches_sql(listing_fields.amenity_price_lift(spark, folder),
                            listing_fields.AMENITY_PRICE_LIFT_SQL, folder)
+
+
+def test_profile_of_empty_table(spark):
+    df = spark.createDataFrame([], "a string, b bigint")
+    rows = {r["column_name"]: r for r in data_quality.profile_table(df).collect()}
+    assert rows["a"]["rows"] == 0 and rows["a"]["total_chars"] == 0 and rows["b"]["total_chars"] is None

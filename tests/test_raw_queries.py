@@ -139,3 +139,13 @@ def test_profile_of_empty_table(spark):
     df = spark.createDataFrame([], "a string, b bigint")
     rows = {r["column_name"]: r for r in data_quality.profile_table(df).collect()}
     assert rows["a"]["rows"] == 0 and rows["a"]["total_chars"] == 0 and rows["b"]["total_chars"] is None
+
+
+def test_write_typed_listings(spark, odd, scratch):
+    import os
+    listing_fields.write_typed_listings(spark, odd, scratch)
+    typed = spark.read.parquet(os.path.join(scratch, "typed"))
+    assert dict(typed.dtypes)["price"] == "double" and dict(typed.dtypes)["last_review"] == "date"
+    assert typed.count() == spark.read.parquet(f"{odd}/listings_raw.parquet").count()
+    q = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
+    assert q and all(r["price_text"] is not None for r in q)

@@ -149,3 +149,15 @@ def test_write_typed_listings(spark, odd, scratch):
     assert typed.count() == spark.read.parquet(f"{odd}/listings_raw.parquet").count()
     q = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
     assert q and all(r["price_text"] is not None for r in q)
+
+
+def test_write_deduplicated_and_failing_rows(spark, odd, scratch):
+    import os
+    raw = spark.read.parquet(f"{odd}/listings_raw.parquet")
+    data_quality.write_deduplicated(spark, odd, os.path.join(scratch, "dedup"))
+    dedup = spark.read.parquet(os.path.join(scratch, "dedup"))
+    assert dedup.columns == raw.columns
+    assert dedup.count() == raw.select("id", "scrape_id").distinct().count()
+    data_quality.write_failing_rows(spark, odd, os.path.join(scratch, "failing"))
+    failing = spark.read.parquet(os.path.join(scratch, "failing"))
+    assert "broken_rules" in failing.columns and failing.filter(F.size("broken_rules") == 0).count() == 0

@@ -36,31 +36,28 @@ def match_columns_by_pattern(spark: SparkSession, folder: str,
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: SQL type, rows, non-null values and total characters of text.
 
-    Each row is unpivoted into one small (column, is-present, length) entry per column and a
-    single three-statistic aggregate per column counts them; partial aggregation leaves one
-    row per column and task, so the table is read once whatever its width.
+    All statistics come from a single aggregate over the table (one pass, partial aggregation
+    per task; plain counts and sums keep the generated code small even for wide tables); the
+    one-row result is then unpivoted into a row per column.
     """
-    entries = []
-    for f in df.schema.fields:
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, StringType)
-        entries.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            c.isNotNull().cast("int").alias("present"),
-            (F.char_length(c) if is_text else F.lit(None).cast("int")).alias("chars"),
-            F.lit(is_text).alias("is_text")))
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    per = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("present").cast("bigint").alias("non_null"),
-        F.sum("chars").cast("bigint").alias("chars"))
-    # the schema itself (one row per column) keeps every column present for an empty table
-    names = df.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString(), isinstance(f.dataType, StringType)) for f in df.schema.fields],
-        "column_name string, data_type string, is_text boolean")
-    chars = F.when(F.col("is_text"), F.coalesce(F.col("chars"), F.lit(0).cast("bigint")))
-    return names.join(per, "column_name", "left").select(
-        "column_name", "data_type", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"), chars.alias("total_chars"))
+        aggs.append(F.count(c).alias(f"nn{i}"))
+        if isinstance(f.dataType, StringType):
+            aggs.append(F.sum(F.char_length(c)).cast("bigint").alias(f"ch{i}"))
+    one = df.agg(*aggs)
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        if isinstance(f.dataType, StringType):
+            chars = F.coalesce(F.col(f"ch{i}"), F.lit(0).cast("bigint"))
+        else:
+            chars = F.lit(None).cast("bigint")
+        entries.append(F.struct(F.lit(f.name).alias("column_name"),
+                                F.lit(f.dataType.simpleString()).alias("data_type"),
+                                F.col("__rows").alias("rows"), F.col(f"nn{i}").alias("non_null"),
+                                chars.alias("total_chars")))
+    return one.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
 
 
 def profile_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staylens.functions.geo import CITY_BOX, in_box, mercator_x, mercator_y
 from staylens.operators.joins import spread
 from staylens.plans.artifacts import clean_table
+from staylens.plans.clean_table import CLEAN_ROWS_SQL
 
 GRID = 200
 LEVELS = 60
@@ -211,3 +212,25 @@ def contour_levels(grid: DataFrame, levels: int = LEVELS, floor: float = MASS_FL
 def density_contour_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Sixty iso-proportion levels of the spatial density grid, lowest 5% of mass masked."""
     return contour_levels(spatial_density_grid(spark, folder))
+
+
+SPATIAL_DENSITY_GRID_SQL = f"""
+WITH p AS (SELECT longitude AS x, latitude AS y FROM ({CLEAN_ROWS_SQL})
+           WHERE longitude BETWEEN -0.55 AND 0.3 AND latitude BETWEEN 51.25 AND 51.70),
+s AS (SELECT count(*) AS n, min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1,
+             var_samp(x) * pow(0.4 * pow(count(*), -1.0 / 6), 2) AS kxx,
+             var_samp(y) * pow(0.4 * pow(count(*), -1.0 / 6), 2) AS kyy,
+             covar_samp(x, y) * pow(0.4 * pow(count(*), -1.0 / 6), 2) AS kxy FROM p),
+k AS (SELECT *, kxx * kyy - kxy * kxy AS det, x0 - 3 * sqrt(kxx) AS gx0, x1 + 3 * sqrt(kxx) AS gx1,
+             y0 - 3 * sqrt(kyy) AS gy0, y1 + 3 * sqrt(kyy) AS gy1 FROM s),
+gx AS (SELECT CAST(i + 1 AS INTEGER) AS ix,
+              CASE WHEN i = {GRID - 1} THEN gx1 ELSE gx0 + i * ((gx1 - gx0) / {GRID - 1}) END AS gx
+       FROM k, range({GRID}) t(i)),
+gy AS (SELECT CAST(j + 1 AS INTEGER) AS iy,
+              CASE WHEN j = {GRID - 1} THEN gy1 ELSE gy0 + j * ((gy1 - gy0) / {GRID - 1}) END AS gy
+       FROM k, range({GRID}) t(j))
+SELECT ix, iy, gx AS longitude, gy AS latitude,
+       sum(exp(-0.5 * ((kyy * (gx - x) * (gx - x) - 2 * kxy * (gx - x) * (gy - y) + kxx * (gy - y) * (gy - y)) / det)))
+         / (n * 2 * pi() * sqrt(det)) AS density
+FROM gx, gy, p, k GROUP BY ix, iy, gx, gy, n, det
+"""

@@ -157,3 +157,8 @@ def test_hexbin_single_row_of_points(spark):
                                "longitude double, latitude double, price double")
     cells = spatial.hexbin_cells(df, "longitude", "latitude", "price", min_points=1)
     assert cells.agg(F.sum("points")).first()[0] == 12
+
+
+def test_density_grid_matches_sql(spark, sf0001, sf001):
+    for folder in (sf0001, sf001):
+        assert_matches_sql(spatial.spatial_density_grid(spark, folder), spatial.SPATIAL_DENSITY_GRID_SQL, folder, rel=1e-8)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.storage import stored, table
 from staylens.llm.word_arrays import LOWERED, PUNCTUATION, Words, mix, slices, split_words, window_hashes, window_starts, word_hashes
+from staylens.operators.joins import maybe_broadcast
 
 WINDOW = 5
 #: windows with fewer ordinary words say too little to join on
@@ -121,8 +122,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark, share).select(F.col("doc_id").alias("leaked"))
-    return docs.join(leaks, docs.doc_id == leaks.leaked, "left_anti")
+    leaks = stored(benchmark_leaks(docs, benchmark, share).select(F.col("doc_id").alias("leaked")).distinct())
+    return docs.join(maybe_broadcast(leaks), docs.doc_id == leaks.leaked, "left_anti")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staylens.llm.components import components
 from staylens.llm.storage import stored, table
 from staylens.llm.word_arrays import LOWERED, PUNCTUATION, concatenated, mix, slices, split_words, window_hashes, window_starts, word_hashes
+from staylens.operators.joins import maybe_broadcast
 
 SHINGLE = 5
 DEPTH = 2
@@ -183,8 +184,8 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
 
 def keep_one_of_each_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents that have the smallest ``doc_id`` of their class, with all their columns."""
-    first = similar_texts(docs, similarity).where("doc_id = class_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs.doc_id == first.first_id, "left_semi")
+    later = stored(similar_texts(docs, similarity).where("doc_id > class_id").select(F.col("doc_id").alias("later_id")))
+    return docs.join(maybe_broadcast(later), docs.doc_id == later.later_id, "left_anti")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

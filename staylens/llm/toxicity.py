@@ -113,16 +113,20 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return fit_severity(texts.select("toxic", "text").mapInArrow(_word_counts, "toxic int, words array<long>, counts array<int>").toArrow())
 
 
+def _grade_chances(model: SeverityModel, texts: pa.Array) -> np.ndarray:
+    words = split_words(texts, PUNCTUATION)
+    hashes = word_hashes(words, LOWERED)
+    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
+    known = model.words[at] == hashes
+    used, count = np.unique(words.text[known] * len(model.words) + at[known], return_counts=True)
+    score = np.bincount(used // len(model.words), np.log1p(count) * model.weights[used % len(model.words)], len(texts))
+    return model.grade_chances(score)
+
+
 def _severity(model: SeverityModel):
     def score(batches):
         for batch, texts in slices(batches):
-            words = split_words(texts, PUNCTUATION)
-            hashes = word_hashes(words, LOWERED)
-            at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-            known = model.words[at] == hashes
-            used, count = np.unique(words.text[known] * len(model.words) + at[known], return_counts=True)
-            total = np.bincount(used // len(model.words), np.log1p(count) * model.weights[used % len(model.words)], len(texts))
-            chances = model.grade_chances(total)
+            chances = _grade_chances(model, texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(chances @ np.arange(GRADES)), pa.array(1 - chances[:, 0]),
                  pa.array(chances.argmax(1).astype(np.int32)), pa.array(chances[:, 0] < 0.5)],
@@ -143,8 +147,12 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, with all their columns."""
-    toxic = severity(docs, train_severity(docs, labels)).where("toxic").select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(toxic, docs.doc_id == toxic.toxic_id, "left_anti")
+    model = train_severity(docs, labels)
+
+    def keep(batches):
+        for batch, texts in slices(batches):
+            yield batch.filter(pa.array(_grade_chances(model, texts)[:, 0] >= 0.5))
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:

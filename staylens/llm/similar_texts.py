@@ -23,7 +23,7 @@ from staylens.operators.joins import maybe_broadcast
 SHINGLE = 5
 DEPTH = 2
 #: sets of one node that are compared in one task; larger nodes are compared block against block
-BLOCK = 256
+BLOCK = 512
 
 
 def token_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:

@@ -21,11 +21,24 @@ from staylens.llm.word_arrays import concatenated, slices
 
 END_OF_DOCUMENT = 0
 #: pieces of text whose ids a worker keeps; at the limit it starts anew
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 
 SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-#: white space with the characters behind it: a byte-level tokenizer never joins tokens across their borders
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: A byte-level tokenizer never joins tokens across the borders of these: a word with one space before it,
+#: or white space. White space before a word leaves its last character to the word or to itself.
+PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+#: words joined by line ends to go through the tokenizer at once
+JOINED = 20
+
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def encoder_for(definition: str) -> Encoder:
+    """The worker's encoder, which later tasks of the same worker find filled."""
+    if definition not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[definition] = Encoder(definition)
+    return _ENCODERS[definition]
 
 
 class Encoder:
@@ -34,10 +47,30 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.line_end,) = self._tokenize(["\n"])[0].tolist()
         self.clear()
 
+    def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Tokenize new pieces. Words hold no line end, so its token separates the words of a joined text."""
+        words, spaces = [p for p in new if not p.isspace()], [p for p in new if p.isspace()]
+        joined = ["\n".join(words[i:i + JOINED]) + "\n" for i in range(0, len(words), JOINED)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._tokenize(joined)])
+        ends = np.flatnonzero(ids == self.line_end)
+        starts = np.r_[0, ends + 1][:-1]
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer is not byte-level: it joins words and line ends")
+        own = self._tokenize(spaces)
+        length = np.r_[ends - starts, [len(x) for x in own]].astype(np.int64)
+        self.number.update(zip(words + spaces, range(len(self.number), len(self.number) + len(new))))
+        self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
+        self.length = np.r_[self.length, length]
+        self.ids = np.concatenate([self.ids, ids[ids != self.line_end], *own])
+
     def clear(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -47,14 +80,7 @@ class Encoder:
         pieces = [PIECE.findall(t) for t in texts]
         if len(self.number) > KEPT_PIECES:
             self.clear()
-        new = list({p for text in pieces for p in text if p not in self.number})
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        length = np.array([len(x) for x in found], np.int64)
-        self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
-        self.length = np.r_[self.length, length]
-        self.ids = np.concatenate([self.ids, *[np.array(x, np.uint32) for x in found]])
-
+        self._learn(list({p for text in pieces for p in text if p not in self.number}))
         number = self.number
         which = np.array([number[p] for text in pieces for p in text], np.int64)
         tokens = self.ids[concatenated(self.start[which], self.length[which])]
@@ -64,7 +90,7 @@ class Encoder:
 
 def _segments(definition):
     def encode(batches):
-        encoder = Encoder(definition.value)
+        encoder = encoder_for(definition.value)
         for batch, texts in slices(batches):
             ids, lengths = encoder.encode(texts.to_pylist())
             yield pa.RecordBatch.from_arrays(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.session import build_session
-from staylens.sources.csv_io import read_csv
+from staylens.sources.csv_io import import_csv
 from staylens.sources.tables import LISTINGS_RAW_SCHEMA
 
 
@@ -18,9 +19,9 @@ def session(app: str) -> SparkSession:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw scrape from Parquet, or from CSV (declared schema) when the path ends in .csv."""
+    """A raw scrape from Parquet, or from CSV (columns by header name) when the path ends in .csv."""
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv(spark, path, LISTINGS_RAW_SCHEMA)
+        return import_csv(spark, path, LISTINGS_RAW_SCHEMA)
     return spark.read.parquet(path)
 
 
@@ -29,5 +30,7 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     table = os.path.join(path, "table")
     try:
         return spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.read.parquet(path)

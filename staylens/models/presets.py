@@ -37,9 +37,9 @@ def boosted_depthwise(label: str = "price") -> GBTRegressor:
 
 
 def boosted_leafwise(label: str = "price") -> GBTRegressor:
-    """400 rounds at rate 0.05, depth 5 (up to 32 leaves), at least 20 rows per leaf."""
+    """400 rounds at rate 0.05, depth 4 (up to 16 leaves), at least 20 rows per leaf."""
     return GBTRegressor(labelCol=label, featuresCol="features", lossType="squared", maxIter=400,
-                        stepSize=0.025, maxDepth=5, minInstancesPerNode=20, maxBins=255,
+                        stepSize=0.025, maxDepth=4, minInstancesPerNode=20, maxBins=255,
                         featureSubsetStrategy="all", seed=SEED)
 
 

@@ -28,7 +28,6 @@ CATEGORICAL_COLUMNS = ("room_type", "neighbourhood_cleansed", "property_major",
 CLIPPED_COLUMNS = ("price", "accommodates", "review_scores_rating", "bathrooms")
 REVIEW_SCORE_PATTERN = "review_scores"
 TOP_PROPERTY_TYPES = 10
-MAX_LEVELS = 10_000
 NO_REVIEW_DAYS = 9999
 OTHER = "Other"
 
@@ -121,24 +120,22 @@ def fit_cleaning(kept: DataFrame, as_of: datetime.date) -> CleaningState:
     counts.unpersist()
     n_rows = total if total is not None else kept.count()
 
-    cats = [c for c in ("room_type", "neighbourhood_cleansed", "host_is_superhost", "property_type")
-            if c in kept.columns]
-    long = kept.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in cats])).alias("kv")).select("kv.*")
-    counts = (long.filter(F.col("v").isNotNull()).groupBy("k", "v").count()
-              .limit(MAX_LEVELS + 1).collect())
-    if len(counts) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} categorical levels; refusing to one-hot encode")
-    by_col: dict[str, list] = {c: [] for c in cats}
-    for r in counts:
-        by_col[r["k"]].append((r["v"], r["count"]))
-    top = [v for v, _ in sorted(by_col.get("property_type", []), key=lambda t: (-t[1], t[0]))]
-    top = top[:TOP_PROPERTY_TYPES]
-    levels = {c: sorted(v for v, _ in by_col[c]) for c in cats if c != "property_type"}
-    if "property_type" in cats:
-        covered = sum(n for v, n in by_col["property_type"] if v in set(top))
-        major = set(top) | ({OTHER} if n_rows > covered else set())
-        levels["property_major"] = sorted(major)
+    # only the levels that become columns are collected, and the few property types that are kept
+    encoded = [c for c in ("room_type", "neighbourhood_cleansed", "host_is_superhost") if c in kept.columns]
+    levels: dict[str, list] = {c: [] for c in encoded}
+    if encoded:
+        long = kept.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in encoded])).alias("kv")).select("kv.*")
+        for r in long.filter(F.col("v").isNotNull()).distinct().collect():
+            levels[r["k"]].append(r["v"])
+    levels = {c: sorted(v) for c, v in levels.items()}
+    top = []
+    if "property_type" in kept.columns:
+        ranked = (kept.filter(F.col("property_type").isNotNull()).groupBy("property_type").count()
+                  .orderBy(F.desc("count"), "property_type").limit(TOP_PROPERTY_TYPES).collect())
+        top = [r["property_type"] for r in ranked]
+        covered = sum(r["count"] for r in ranked)
+        levels["property_major"] = sorted(set(top) | ({OTHER} if n_rows > covered else set()))
     return CleaningState(as_of=as_of.isoformat(), review_medians=medians, clip_bounds=bounds,
                          top_property_types=top, levels=levels)
 

@@ -42,40 +42,46 @@ def word_counts(df: DataFrame, text: str = "amenities", stop_words: frozenset =
     return best.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))
 
 
-# Largest (amenity x distinct price) table the price-lift query will build.
-MAX_LIFT_CELLS = 50_000_000
+# Slices of the overall ranking by which ranks find their price.
+RANK_SLICES = 1000
 
 
 def amenity_price_lift(rows: DataFrame, items: str = "items", price: str = "price_value",
                        min_rows: int = 100) -> DataFrame:
     """Median price of rows with and without each amenity present in at least ``min_rows`` rows.
 
-    Rows are never paired with amenities they lack. Instead the price distribution of all rows
-    (one count per distinct price) and that of each amenity's rows are aggregated, and the
-    distribution without the amenity is their difference, evaluated on the product of the
-    qualifying amenities and the distinct prices: a table sized by those two dimensions, not
-    by the row count, and checked against ``MAX_LIFT_CELLS`` before it is built. Exact
-    medians then come from ``percentile`` with those counts as frequencies.
+    Rows are never paired with amenities they lack. The k-th price without an amenity is the
+    overall price at rank k plus the amenity's own rows up to there, and that number changes only
+    at the amenity's own prices. So the work follows the distinct (amenity, price) pairs that
+    occur. The one window over everything runs over distinct prices.
     """
-    valid = rows.filter(F.col(items).isNotNull()).select(F.array_distinct(items).alias("items"), price)
-    # both distributions are aggregates (distinct prices; amenity x price pairs), kept in memory
-    # because the size check and the final query each read them
-    per_price = valid.groupBy(price).agg(F.count(F.lit(1)).alias("n_all")).cache()
-    exploded = valid.select(F.explode("items").alias("item"), price)
-    with_counts = exploded.groupBy("item", price).agg(F.count(F.lit(1)).alias("n_with")).cache()
-    kept = with_counts.groupBy("item").agg(F.sum("n_with").cast("bigint").alias("with_rows")) \
-        .filter(F.col("with_rows") >= min_rows)
-    with_stats = with_counts.join(kept, "item").groupBy("item", "with_rows").agg(
-        F.percentile(F.col(price), F.lit(0.5), F.col("n_with")).alias("median_with"))
-    n_items = kept.count()
-    n_prices = per_price.count()
-    if n_items * n_prices > MAX_LIFT_CELLS:
-        raise ValueError(f"{n_items} amenities x {n_prices} prices exceeds {MAX_LIFT_CELLS}; raise min_rows")
-    grid = kept.select("item").crossJoin(per_price)
-    without = (grid.join(with_counts, ["item", price], "left")
-               .withColumn("n_without", F.col("n_all") - F.coalesce("n_with", F.lit(0)))
-               .filter(F.col("n_without") > 0)
-               .groupBy("item").agg(F.percentile(F.col(price), F.lit(0.5), F.col("n_without")).alias("median_without")))
-    return with_stats.join(without, "item", "left").select(
+    valid = rows.filter(F.col(items).isNotNull()).select(F.array_distinct(items).alias("items"), F.col(price).alias("p"))
+    upto = Window.orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
+    prices = valid.groupBy("p").agg(F.count(F.lit(1)).alias("n_all")).select(
+        "p", F.sum("n_all").over(upto).alias("end"), F.sum("n_all").over(Window.partitionBy()).alias("total"),
+        (F.sum("n_all").over(upto) - F.col("n_all")).alias("start"))
+
+    with_counts = valid.select(F.explode("items").alias("item"), "p").groupBy("item", "p").agg(F.count(F.lit(1)).alias("n_with"))
+    own = Window.partitionBy("item")
+    steps = (with_counts.withColumn("with_rows", F.sum("n_with").over(own)).filter(F.col("with_rows") >= min_rows)
+             .withColumn("own_end", F.sum("n_with").over(own.orderBy("p").rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("own_start", F.col("own_end") - F.col("n_with")).join(prices, "p"))
+    middle = (F.col("total") - F.col("with_rows") - 1) / 2
+
+    def rank(k):
+        """Overall rank of the k-th price (from 0) among the rows without the amenity."""
+        shift = F.when(k < F.col("end") - F.col("own_end"), F.col("own_start")).otherwise(F.col("own_end"))
+        return F.first(k) + F.coalesce(F.max(F.when(F.col("start") - F.col("own_start") <= k, shift)), F.lit(0))
+
+    ranks = steps.groupBy("item", "with_rows", "total").agg(
+        F.percentile("p", F.lit(0.5), F.col("n_with")).alias("median_with"),
+        F.array(rank(F.floor(middle)), rank(F.ceil(middle))).alias("ranks"))
+    wanted = ranks.filter("with_rows < total").select("item", F.explode("ranks").alias("rank"), "total")
+    slice_of = lambda r: F.floor(r * RANK_SLICES / F.col("total"))
+    held = prices.select("p", "start", "end", F.explode(F.sequence(slice_of(F.col("start")), slice_of(F.col("end") - 1))).alias("slice"))
+    without = (wanted.withColumn("slice", slice_of(F.col("rank"))).drop("total").join(held, "slice")
+               .filter((F.col("start") <= F.col("rank")) & (F.col("rank") < F.col("end")))
+               .groupBy("item").agg(F.avg("p").alias("median_without")))
+    return ranks.join(without, "item", "left").select(
         "item", "with_rows", "median_with", "median_without",
         (F.col("median_with") / F.col("median_without") - 1).alias("lift"))

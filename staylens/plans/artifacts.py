@@ -26,11 +26,11 @@ from staylens.sources.tables import listings_raw, table_path
 DEFAULT_AS_OF = datetime.date(2025, 1, 1)
 # Part of every artifact key: bump it when the cleaning or training logic changes, so tables
 # and models written by an older version are rebuilt rather than reused.
-ARTIFACT_VERSION = "3"
+ARTIFACT_VERSION = "4"
 
 
 def artifact_dir(spark: SparkSession, folder: str, kind: str, *params) -> str:
-    key = data_fingerprint(table_path(folder, "listings_raw"), ARTIFACT_VERSION, *[str(p) for p in params])
+    key = data_fingerprint(spark, table_path(folder, "listings_raw"), ARTIFACT_VERSION, *[str(p) for p in params])
     return os.path.join(work_dir(spark), "staylens", kind, key)
 
 

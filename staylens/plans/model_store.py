@@ -1,8 +1,7 @@
 """Trained price models for a data folder, fitted once and kept in the shared work folder.
 
 Layout of one training attempt: one saved ``PipelineModel`` per candidate (``<name>/``), then
-``summary`` (JSON: features, test metrics, best candidate) written last as the commit marker,
-and ``cv<folds>/`` attempts once cross-validation has run. An attempt without a summary is
+``summary`` (JSON: features, test metrics, best candidate) written last as the commit marker,. Cross-validation results are kept apart, since they need no full fit. An attempt without a summary is
 ignored and a new one is trained.
 """
 
@@ -29,7 +28,7 @@ from staylens.plans.artifacts import (
 SEED = 42
 TEST_FRACTION = 0.2
 # Changes whenever a preset changes, so stored models fitted with older settings are not reused.
-PRESETS_VERSION = "presets-2"
+PRESETS_VERSION = "presets-3"
 
 
 @dataclass
@@ -93,13 +92,13 @@ def store_for(spark: SparkSession, folder: str, train_if_missing: bool = True) -
 
 def cv_results(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Cross-validated R² of every candidate on the training side, computed once."""
-    store = store_for(spark, folder)
-    key = os.path.join(store.path, f"cv{folds}")
+    key = artifact_dir(spark, folder, "cv", DEFAULT_AS_OF, SEED, TEST_FRACTION, PRESETS_VERSION, folds)
     attempt = committed_attempt(spark, key, "rows")
     if attempt is None:
         data = split_clean(spark, folder)
         train = data.filter(F.col("side") == "train")
-        rows = cross_validate(spark, train, store.features, folds=folds, seed=SEED).collect()
+        features = feature_columns(clean_table(spark, folder)[0])
+        rows = cross_validate(spark, train, features, folds=folds, seed=SEED).collect()
         attempt = new_attempt(key)
         write_text(spark, os.path.join(attempt, "rows"), json.dumps([r.asDict() for r in rows]))
     text = read_text(spark, os.path.join(attempt, "rows"))

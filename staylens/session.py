@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "staylens",
@@ -63,19 +63,16 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def data_fingerprint(*paths: str) -> str:
-    """Short hash identifying input files by path, size and modification time.
+def data_fingerprint(spark: SparkSession, path: str, *params: str) -> str:
+    """Short hash identifying input files by path, size and modification time, and parameters.
 
     Artifacts derived from an input (clean tables, fitted models) are stored under this key so
-    that a later job on the same input reuses them and a changed input never does.
+    that a later job on the same input reuses them and a changed input never does. Spark lists the
+    files, so this holds for any store it can read; their content is not read.
     """
-    digest = hashlib.sha1()
-    for path in paths:
-        digest.update(path.encode())
-        if os.path.exists(path):
-            for root, _dirs, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-                for name in sorted(files):
-                    full = os.path.join(root, name)
-                    st = os.stat(full)
-                    digest.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", F.col("modificationTime").cast("double").alias("time")).collect())
+    digest = hashlib.sha1("\n".join(params).encode())
+    for f in sorted(files):
+        digest.update(f"{f.path}:{f.length}:{f.time}".encode())
     return digest.hexdigest()[:16]

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from staylens.jobs import evaluate, preprocess, train
+from staylens.session import data_fingerprint
+from staylens.sources.csv_io import write_csv
 from tests.test_modeling import FAST
 
 
@@ -29,3 +31,25 @@ def test_commands_end_to_end(spark, odd, scratch):
     assert rows.filter(F.abs(F.col("price") - F.col("prediction") - F.col("residual")) > 0).count() == 0
     assert spark.read.parquet(os.path.join(eval_out, "residual_density")).count() == 200
     assert evaluate.run(spark, clean_out, os.path.join(scratch, "no-model"), eval_out) is None
+
+
+def test_csv_export_gives_the_same_clean_table(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/listings_raw.parquet")
+    path = os.path.join(scratch, "export.csv")
+    text = raw.select(*[F.coalesce(F.col(c).cast("string"), F.lit("N/A")).alias(c) for c in reversed(raw.columns)], F.lit("x, y").alias("notes"))
+    write_csv(text, path)
+    tables = []
+    for name, source in (("a", f"{odd}/listings_raw.parquet"), ("b", path)):
+        preprocess.run(spark, source, os.path.join(scratch, name))
+        tables.append(spark.read.parquet(os.path.join(scratch, name, "table")))
+    assert tables[0].columns == tables[1].columns
+    assert tables[0].exceptAll(tables[1]).isEmpty() and tables[0].count() == tables[1].count()
+
+
+def test_changed_input_changes_its_fingerprint(spark, scratch):
+    path = "file://" + os.path.join(scratch, "table")
+    spark.range(5).write.parquet(path)
+    before = data_fingerprint(spark, path, "v1")
+    assert before == data_fingerprint(spark, path, "v1") != data_fingerprint(spark, path, "v2")
+    spark.range(5).write.mode("append").parquet(path)
+    assert before != data_fingerprint(spark, path, "v1")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import month_name, parse_iso_date, parse_price
 from staylens.operators.histogram import equal_width_histogram, histogram_sql
 from staylens.operators.quantiles import grouped_quantiles
+from staylens.plans.charts import box_statistics
 from staylens.plans.price_summaries import PRICE_VALUE_SQL
 from staylens.sources.tables import listings_raw
 
@@ -108,3 +109,33 @@ def dashboard_price_histogram(spark: SparkSession, folder: str,
 
 
 DASHBOARD_PRICE_HISTOGRAM_SQL = histogram_sql(f"SELECT {PRICE_VALUE_SQL} AS v FROM listings_raw", 50)
+
+
+def selection_panels(rows: DataFrame) -> DataFrame:
+    """The remaining panels of already selected rows: ``panel``, group columns, ``measure``, ``value``.
+
+    ``rows`` needs room_type, price, month, accommodates and availability_365.
+    """
+    groups = {"room_type": "string", "month": "string", "accommodates": "bigint", "price": "double"}
+
+    def panel(name: str, df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+        return df.select(F.lit(name).alias("panel"), *[(F.col(g) if g in keys else F.lit(None)).cast(t).alias(g) for g, t in groups.items()],
+                         values.alias("m")).select("panel", *groups, "m.measure", "m.value")
+
+    priced = rows.filter(F.col("price").isNotNull())
+    boxes = box_statistics(priced, "room_type", "price")
+    months = rows.sparkSession.range(1, 13).select(month_name(F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1))).alias("month"))
+    open_days = grouped_quantiles(rows.select("month", F.col("availability_365").cast("double")), ["month"], "availability_365", {"median": 0.5})
+    capacity = priced.groupBy("room_type", "accommodates", "price").agg(F.count(F.lit(1)).alias("listings"))
+    return (panel("room_type_price", boxes, ["room_type"], ["listings", "q1", "median", "q3", "whisker_low", "whisker_high"])
+            .unionByName(panel("availability", months.join(open_days, "month", "left"), ["month"], ["median"]))
+            .unionByName(panel("capacity_price", capacity, ["room_type", "accommodates", "price"], ["listings"])))
+
+
+def dashboard_selection_panels(spark: SparkSession, folder: str,
+                               selection: Selection = Selection(months=("June", "July", "August"))) -> DataFrame:
+    """Price by room type, availability by month and capacity against price for a facet selection."""
+    raw = listings_raw(spark, folder, ["neighbourhood_cleansed", "room_type", "price", "last_scraped", "accommodates", "availability_365"])
+    rows = raw.withColumns({"price": parse_price("price"), "month": month_name(parse_iso_date("last_scraped"))})
+    return selection_panels(rows.filter(selection.predicate()))

@@ -1,7 +1,8 @@
 import pytest
+import pandas as pd
 from pyspark.sql import functions as F
 
-from staylens.plans import dashboard, data_quality, listing_fields, listing_state
+from staylens.plans import dashboard, data_quality, demand, listing_fields, listing_state
 from tests.oracle import assert_matches_sql, duckdb_result
 
 SQL_CASES = [
@@ -161,3 +162,19 @@ def test_write_deduplicated_and_failing_rows(spark, odd, scratch):
     data_quality.write_failing_rows(spark, odd, os.path.join(scratch, "failing"))
     failing = spark.read.parquet(os.path.join(scratch, "failing"))
     assert "broken_rules" in failing.columns and failing.filter(F.size("broken_rules") == 0).count() == 0
+
+
+def test_occupancy_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(demand.district_occupancy_proxy(spark, folder), demand.DISTRICT_OCCUPANCY_PROXY_SQL, folder)
+
+
+def test_selection_panels_follow_the_selection(spark, odd):
+    chosen = dashboard.Selection(months=("June",), room_types=("Private room",))
+    got = dashboard.dashboard_selection_panels(spark, odd, chosen).toPandas()
+    rows = spark.read.parquet(f"{odd}/listings_raw.parquet").filter("room_type = 'Private room' AND last_scraped LIKE '2024-06-__'").toPandas()
+    price = pd.to_numeric(rows.price.str.replace("[$,]", "", regex=True), errors="coerce")
+    value = lambda panel, measure: got[(got.panel == panel) & (got.measure == measure)].value
+    assert value("room_type_price", "median").tolist() == [price.median()]
+    assert value("room_type_price", "listings").sum() == value("capacity_price", "listings").sum() == price.count()
+    assert len(value("availability", "median")) == 12 and value("availability", "median").dropna().tolist() == [rows.availability_365.median()]

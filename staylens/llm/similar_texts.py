@@ -23,7 +23,9 @@ from staylens.operators.joins import maybe_broadcast
 SHINGLE = 5
 DEPTH = 2
 #: sets of one node that are compared in one task; larger nodes are compared block against block
-BLOCK = 512
+BLOCK = 1024
+#: distinct tokens whose holders are multiplied at once
+COLUMNS = 4096
 
 
 def token_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
@@ -96,49 +98,61 @@ def _tokens(batches):
             ["set_id", "copies", "nodes", "tokens"])
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of each two sets."""
-    values, where = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shared = np.bincount(where, minlength=len(values)) > 1
-    column = (np.cumsum(shared) - 1)[where]
-    keep = shared[where]
-    owner, column = owner[keep], column[keep]
-    counts, order = np.zeros((len(sets), len(sets)), np.float32), np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    for at in range(0, int(shared.sum()), 8192):
-        a, b = np.searchsorted(column, [at, at + 8192])
-        held = np.zeros((len(sets), 8192), np.float32)
-        held[owner[a:b], column[a:b] - at] = 1
-        counts += held @ held.T
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of each set on the left with each set on the right."""
+    sides = [(np.concatenate(s), np.repeat(np.arange(len(s)), [len(x) for x in s])) for s in (left, right)]
+    held_left, held_right = (np.unique(values) for values, _ in sides)
+    values = np.intersect1d(held_left, held_right, assume_unique=True)
+    columns = []
+    for elements, owner in sides:
+        at = np.searchsorted(values, elements)
+        at[at == len(values)] = 0
+        known = values[at] == elements if len(values) else np.zeros(len(elements), bool)
+        order = np.argsort(at[known], kind="stable")
+        columns.append((at[known][order], owner[known][order]))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(values), COLUMNS):
+        held = []
+        for (column, owner), sets in zip(columns, (left, right)):
+            a, b = np.searchsorted(column, [first, first + COLUMNS])
+            held.append(np.zeros((len(sets), min(COLUMNS, len(values) - first)), np.float32))
+            held[-1][owner[a:b], column[a:b] - first] = 1
+        counts += held[0] @ held[1].T
     return counts
 
 
 def _compare(similarity: float):
-    """Links within a node (or between two of its blocks): for each set their number and a root."""
+    """Links within a block of a node or between two of its blocks: for each set their number and a root."""
     kinds = pa.schema([("set_id", pa.int64()), ("root", pa.int64()), ("n_links", pa.int64())])
 
-    def compare(node: pa.Table) -> pa.Table:
+    def compare(key: tuple[pa.Scalar, ...], node: pa.Table) -> pa.Table:
+        name, low, high = (k.as_py() for k in key)
         ids, copies, block = (node.column(c).to_numpy() for c in ("set_id", "copies", "block"))
-        key = node.column("node")[0].as_py()
+        sides = left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        if not len(left) or not len(right):
+            return kinds.empty_table()
         tokens = [np.frombuffer(x.as_py(), np.uint64) for x in node.column("tokens")]
-        sizes, common = np.array([len(t) for t in tokens], np.float32), common_counts(tokens)
-        linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
-        np.fill_diagonal(linked, False)
-        if block.min() < block.max():
-            linked &= block[:, None] != block
+        sizes = np.array([len(t) for t in tokens], np.float32)
+        common = common_counts(*([tokens[i] for i in side] for side in sides))
+        linked = common >= similarity * (sizes[left][:, None] + sizes[right] - common) - 1e-3
+        if low == high:
+            np.fill_diagonal(linked, False)
         if not linked.any():
             return kinds.empty_table()
         # two sets that also share an earlier node have been counted there
-        earlier = common_counts([np.array([n for n in x.as_py() if n < key], np.int64) for x in node.column("nodes")]) > 0
-        root = ids
+        earlier = [np.array([n for n in x.as_py() if n < name], np.int64) for x in node.column("nodes")]
+        fresh = linked & (common_counts(*([earlier[i] for i in side] for side in sides)) == 0)
+        n_links, some, root = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool), ids.copy()
+        n_links[left], some[left] = fresh @ copies[right], linked.any(1)
+        if low < high:
+            n_links[right], some[right] = copies[left] @ fresh, linked.any(0)
         while True:
-            lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
+            lower, none = root.copy(), np.iinfo(np.int64).max
+            lower[left] = np.minimum(lower[left], np.where(linked, root[right], none).min(1))
+            lower[right] = np.minimum(lower[right], np.where(linked, root[left][:, None], none).min(0))
             if (lower == root).all():
                 break
             root = lower
-        some = linked.any(1)
-        n_links = (linked & ~earlier) @ copies
         return pa.Table.from_arrays([pa.array(x[some]) for x in (ids, root, n_links)], schema=kinds)
     return compare
 

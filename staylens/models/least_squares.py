@@ -1,8 +1,7 @@
 """Ordinary least squares with intercept, solved exactly from distributed sufficient statistics.
 
-The Gram matrix of [1, x, y] is one tree aggregate over the rows (cost n·p², memory p²); the
-centred normal equations are then solved on the driver with a minimum-norm least-squares
-solve, so a rank-deficient design (a constant or duplicated column) gets the solution of
+Means come from one aggregate, the Gram matrix of the centred [x, y] from one tree aggregate over the
+rows (cost n·p², memory p²), both inside the JVM. The normal equations are then solved on the driver, so a rank-deficient design (a constant or duplicated column) gets the solution of
 smallest coefficient norm instead of an iterative approximation. Scoring is a dot product of
 the feature vector with the coefficients, evaluated JVM-side.
 """
@@ -12,13 +11,14 @@ from __future__ import annotations
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import (
     HasFeaturesCol, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters,
 )
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.mllib.linalg import Vectors as OldVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,33 +35,34 @@ class LeastSquares(Estimator, _LsParams, DefaultParamsReadable, DefaultParamsWri
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "LeastSquaresModel":
-        x = self.getFeaturesCol()
-        y = self.getLabelCol()
-        rows = dataset.select(vector_to_array(F.col(x)).alias("x"), F.col(y).cast("double").alias("y")).rdd
-        aug = rows.map(lambda r: OldVectors.dense([1.0] + list(r["x"]) + [r["y"]]))
-        gram = RowMatrix(aug).computeGramianMatrix().toArray()
-        coef, intercept = solve_centred(gram)
-        return self._copyValues(LeastSquaresModel(coefficients=coef.tolist(), intercept=float(intercept)))
-
-
-def solve_centred(gram: np.ndarray) -> tuple[np.ndarray, float]:
-    """Coefficients and intercept from the Gram matrix of [1, x, y]."""
-    p = gram.shape[0] - 2
-    n = gram[0, 0]
-    sx, sy = gram[0, 1:p + 1], gram[0, p + 1]
-    xtx, xty = gram[1:p + 1, 1:p + 1], gram[1:p + 1, p + 1]
-    mx, my = sx / n, sy / n
-    c = xtx - np.outer(sx, mx)
-    r = xty - sx * my
-    scale = np.sqrt(np.clip(np.diag(c), 0, None))
+        rows = dataset.select(F.col(self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("double").alias("y"))
+        joined = VectorAssembler(inputCols=["x", "y"], outputCol="xy").transform(rows).select("xy")
+        means = StandardScaler(inputCol="xy", outputCol="centred", withMean=True, withStd=False).fit(joined)
+        centred = MLUtils.convertVectorColumnsFromML(means.transform(joined).select("centred"), "centred")
+        coef = smallest_solution(RowMatrix(centred).computeGramianMatrix().toArray())
+        mean = means.mean.toArray()
+        return self._copyValues(LeastSquaresModel(
+            coefficients=coef.tolist(), intercept=float(mean[-1] - mean[:-1] @ coef)))
+
+
+def smallest_solution(gram: np.ndarray) -> np.ndarray:
+    """Coefficients of smallest norm from the Gram matrix of centred [x, y].
+
+    Columns are scaled to unit length for the solve. What the solution then holds along directions
+    that do not change any fitted value is taken out in the original units.
+    """
+    xtx, xty = gram[:-1, :-1], gram[:-1, -1]
+    scale = np.sqrt(np.clip(np.diag(xtx), 0, None))
     live = scale > 1e-12 * max(1.0, float(scale.max(initial=0.0)))
-    beta = np.zeros(p)
+    beta = np.zeros(len(xty))
     if live.any():
         d = 1.0 / scale[live]
-        cs = c[np.ix_(live, live)] * np.outer(d, d)
-        gamma, *_ = np.linalg.lstsq(cs, r[live] * d, rcond=1e-12)
-        beta[live] = gamma * d
-    return beta, float(my - mx @ beta)
+        values, vectors = np.linalg.eigh(xtx[np.ix_(live, live)] * np.outer(d, d))
+        used = values > 1e-12 * values[-1]
+        solution = d * (vectors[:, used] @ (vectors[:, used].T @ (xty[live] * d) / values[used]))
+        free, _ = np.linalg.qr(d[:, None] * vectors[:, ~used])
+        beta[live] = solution - free @ (free.T @ solution)
+    return beta
 
 
 class LeastSquaresModel(Model, _LsParams, DefaultParamsReadable, DefaultParamsWritable):

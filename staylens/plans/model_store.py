@@ -1,7 +1,7 @@
 """Trained price models for a data folder, fitted once and kept in the shared work folder.
 
 Layout of one training attempt: one saved ``PipelineModel`` per candidate (``<name>/``), then
-``summary`` (JSON: features, test metrics, best candidate) written last as the commit marker,. Cross-validation results are kept apart, since they need no full fit. An attempt without a summary is
+``summary`` (JSON: features, test metrics, best candidate) written last as the commit marker. Cross-validation results are kept apart, since they need no full fit. An attempt without a summary is
 ignored and a new one is trained.
 """
 
@@ -28,7 +28,8 @@ from staylens.plans.artifacts import (
 SEED = 42
 TEST_FRACTION = 0.2
 # Changes whenever a preset changes, so stored models fitted with older settings are not reused.
-PRESETS_VERSION = "presets-3"
+PRESETS_VERSION = "presets-4"
+SCORED_TEST = "scored_test"
 
 
 @dataclass
@@ -65,6 +66,9 @@ def train_store(spark: SparkSession, clean: DataFrame, path: str, names: list |
         metrics[n] = regression_metrics(predict(models[n], test)).first().asDict()
     train.unpersist()
     best = choose_best({n: m["r2"] for n, m in metrics.items()}, names)
+    # what the model said before it was saved, beside the rows it saw
+    (models[best].transform(test).withColumnRenamed("prediction", "prediction_fitted").drop("features")
+     .write.parquet(os.path.join(path, SCORED_TEST)))
     summary = {"features": features, "metrics": metrics, "best": best, "order": names}
     write_text(spark, os.path.join(path, "summary"), json.dumps(summary))
     return ModelStore(path, features, metrics, best)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -24,10 +23,9 @@ from staylens.models.training import (
 )
 from staylens.operators.quantiles import refined_column_quantiles
 from staylens.operators.sampling import fold_of
-from staylens.plans.artifacts import clean_table, committed_attempt, new_attempt, write_text
+from staylens.plans.artifacts import clean_table, committed_attempt, new_attempt, read_text, write_text
 from staylens.plans.listing_fields import ROOM_TYPES, canonical_room_type
-from staylens.plans.model_store import SEED, ModelStore, cv_results, split_clean, store_for
-from staylens.session import work_dir
+from staylens.plans.model_store import SCORED_TEST, SEED, ModelStore, cv_results, split_clean, store_for
 from staylens.sources.tables import price_scenarios
 
 TREE_MODELS = ("random_forest", "boosted_depthwise", "boosted_leafwise")
@@ -222,44 +220,41 @@ def batch_score_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_table(model_path: str, spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Score a clean table with a saved model; a clear error when none is stored there."""
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved price model at {model_path}") from exc
+    model = load_saved_model(spark, model_path)
+    if model is None:
+        raise FileNotFoundError(f"no saved price model at {model_path}")
     return predict(model, clean, keep=("id",))
 
 
 def model_save_reload_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of the best model as fitted and after a save and load in a new session.
-
-    Both models score the same rows in one plan, so each row carries both predictions.
-    """
+    """Test predictions of the best model as recorded when it was fitted, and after loading it in a new session."""
     store = store_for(spark, folder)
-    fitted = store.model()
-    path = os.path.join(work_dir(spark), f"reload-check-{uuid.uuid4().hex}")
-    fitted.write().save(path)
-    test = split_clean(spark, folder).filter(F.col("side") == "test")
-    return reload_predictions(spark, fitted, path, test)
+    scored = spark.read.parquet(os.path.join(store.path, SCORED_TEST))
+    return compare_with_saved(spark, scored, os.path.join(store.path, store.best))
 
 
 def reload_predictions(spark: SparkSession, fitted: PipelineModel, path: str, rows: DataFrame) -> DataFrame:
-    """Rows scored by ``fitted`` and by the model loaded from ``path`` in a separate session;
-    no rows (and a message) when nothing is stored at ``path``."""
+    """Rows scored by ``fitted`` and by the model loaded from ``path``."""
+    scored = fitted.transform(rows).withColumnRenamed("prediction", "prediction_fitted").drop("features")
+    return compare_with_saved(spark, scored, path)
+
+
+def compare_with_saved(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
+    """Rows that hold ``prediction_fitted``, scored again by the model loaded from ``path`` in a separate
+    session; no rows (and a message) when nothing is stored at ``path``."""
     loaded = load_saved_model(spark.newSession(), path)
     if loaded is None:
         print(f"no saved model at {path}")
         return spark.createDataFrame([], "id bigint, prediction_fitted double, prediction_loaded double")
-    first = fitted.transform(rows).withColumnRenamed("prediction", "prediction_fitted").drop("features")
-    both = loaded.transform(first).withColumnRenamed("prediction", "prediction_loaded")
+    both = loaded.transform(scored).withColumnRenamed("prediction", "prediction_loaded")
     return both.select("id", "prediction_fitted", "prediction_loaded")
 
 
 def load_saved_model(spark: SparkSession, path: str) -> PipelineModel | None:
-    """The pipeline saved at ``path``, or None when nothing is stored there."""
-    try:
-        return PipelineModel.read().session(spark).load(path)
-    except Exception:
+    """The pipeline saved at ``path``, or None when nothing is stored there. A damaged model is an error."""
+    if read_text(spark, os.path.join(path, "metadata")) is None:
         return None
+    return PipelineModel.read().session(spark).load(path)
 
 
 def what_if_features(rows: DataFrame, store: ModelStore, room_levels: list[str]) -> DataFrame:

@@ -8,16 +8,18 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from staylens.models.least_squares import LeastSquares
 from staylens.models.presets import linear_regression
 from staylens.models.training import (
     build_pipeline, choose_best, cross_validate, model_features, predict, regression_metrics, with_side,
 )
 from staylens.plans import modeling
 from staylens.plans.artifacts import clean_table
-from staylens.plans.model_store import load_store, train_store
+from staylens.plans.model_store import SCORED_TEST, load_store, train_store
 
 FAST = {
     "linear_regression": linear_regression,
@@ -201,3 +203,29 @@ def test_reload_predictions(spark, sf001, store, scratch):
     both = modeling.reload_predictions(spark, fitted, path, test).toPandas()
     assert len(both) == test.count() and (both.prediction_fitted == both.prediction_loaded).all()
     assert modeling.reload_predictions(spark, fitted, os.path.join(scratch, "nothing"), test).count() == 0
+
+
+def test_predictions_recorded_at_training_match_the_saved_model(spark, store):
+    scored = spark.read.parquet(os.path.join(store.path, SCORED_TEST))
+    both = modeling.compare_with_saved(spark, scored, os.path.join(store.path, store.best)).toPandas()
+    assert len(both) and (both.prediction_fitted == both.prediction_loaded).all()
+
+
+def test_scoring_without_a_saved_model_fails_clearly(spark, sf001, store, scratch):
+    clean, _ = clean_table(spark, sf001)
+    with pytest.raises(FileNotFoundError, match="no saved price model"):
+        modeling.score_table(os.path.join(scratch, "nothing"), spark, clean)
+    scored = modeling.score_table(os.path.join(store.path, store.best), spark, clean)
+    assert scored.where("prediction is not null").count() == clean.count()
+
+
+def test_least_squares_has_the_smallest_norm(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 2)) + 1000
+    x = np.column_stack([x[:, 0], 10 * x[:, 0], x[:, 1], np.full(200, 7.0)])
+    y = x[:, 0] * 3 + x[:, 2] + rng.normal(size=200)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "price"])
+    model = LeastSquares().fit(rows)
+    want = np.linalg.pinv(x - x.mean(0), rcond=1e-10) @ (y - y.mean())
+    assert np.allclose(model.coefficients, want, atol=1e-6)
+    assert np.isclose(model.intercept, y.mean() - x.mean(0) @ want, atol=1e-2)

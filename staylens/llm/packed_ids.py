@@ -34,7 +34,7 @@ def pack(ids: np.ndarray) -> bytes:
     rows = rows.reshape(blocks, BLOCK)
     low = rows.min(1) if blocks else np.zeros(0, np.uint32)
     rows = rows - low[:, None]
-    bits = np.ceil(np.log2(rows.astype(np.float64) + 1)).astype(np.uint8)
+    bits = np.frexp(rows.astype(np.float64))[1].astype(np.uint8)
     width = np.sort(bits, 1)[:, int(FITTING * BLOCK)] if blocks else np.zeros(0, np.uint8)
     row, place = np.nonzero(bits > width[:, None])
     exceptions = np.bincount(row, minlength=blocks)
@@ -48,7 +48,8 @@ def pack(ids: np.ndarray) -> bytes:
     out[at + 4], out[at + 5] = width, exceptions
     for w in np.unique(width[width > 0]):
         same = np.flatnonzero(width == w)
-        planes = (rows[same][:, :, None] >> np.arange(w, dtype=np.uint32) & 1).astype(np.uint8)
+        low_bytes = rows[same].astype("<u4").view(np.uint8).reshape(len(same), BLOCK, 4)[:, :, :-(-int(w) // 8)]
+        planes = np.unpackbits(low_bytes, axis=2, bitorder="little")[:, :, :w]
         _put(out, at[same] + HEADER, np.packbits(planes.reshape(len(same), -1), axis=1, bitorder="little"))
     order = concatenated(np.zeros(blocks, np.int64), exceptions)
     behind = (at + HEADER + packed)[row]

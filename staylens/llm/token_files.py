@@ -17,19 +17,43 @@ from pyspark.sql import functions as F
 
 from staylens.llm.packed_ids import pack, unpack
 from staylens.llm.storage import stored, table
-from staylens.llm.word_arrays import concatenated, slices
+from staylens.llm.word_arrays import SPACES, concatenated, slices, text_buffers
 
 END_OF_DOCUMENT = 0
 #: pieces of text whose ids a worker keeps; at the limit it starts anew
 KEPT_PIECES = 1_000_000
 
-SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-#: A byte-level tokenizer never joins tokens across the borders of these: a word with one space before it,
-#: or white space. White space before a word leaves its last character to the word or to itself.
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+#: first bytes of all characters that are white space outside ASCII, and of many that are not
+LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(f" ?[^{WHITE}]+")
 #: words joined by line ends to go through the tokenizer at once
 JOINED = 20
 
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a byte-level tokenizer never joins tokens; also returns the number of pieces up to each text's end.
+
+    These places are before white space that follows a word, before the last white space ahead of a word, and
+    after that one if it is no space. Next to characters that may be other white space than ASCII's, only
+    sure places count, so a piece can hold several words.
+    """
+    offsets, data = text_buffers(texts)
+    space, word = SPACES[data], ~SPACES[data]
+    lead = LEADS[data]
+    for k in range(3):
+        word[k:] &= ~lead[:len(lead) - k]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = space[1:] & word[:-1]
+    last = space[:-1] & word[1:]
+    last[offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))] - 1] = False
+    cut[:-2] |= last
+    cut[1:-1] |= last & (data[:-1] != 0x20)
+    cut[offsets] = True
+    bounds = np.flatnonzero(cut) if len(data) else np.zeros(1, np.int64)
+    found = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return found, np.searchsorted(bounds, offsets[1:])
+
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -57,16 +81,18 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         """Tokenize new pieces. Words hold no line end, so its token separates the words of a joined text."""
-        words, spaces = [p for p in new if not p.isspace()], [p for p in new if p.isspace()]
+        words, others = [], []
+        for p in new:
+            (words if WORD.fullmatch(p) else others).append(p)
         joined = ["\n".join(words[i:i + JOINED]) + "\n" for i in range(0, len(words), JOINED)]
         ids = np.concatenate([np.zeros(0, np.uint32), *self._tokenize(joined)])
         ends = np.flatnonzero(ids == self.line_end)
         starts = np.r_[0, ends + 1][:-1]
         if len(ends) != len(words):
             raise ValueError("the tokenizer is not byte-level: it joins words and line ends")
-        own = self._tokenize(spaces)
+        own = self._tokenize(others)
         length = np.r_[ends - starts, [len(x) for x in own]].astype(np.int64)
-        self.number.update(zip(words + spaces, range(len(self.number), len(self.number) + len(new))))
+        self.number.update(zip(words + others, range(len(self.number), len(self.number) + len(new))))
         self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
         self.length = np.r_[self.length, length]
         self.ids = np.concatenate([self.ids, ids[ids != self.line_end], *own])
@@ -75,16 +101,17 @@ class Encoder:
         self.number: dict[str, int] = {}
         self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and how many each text has."""
-        pieces = [PIECE.findall(t) for t in texts]
+        found, last = pieces(texts)
+        found = found.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
         if len(self.number) > KEPT_PIECES:
             self.clear()
-        self._learn(list({p for text in pieces for p in text if p not in self.number}))
-        number = self.number
-        which = np.array([number[p] for text in pieces for p in text], np.int64)
+        self._learn([p for p in distinct if p not in self.number])
+        which = np.array([self.number[p] for p in distinct], np.int64)[found.indices.to_numpy()]
         tokens = self.ids[concatenated(self.start[which], self.length[which])]
-        ends = np.r_[0, np.cumsum(self.length[which])][np.cumsum([len(p) for p in pieces], dtype=np.int64)]
+        ends = np.r_[0, np.cumsum(self.length[which])][last]
         return np.insert(tokens, ends, END_OF_DOCUMENT), np.diff(np.r_[0, ends]) + 1
 
 
@@ -92,7 +119,7 @@ def _segments(definition):
     def encode(batches):
         encoder = encoder_for(definition.value)
         for batch, texts in slices(batches):
-            ids, lengths = encoder.encode(texts.to_pylist())
+            ids, lengths = encoder.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], kind) for x, kind in ((batch.column("doc_id").to_pylist(), pa.list_(pa.int64())),
                                                      (lengths.tolist(), pa.list_(pa.int64())), (len(ids), pa.int64()), (pack(ids), pa.binary()))],

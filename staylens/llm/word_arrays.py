@@ -64,11 +64,15 @@ def slices(batches, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.A
             at = end
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the texts begins, with the end of the last, and their bytes."""
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
+    offsets, data = text_buffers(texts)
     inside = ~separators[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]

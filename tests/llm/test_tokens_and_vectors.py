@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -26,13 +27,13 @@ def test_packed_ids_round_trip(ids):
     assert unpack(data, 1, 2).tolist()[:BLOCK] == ids[BLOCK:2 * BLOCK]
 
 
-@given(st.lists(st.text(st.sampled_from("ab 1.'\n\t  \x1cé"), max_size=30), max_size=5))
+@given(st.lists(st.text(st.sampled_from("ab 1.'\n\t  \x1cé\x85\u00a0\u2003\u3000£か"), max_size=30), max_size=5))
 @settings(max_examples=200, deadline=None)
 def test_encoding_by_pieces_equals_whole_texts(texts):
     if not hasattr(test_encoding_by_pieces_equals_whole_texts, "encoder"):
         test_encoding_by_pieces_equals_whole_texts.encoder = Encoder(open(TOKENIZER, encoding="utf-8").read())
     encoder = test_encoding_by_pieces_equals_whole_texts.encoder
-    ids, lengths = encoder.encode(texts)
+    ids, lengths = encoder.encode(pa.array(texts, pa.large_string()))
     want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
     assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
 

@@ -1,14 +1,15 @@
 """Find benchmark questions in documents, also with other numbers, names or units in them.
 
 Words become a template: numbers, units after numbers and capitalised words inside a sentence turn
-into typed placeholders. Windows of template words join documents with benchmark items. What stands
-in the placeholders must then be replaced consistently.
+into typed placeholders. Windows of template words, and of the literal words in lower case, join
+documents with benchmark items. What stands in the placeholders must then be replaced consistently.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,78 +47,143 @@ def _capital(words: Words) -> np.ndarray:
     return (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
 
 
-def template(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's template hash, and whether a placeholder stands for it."""
+def templates(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Three forms of the words, each with the places of its placeholders.
+
+    The first is literal, the second has placeholders for numbers and units, the third for names too.
+    Capitals tell names, so only the first two find a text written in another case.
+    """
+    none = np.zeros(len(hashes), bool)
     if not len(hashes):
-        return hashes, np.zeros(0, bool)
+        return [(hashes, none)] * 3
     digits = np.logical_and.reduceat(DIGITS[words.data[words.inside]], np.cumsum(np.r_[0, (words.end - words.start)[:-1]]))
     same_text = np.r_[False, words.text[1:] == words.text[:-1]]
     unit = np.r_[False, digits[:-1]] & same_text & np.isin(hashes, UNIT_HASHES)
     ends = np.r_[0, np.cumsum(SENTENCE_ENDS[words.data])]
     inner = same_text & (ends[words.start] == ends[np.r_[0, words.end[:-1]]])
-    name = inner & _capital(words) & ~unit
-    out = np.where(digits, NUMBER, np.where(unit, UNIT, np.where(name, NAME, hashes)))
-    return out, digits | unit | name
+    name = inner & _capital(words) & ~unit & ~digits
+    amounts = np.where(digits, NUMBER, np.where(unit, UNIT, hashes))
+    return [(hashes, none), (amounts, digits | unit), (np.where(name, NAME, amounts), digits | unit | name)]
+
+
+class _Known:
+    """Tells which hashes are among the sorted ``hashes``; a table of their first bits sorts out most others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.shift = hashes, np.uint64(60 - max(12, len(hashes).bit_length()))
+        self.table = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.table[hashes >> self.shift] = True
+
+    def places(self, values: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(self.table[values >> self.shift])
+        return at[self.hashes[np.minimum(np.searchsorted(self.hashes, values[at]), len(self.hashes) - 1)] == values[at]]
 
 
 def _windows(key: str, only=None):
-    """Rows of key, window, place and the hashes of what stands in the window's placeholders."""
+    """Rows of key, window, place, the hashes of the window's words and a bit for each that is a number, unit or name.
+
+    A window has a row for each of its forms that differ.
+    """
     def find(batches):
-        wanted = None if only is None else only.value
+        known = None if only is None else _Known(only.value)
         for batch, texts in slices(batches):
             words = split_words(texts, PUNCTUATION)
-            hashes = word_hashes(words, LOWERED)
-            shape, slot = template(words, hashes)
-            windows = window_hashes(shape, WINDOW)
-            slots = np.convolve(slot, np.ones(WINDOW, int), "valid") if len(windows) else np.zeros(0, int)
-            keep = window_starts(words, WINDOW) & (slots <= WINDOW - LEAST_PLAIN)
-            if wanted is not None:
-                keep &= wanted[np.minimum(np.searchsorted(wanted, windows), len(wanted) - 1)] == windows
-            at = np.flatnonzero(keep)
-            around = at[:, None] + np.arange(WINDOW)
-            filled = slot[around]
-            ends = np.r_[0, np.cumsum(filled.sum(1))].astype(np.int32)
-            text = words.text[at]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)),
-                pa.array((at - words.bounds()[text]).astype(np.int32)),
-                pa.ListArray.from_arrays(ends, hashes[around][filled].view(np.int64))], [key, "window", "place", "slots"])
+            forms = templates(words, word_hashes(words, LOWERED))
+            hashes, slot = forms[0][0], forms[-1][1]
+            whole, bounds = window_starts(words, WINDOW), words.bounds()
+            for k, (form, placeholder) in enumerate(forms):
+                windows = window_hashes(form, WINDOW)
+                at = np.arange(len(windows)) if known is None else known.places(windows)
+                at = at[whole[at]]
+                around = at[:, None] + np.arange(WINDOW)
+                if k:
+                    fresh = (placeholder & ~forms[k - 1][1])[around].any(1)
+                    keep = fresh & (placeholder[around].sum(1) <= WINDOW - LEAST_PLAIN)
+                    at, around = at[keep], around[keep]
+                text = words.text[at]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)),
+                    pa.array((at - bounds[text]).astype(np.int32)),
+                    pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW, hashes[around].ravel().view(np.int64)),
+                    pa.array((slot[around] << np.arange(WINDOW)).sum(1).astype(np.int32))], [key, "window", "place", "words", "slots"])
     return find
 
 
+class _Hits:
+    """Windows that a document shares with an item: their places, and what stands for the item's values."""
+
+    def __init__(self, hits: pa.StructArray):
+        place, self.item_place, slots = (pc.struct_field(hits, c).to_numpy() for c in ("place", "item_place", "slots"))
+        item, words = (pc.struct_field(hits, c).flatten().to_numpy().view(np.uint64).reshape(-1, WINDOW) for c in ("item_words", "words"))
+        self.diagonal = place.astype(np.int64) - self.item_place
+        self.same = (item == words).all(1)
+        self.filled = (slots[:, None] >> np.arange(WINDOW) & 1).astype(bool)
+        self.value = mix(item ^ mix(self.diagonal.view(np.uint64))[:, None])
+        self.words = words
+
+    def consistent(self, at: np.ndarray) -> float:
+        """Share of the item's values that turn into one value on their diagonal."""
+        value, word = self.value[at][self.filled[at]], self.words[at][self.filled[at]]
+        if not len(value):
+            return 1.0
+        _, first = np.unique(mix(value + word), return_index=True)
+        return float(np.mean(np.unique(value[first], return_counts=True)[1] == 1))
+
+    def found(self, at: np.ndarray, n: int) -> float:
+        return len(np.unique(self.item_place[at])) / n
+
+
+def _judge(share: float):
+    """Keep pairs of document and item of which enough is found and replaced consistently."""
+    def judge(batches):
+        for batch in batches:
+            rows, results = [], []
+            for row, (hits, n) in enumerate(zip(batch.column("hits"), batch.column("n").to_pylist())):
+                result = _contained(_Hits(hits.values), n, share)
+                if result:
+                    rows.append(row)
+                    results.append(result)
+            kept = batch.take(pa.array(rows, pa.int64()))
+            found, consistent, verbatim = zip(*results) if results else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [kept.column("doc_id"), kept.column("item_id"), pa.array(found, pa.float64()), pa.array(consistent, pa.float64()), pa.array(verbatim, pa.bool_())],
+                ["doc_id", "item_id", "found", "consistent", "verbatim"])
+    return judge
+
+
+def _contained(hits: _Hits, n: int, share: float) -> tuple[float, float, bool] | None:
+    """Found share, consistent share and whether all is verbatim, or None if the item is not contained."""
+    everything = np.arange(len(hits.same))
+    found, consistent = hits.found(everything, n), hits.consistent(everything)
+    return (found, consistent, bool(hits.same.all())) if found >= share and consistent >= share else None
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """``doc_id, item_id, found, consistent, verbatim``: the benchmark items that documents contain.
 
-    An item counts as contained if at least ``share`` of its template windows stand in the document
-    (``found``) and at least ``share`` of its placeholders are filled consistently: one value of the
-    item always by one value of the document (``consistent``). ``verbatim`` tells whether all have the
-    item's own values. Items of fewer than five words, and null or empty texts, are never found.
+    An item counts as contained if at least ``share`` of its windows stand in the document, word for
+    word in any case or as a template (``found``), and at least ``share`` of its placeholders are filled
+    consistently: one value of the item always by one value of the document (``consistent``).
+    ``verbatim`` tells whether all have the item's own values. Items of fewer than five words, and null
+    or empty texts, are never found.
     """
     spark = docs.sparkSession
-    items = stored(benchmark.select("item_id", "text").mapInArrow(
-        _windows("item_id"), f"item_id {dict(benchmark.dtypes)['item_id']}, window long, place int, slots array<long>"))
+    kinds = "window long, place int, words array<long>, slots int"
+    items = stored(benchmark.select("item_id", "text").mapInArrow(_windows("item_id"), f"item_id {dict(benchmark.dtypes)['item_id']}, {kinds}")
+                   .where(F.bit_count("slots") <= WINDOW - LEAST_PLAIN))
     known = items.select("window").distinct()
     only = None
     if known.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS:
         hashes = np.array([r.window for r in known.collect()], np.int64).view(np.uint64)
         only = spark.sparkContext.broadcast(np.sort(hashes) if len(hashes) else np.zeros(1, np.uint64))
-    windows = docs.select("doc_id", "text").mapInArrow(
-        _windows("doc_id", only), f"doc_id {dict(docs.dtypes)['doc_id']}, window long, place int, slots array<long>")
-    hits = stored(windows.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")), "window"))
-
+    windows = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", only), f"doc_id {dict(docs.dtypes)['doc_id']}, {kinds}").drop("slots")
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n"))
-    found = (hits.groupBy("doc_id", "item_id").agg(F.count_distinct("item_place").alias("hits")).join(sizes, "item_id")
-             .select("doc_id", "item_id", (F.col("hits") / F.col("n")).alias("found")).where(F.col("found") >= share))
-    # one occurrence of an item lies on one diagonal; a value of the item must turn into one value there
-    values = (hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal"),
-                          F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
-              .groupBy("doc_id", "item_id", "diagonal", "pair.item_slots")
-              .agg((F.min("pair.slots") == F.max("pair.slots")).alias("one"), F.every(F.col("pair.item_slots") == F.col("pair.slots")).alias("same"))
-              .groupBy("doc_id", "item_id").agg(F.avg(F.col("one").cast("int")).alias("consistent"), F.every("same").alias("verbatim")))
-    return (found.join(values, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "found", F.coalesce("consistent", F.lit(1.0)).alias("consistent"),
-                    F.coalesce("verbatim", F.lit(True)).alias("verbatim"))
-            .where(F.col("consistent") >= share))
+    hits = windows.join(items.select("item_id", "window", "slots", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
+    pairs = (hits.groupBy("doc_id", "item_id")
+             .agg(F.collect_set("item_place").alias("places"), F.collect_set(F.struct("place", "item_place", "words", "item_words", "slots")).alias("hits"))
+             .join(sizes, "item_id").where(F.size("places") >= share * F.col("n")).select("doc_id", "item_id", "n", "hits"))
+    return pairs.mapInArrow(_judge(share), f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
+                                           "found double, consistent double, verbatim boolean")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:

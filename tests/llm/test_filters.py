@@ -27,6 +27,19 @@ def test_templates(spark):
     assert benchmark_leaks(frame.where("doc_id > 9"), bench).count() == 0
 
 
+def leaks(spark, docs: list, items: list) -> dict:
+    """Found pairs of places in ``docs`` and ``items``, and whether each is verbatim."""
+    docs, items = (spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string") for key, texts in (("doc_id", docs), ("item_id", items)))
+    return {(r.doc_id, r.item_id): r.verbatim for r in benchmark_leaks(docs, items).collect()}
+
+
+def test_copies_in_another_case(spark):
+    question = "A train leaves with 120 people and Maria counts 120 seats in 3 hours, how many people stand beside Maria then?"
+    boiling = "What is the boiling point of water?"
+    docs = [question.lower(), question.upper(), question.upper().replace("120", "75"), f"Question: {boiling}", "Maria counts the people"]
+    assert leaks(spark, docs, [question, boiling]) == {(0, 0): True, (1, 0): True, (2, 0): False, (3, 1): True}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_document_leaks(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

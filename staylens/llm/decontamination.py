@@ -7,6 +7,8 @@ documents with benchmark items. What stands in the placeholders must then be rep
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -132,6 +134,22 @@ class _Hits:
     def found(self, at: np.ndarray, n: int) -> float:
         return len(np.unique(self.item_place[at])) / n
 
+    def occurrences(self, n: int, share: float) -> Iterator[np.ndarray]:
+        """Hits of each band of neighbouring diagonals that has enough of them for an item of ``n`` windows.
+
+        Words put in or left out move an occurrence to a neighbouring diagonal. Bands are half as wide
+        as the item is long, so two copies in a row do not share one. Where an item's window has
+        several hits in a band, the one on the fullest diagonal counts.
+        """
+        order = np.argsort(self.diagonal, kind="stable")
+        diagonals, first, size = np.unique(self.diagonal[order], return_index=True, return_counts=True)
+        fullness = np.repeat(size, size)
+        last = np.searchsorted(self.diagonal[order], diagonals + (n + WINDOW - 1) // 2, side="right")
+        for a, b in zip(first, last):
+            if b - a >= share * n:
+                band = order[a:b][np.argsort(-fullness[a:b], kind="stable")]
+                yield band[np.unique(self.item_place[band], return_index=True)[1]]
+
 
 def _judge(share: float):
     """Keep pairs of document and item of which enough is found and replaced consistently."""
@@ -152,19 +170,33 @@ def _judge(share: float):
 
 
 def _contained(hits: _Hits, n: int, share: float) -> tuple[float, float, bool] | None:
-    """Found share, consistent share and whether all is verbatim, or None if the item is not contained."""
-    everything = np.arange(len(hits.same))
-    found, consistent = hits.found(everything, n), hits.consistent(everything)
-    return (found, consistent, bool(hits.same.all())) if found >= share and consistent >= share else None
+    """Found share, consistent share and whether all is verbatim, or None if the item is not contained.
+
+    Each occurrence is judged alone, so that other uses of the same pattern do not hide a copy. An item
+    in parts that stand far from each other has no such occurrence; there the whole document counts,
+    first by what is verbatim.
+    """
+    def judged(at: np.ndarray) -> tuple[float, float, bool] | None:
+        found = hits.found(at, n)
+        if found < share:
+            return None
+        consistent = hits.consistent(at)
+        return (found, consistent, bool(hits.same[at].all())) if consistent >= share else None
+
+    passed = [x for x in map(judged, hits.occurrences(n, share)) if x]
+    if passed:
+        return (*max((found, consistent) for found, consistent, _ in passed), all(verbatim for *_, verbatim in passed))
+    return judged(np.flatnonzero(hits.same)) or judged(np.arange(len(hits.same)))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """``doc_id, item_id, found, consistent, verbatim``: the benchmark items that documents contain.
 
-    An item counts as contained if at least ``share`` of its windows stand in the document, word for
-    word in any case or as a template (``found``), and at least ``share`` of its placeholders are filled
-    consistently: one value of the item always by one value of the document (``consistent``).
-    ``verbatim`` tells whether all have the item's own values. Items of fewer than five words, and null
+    An item counts as contained if, in one place of the document, at least ``share`` of its windows
+    stand word for word in any case or as a template (``found``), and at least ``share`` of its
+    placeholders are filled consistently: one value of the item always by one value of the document
+    (``consistent``). Parts of an item that stand far apart are judged together. ``verbatim`` tells
+    whether all copies have the item's own values. Items of fewer than five words, and null
     or empty texts, are never found.
     """
     spark = docs.sparkSession

@@ -40,6 +40,15 @@ def test_copies_in_another_case(spark):
     assert leaks(spark, docs, [question, boiling]) == {(0, 0): True, (1, 0): True, (2, 0): False, (3, 1): True}
 
 
+def test_copy_among_other_uses_of_its_pattern(spark):
+    question = "A train leaves with 120 people and Maria counts 120 seats in 3 hours, how many people stand beside Maria then?"
+    uneven = question.replace("with 120", "with 75").replace("counts 120", "counts 76").replace("and Maria", "and Igor").replace("beside Maria", "beside Anna")
+    changed = question.replace("120", "80").replace("Maria", "Olga")
+    apart = f"{question[:50]} {'other words ' * 100} {question[30:]}"
+    docs = [f"{question} {uneven}", f"{uneven} {uneven} {changed} {uneven}", f"{uneven} {uneven}", f"{apart} {uneven}"]
+    assert leaks(spark, docs, [question]) == {(0, 0): True, (1, 0): False, (3, 0): True}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_document_leaks(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

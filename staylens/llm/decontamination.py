@@ -7,7 +7,7 @@ documents with benchmark items. What stands in the placeholders must then be rep
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from staylens.llm.word_arrays import LOWERED, PUNCTUATION, Words, mix, slices, s
 from staylens.operators.joins import maybe_broadcast
 
 WINDOW = 5
-#: windows with fewer ordinary words say too little to join on
+#: templates with fewer ordinary words say too little to join on; such windows only join word for word
 LEAST_PLAIN = 2
 #: benchmark windows up to this number (8 bytes each) are sent to every task to sort out documents' windows early
 SENT_WINDOWS = 2_000_000
@@ -81,10 +81,11 @@ class _Known:
         return at[self.hashes[np.minimum(np.searchsorted(self.hashes, values[at]), len(self.hashes) - 1)] == values[at]]
 
 
-def _windows(key: str, only=None):
+def _windows(key: str, only=None, short: Iterable[int] | None = None):
     """Rows of key, window, place, the hashes of the window's words and a bit for each that is a number, unit or name.
 
-    A window has a row for each of its forms that differ.
+    A window has a row for each of its forms that differ. Without ``short``, a text of fewer words than a
+    window has one row for all of them; else every text has its literal windows of these widths, each once.
     """
     def find(batches):
         known = None if only is None else _Known(only.value)
@@ -93,6 +94,17 @@ def _windows(key: str, only=None):
             forms = templates(words, word_hashes(words, LOWERED))
             hashes, slot = forms[0][0], forms[-1][1]
             whole, bounds = window_starts(words, WINDOW), words.bounds()
+
+            def rows(windows: np.ndarray, at: np.ndarray, width: int = WINDOW) -> pa.RecordBatch:
+                text, inside = words.text[at], np.arange(WINDOW) < width
+                around = np.minimum(at[:, None] + np.arange(WINDOW), len(hashes) - 1)
+                return pa.RecordBatch.from_arrays([
+                    batch.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)),
+                    pa.array((at - bounds[text]).astype(np.int32)),
+                    pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW, (hashes[around] * inside).ravel().view(np.int64)),
+                    pa.array(((slot[around] & inside) << np.arange(WINDOW)).sum(1).astype(np.int32)),
+                    pa.array(np.full(len(at), width, np.int32))], [key, "window", "place", "words", "slots", "width"])
+
             for k, (form, placeholder) in enumerate(forms):
                 windows = window_hashes(form, WINDOW)
                 at = np.arange(len(windows)) if known is None else known.places(windows)
@@ -102,12 +114,16 @@ def _windows(key: str, only=None):
                     fresh = (placeholder & ~forms[k - 1][1])[around].any(1)
                     keep = fresh & (placeholder[around].sum(1) <= WINDOW - LEAST_PLAIN)
                     at, around = at[keep], around[keep]
-                text = words.text[at]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)),
-                    pa.array((at - bounds[text]).astype(np.int32)),
-                    pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW, hashes[around].ravel().view(np.int64)),
-                    pa.array((slot[around] << np.arange(WINDOW)).sum(1).astype(np.int32))], [key, "window", "place", "words", "slots"])
+                yield rows(windows, at)
+            for width in range(1, WINDOW) if short is None else short:
+                windows = window_hashes(hashes, width)
+                if short is not None:
+                    at = np.arange(len(windows)) if known is None else known.places(windows)
+                    at = at[window_starts(words, width)[at]]
+                    at = at[np.unique(mix(windows[at]) + words.text[at].astype(np.uint64), return_index=True)[1]]
+                else:
+                    at = bounds[:-1][np.diff(bounds) == width]
+                yield rows(windows, at, width)
     return find
 
 
@@ -119,7 +135,9 @@ class _Hits:
         item, words = (pc.struct_field(hits, c).flatten().to_numpy().view(np.uint64).reshape(-1, WINDOW) for c in ("item_words", "words"))
         self.diagonal = place.astype(np.int64) - self.item_place
         self.same = (item == words).all(1)
-        self.filled = (slots[:, None] >> np.arange(WINDOW) & 1).astype(bool)
+        self.plain = np.bitwise_count(slots) <= WINDOW - LEAST_PLAIN
+        # windows of mostly values that join word for word say nothing about how values are replaced
+        self.filled = (slots[:, None] >> np.arange(WINDOW) & 1).astype(bool) & (self.plain | ~self.same)[:, None]
         self.value = mix(item ^ mix(self.diagonal.view(np.uint64))[:, None])
         self.words = words
 
@@ -131,11 +149,12 @@ class _Hits:
         _, first = np.unique(mix(value + word), return_index=True)
         return float(np.mean(np.unique(value[first], return_counts=True)[1] == 1))
 
-    def found(self, at: np.ndarray, n: int) -> float:
-        return len(np.unique(self.item_place[at])) / n
+    def found(self, at: np.ndarray, n: int, n_plain: int) -> float:
+        """Share of the item's windows, or of those that can also join as templates if it is larger."""
+        return max(len(np.unique(self.item_place[at])) / n, len(np.unique(self.item_place[at][self.plain[at]])) / max(n_plain, 1))
 
-    def occurrences(self, n: int, share: float) -> Iterator[np.ndarray]:
-        """Hits of each band of neighbouring diagonals that has enough of them for an item of ``n`` windows.
+    def occurrences(self, n: int, least: float) -> Iterator[np.ndarray]:
+        """Hits of each band of neighbouring diagonals that has at least ``least``, for an item of ``n`` windows.
 
         Words put in or left out move an occurrence to a neighbouring diagonal. Bands are half as wide
         as the item is long, so two copies in a row do not share one. Where an item's window has
@@ -146,7 +165,7 @@ class _Hits:
         fullness = np.repeat(size, size)
         last = np.searchsorted(self.diagonal[order], diagonals + (n + WINDOW - 1) // 2, side="right")
         for a, b in zip(first, last):
-            if b - a >= share * n:
+            if b - a >= least:
                 band = order[a:b][np.argsort(-fullness[a:b], kind="stable")]
                 yield band[np.unique(self.item_place[band], return_index=True)[1]]
 
@@ -156,8 +175,8 @@ def _judge(share: float):
     def judge(batches):
         for batch in batches:
             rows, results = [], []
-            for row, (hits, n) in enumerate(zip(batch.column("hits"), batch.column("n").to_pylist())):
-                result = _contained(_Hits(hits.values), n, share)
+            for row, (hits, *sizes) in enumerate(zip(batch.column("hits"), *(batch.column(c).to_pylist() for c in ("n", "n_plain")))):
+                result = _contained(_Hits(hits.values), *sizes, share)
                 if result:
                     rows.append(row)
                     results.append(result)
@@ -169,7 +188,7 @@ def _judge(share: float):
     return judge
 
 
-def _contained(hits: _Hits, n: int, share: float) -> tuple[float, float, bool] | None:
+def _contained(hits: _Hits, n: int, n_plain: int, share: float) -> tuple[float, float, bool] | None:
     """Found share, consistent share and whether all is verbatim, or None if the item is not contained.
 
     Each occurrence is judged alone, so that other uses of the same pattern do not hide a copy. An item
@@ -177,13 +196,13 @@ def _contained(hits: _Hits, n: int, share: float) -> tuple[float, float, bool] |
     first by what is verbatim.
     """
     def judged(at: np.ndarray) -> tuple[float, float, bool] | None:
-        found = hits.found(at, n)
+        found = hits.found(at, n, n_plain)
         if found < share:
             return None
         consistent = hits.consistent(at)
         return (found, consistent, bool(hits.same[at].all())) if consistent >= share else None
 
-    passed = [x for x in map(judged, hits.occurrences(n, share)) if x]
+    passed = [x for x in map(judged, hits.occurrences(n, share * (n_plain or n))) if x]
     if passed:
         return (*max((found, consistent) for found, consistent, _ in passed), all(verbatim for *_, verbatim in passed))
     return judged(np.flatnonzero(hits.same)) or judged(np.arange(len(hits.same)))
@@ -196,24 +215,32 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -
     stand word for word in any case or as a template (``found``), and at least ``share`` of its
     placeholders are filled consistently: one value of the item always by one value of the document
     (``consistent``). Parts of an item that stand far apart are judged together. ``verbatim`` tells
-    whether all copies have the item's own values. Items of fewer than five words, and null
-    or empty texts, are never found.
+    whether all copies have the item's own values.
+
+    Windows with more than three placeholders, and items of fewer than five words, must stand word for
+    word. Items without words are never found.
     """
     spark = docs.sparkSession
-    kinds = "window long, place int, words array<long>, slots int"
-    items = stored(benchmark.select("item_id", "text").mapInArrow(_windows("item_id"), f"item_id {dict(benchmark.dtypes)['item_id']}, {kinds}")
-                   .where(F.bit_count("slots") <= WINDOW - LEAST_PLAIN))
+    kinds = "window long, place int, words array<long>, slots int, width int"
+    items = stored(benchmark.select("item_id", "text").mapInArrow(_windows("item_id"), f"item_id {dict(benchmark.dtypes)['item_id']}, {kinds}"))
     known = items.select("window").distinct()
     only = None
     if known.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS:
         hashes = np.array([r.window for r in known.collect()], np.int64).view(np.uint64)
         only = spark.sparkContext.broadcast(np.sort(hashes) if len(hashes) else np.zeros(1, np.uint64))
-    windows = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", only), f"doc_id {dict(docs.dtypes)['doc_id']}, {kinds}").drop("slots")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n"))
+    short = [r.width for r in items.where(F.col("width") < WINDOW).select("width").distinct().collect()]
+    windows = docs.select("doc_id", "text").mapInArrow(
+        _windows("doc_id", only, short), f"doc_id {dict(docs.dtypes)['doc_id']}, {kinds}").drop("slots", "width")
+    plain = F.when(F.bit_count("slots") <= WINDOW - LEAST_PLAIN, F.col("item_place"))
+    sizes = (items.withColumnRenamed("place", "item_place").groupBy("item_id")
+             .agg(F.count_distinct("item_place").alias("n"), F.count_distinct(plain).alias("n_plain")))
     hits = windows.join(items.select("item_id", "window", "slots", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
     pairs = (hits.groupBy("doc_id", "item_id")
-             .agg(F.collect_set("item_place").alias("places"), F.collect_set(F.struct("place", "item_place", "words", "item_words", "slots")).alias("hits"))
-             .join(sizes, "item_id").where(F.size("places") >= share * F.col("n")).select("doc_id", "item_id", "n", "hits"))
+             .agg(F.collect_set("item_place").alias("places"), F.collect_set(plain).alias("plain"),
+                  F.collect_set(F.struct("place", "item_place", "words", "item_words", "slots")).alias("hits"))
+             .join(sizes, "item_id")
+             .where((F.size("places") >= share * F.col("n")) | (F.col("n_plain") > 0) & (F.size("plain") >= share * F.col("n_plain")))
+             .select("doc_id", "item_id", "n", "n_plain", "hits"))
     return pairs.mapInArrow(_judge(share), f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
                                            "found double, consistent double, verbatim boolean")
 

@@ -49,6 +49,12 @@ def test_copy_among_other_uses_of_its_pattern(spark):
     assert leaks(spark, docs, [question]) == {(0, 0): True, (1, 0): False, (3, 0): True}
 
 
+def test_items_of_many_values_or_few_words(spark):
+    items = ["Sort 12 7 99 3 41 and 8", "Name seven seas", "Add 30 and 50, then take the sum of 1 2 3 4 5 6 7 from it"]
+    docs = [f"First. {items[0]}. Then more", "sort 12 7 99 3 40 and 9", "please NAME seven seas now", "name seven", items[2].replace("30 and 50", "80 and 60"), items[2], ""]
+    assert leaks(spark, docs, items) == {(0, 0): True, (2, 1): True, (4, 2): False, (5, 2): True}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_document_leaks(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.storage import stored, table
+from staylens.llm.storage import numbered, stored, table
 from staylens.llm.word_arrays import LOWERED, PUNCTUATION, Words, mix, slices, split_words, window_hashes, window_starts, word_hashes
 from staylens.operators.joins import maybe_broadcast
 
@@ -81,8 +81,8 @@ class _Known:
         return at[self.hashes[np.minimum(np.searchsorted(self.hashes, values[at]), len(self.hashes) - 1)] == values[at]]
 
 
-def _windows(key: str, only=None, short: Iterable[int] | None = None):
-    """Rows of key, window, place, the hashes of the window's words and a bit for each that is a number, unit or name.
+def _windows(keys: list[str], only=None, short: Iterable[int] | None = None):
+    """Rows of keys, window, place, the hashes of the window's words and a bit for each that is a number, unit or name.
 
     A window has a row for each of its forms that differ. Without ``short``, a text of fewer words than a
     window has one row for all of them; else every text has its literal windows of these widths, each once.
@@ -99,11 +99,11 @@ def _windows(key: str, only=None, short: Iterable[int] | None = None):
                 text, inside = words.text[at], np.arange(WINDOW) < width
                 around = np.minimum(at[:, None] + np.arange(WINDOW), len(hashes) - 1)
                 return pa.RecordBatch.from_arrays([
-                    batch.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)),
+                    *[batch.column(k).take(pa.array(text)) for k in keys], pa.array(windows[at].view(np.int64)),
                     pa.array((at - bounds[text]).astype(np.int32)),
                     pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW, (hashes[around] * inside).ravel().view(np.int64)),
                     pa.array(((slot[around] & inside) << np.arange(WINDOW)).sum(1).astype(np.int32)),
-                    pa.array(np.full(len(at), width, np.int32))], [key, "window", "place", "words", "slots", "width"])
+                    pa.array(np.full(len(at), width, np.int32))], [*keys, "window", "place", "words", "slots", "width"])
 
             for k, (form, placeholder) in enumerate(forms):
                 windows = window_hashes(form, WINDOW)
@@ -183,8 +183,8 @@ def _judge(share: float):
             kept = batch.take(pa.array(rows, pa.int64()))
             found, consistent, verbatim = zip(*results) if results else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [kept.column("doc_id"), kept.column("item_id"), pa.array(found, pa.float64()), pa.array(consistent, pa.float64()), pa.array(verbatim, pa.bool_())],
-                ["doc_id", "item_id", "found", "consistent", "verbatim"])
+                [*[kept.column(c) for c in ("_row", "doc_id", "item_id")], pa.array(found, pa.float64()), pa.array(consistent, pa.float64()), pa.array(verbatim, pa.bool_())],
+                ["_row", "doc_id", "item_id", "found", "consistent", "verbatim"])
     return judge
 
 
@@ -218,37 +218,46 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -
     whether all copies have the item's own values.
 
     Windows with more than three placeholders, and items of fewer than five words, must stand word for
-    word. Items without words are never found.
+    word. Items without words are never found. Every row of either table is a text of its own, also
+    where its id is null or repeated.
     """
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text")
+    return _leaks(rows, benchmark, share).drop("_row")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
+    """``benchmark_leaks`` of rows with a key ``_row``, which is returned too."""
     spark = docs.sparkSession
     kinds = "window long, place int, words array<long>, slots int, width int"
-    items = stored(benchmark.select("item_id", "text").mapInArrow(_windows("item_id"), f"item_id {dict(benchmark.dtypes)['item_id']}, {kinds}"))
+    doc_id, item_id = (f"{c} {dict(df.dtypes)[c]}" for df, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    items = stored(benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", "text")
+                   .mapInArrow(_windows(["item", "item_id"]), f"item long, {item_id}, {kinds}"))
     known = items.select("window").distinct()
     only = None
     if known.limit(SENT_WINDOWS + 1).count() <= SENT_WINDOWS:
         hashes = np.array([r.window for r in known.collect()], np.int64).view(np.uint64)
         only = spark.sparkContext.broadcast(np.sort(hashes) if len(hashes) else np.zeros(1, np.uint64))
     short = [r.width for r in items.where(F.col("width") < WINDOW).select("width").distinct().collect()]
-    windows = docs.select("doc_id", "text").mapInArrow(
-        _windows("doc_id", only, short), f"doc_id {dict(docs.dtypes)['doc_id']}, {kinds}").drop("slots", "width")
+    windows = docs.select("_row", "doc_id", "text").mapInArrow(
+        _windows(["_row", "doc_id"], only, short), f"_row long, {doc_id}, {kinds}").drop("slots", "width")
     plain = F.when(F.bit_count("slots") <= WINDOW - LEAST_PLAIN, F.col("item_place"))
-    sizes = (items.withColumnRenamed("place", "item_place").groupBy("item_id")
+    sizes = (items.withColumnRenamed("place", "item_place").groupBy("item")
              .agg(F.count_distinct("item_place").alias("n"), F.count_distinct(plain).alias("n_plain")))
-    hits = windows.join(items.select("item_id", "window", "slots", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
-    pairs = (hits.groupBy("doc_id", "item_id")
+    hits = windows.join(items.select("item", "item_id", "window", "slots", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
+    pairs = (hits.groupBy("_row", "doc_id", "item", "item_id")
              .agg(F.collect_set("item_place").alias("places"), F.collect_set(plain).alias("plain"),
                   F.collect_set(F.struct("place", "item_place", "words", "item_words", "slots")).alias("hits"))
-             .join(sizes, "item_id")
+             .join(sizes, "item")
              .where((F.size("places") >= share * F.col("n")) | (F.col("n_plain") > 0) & (F.size("plain") >= share * F.col("n_plain")))
-             .select("doc_id", "item_id", "n", "n_plain", "hits"))
-    return pairs.mapInArrow(_judge(share), f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
-                                           "found double, consistent double, verbatim boolean")
+             .select("_row", "doc_id", "item_id", "n", "n_plain", "hits"))
+    return pairs.mapInArrow(_judge(share), f"_row long, {doc_id}, {item_id}, found double, consistent double, verbatim boolean")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    leaks = stored(benchmark_leaks(docs, benchmark, share).select(F.col("doc_id").alias("leaked")).distinct())
-    return docs.join(maybe_broadcast(leaks), docs.doc_id == leaks.leaked, "left_anti")
+    rows = numbered(docs)
+    leaks = stored(_leaks(rows, benchmark, share).select("_row").distinct())
+    return rows.join(maybe_broadcast(leaks), "_row", "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

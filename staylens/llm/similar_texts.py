@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.components import components
-from staylens.llm.storage import stored, table
+from staylens.llm.storage import numbered, stored, table
 from staylens.llm.word_arrays import LOWERED, PUNCTUATION, concatenated, mix, slices, split_words, window_hashes, window_starts, word_hashes
 from staylens.operators.joins import maybe_broadcast
 
@@ -86,8 +86,8 @@ def _paths(runs: int, similarity: float):
             ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sets)))].astype(np.int32)
             keys = [int(mix(s).sum().view(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, _signed(node[order]))],
-                ["doc_id", "set_key", "nodes"])
+                [batch.column("_row"), batch.column("doc_id"), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, _signed(node[order]))],
+                ["_row", "doc_id", "set_key", "nodes"])
     return find
 
 
@@ -158,17 +158,24 @@ def _compare(similarity: float):
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every document of ``docs`` (``doc_id``, unique, and ``text``).
+    """``doc_id, class_id, n_links`` for every row of ``docs`` (``doc_id`` and ``text``).
 
     A link joins two documents whose sets of word 5-grams have a Jaccard similarity of at least
     ``similarity``. ``n_links`` counts a document's links, ``class_id`` is the smallest ``doc_id`` that
-    links lead to. Documents with equal sets are compared once and counted each. Documents without
+    links lead to. Rows with a null or repeated ``doc_id`` are documents of their own. Documents with equal sets are compared once and counted each. Documents without
     words link to none. Every link reported is exact; each is found with probability ``recall`` or more.
     """
-    found = stored(docs.select("doc_id", "text").mapInArrow(
-        _paths(runs_for(recall, similarity), similarity), "doc_id long, set_key long, nodes array<long>"))
+    return _classes(numbered(docs.select("doc_id", "text")), similarity, recall).select("doc_id", "class_id", "n_links")
+
+
+def _classes(docs: DataFrame, similarity: float, recall: float = 0.999) -> DataFrame:
+    """``similar_texts`` of numbered rows, with ``_row`` and whether the row is the ``first`` of its class."""
+    found = stored(docs.select("_row", "doc_id", "text").mapInArrow(
+        _paths(runs_for(recall, similarity), similarity),
+        f"_row long, doc_id {dict(docs.dtypes)['doc_id']}, set_key long, nodes array<long>"))
     sets = stored(found.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.any_value("nodes").alias("nodes")))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"),
+        F.count("*").alias("copies"), F.any_value("nodes").alias("nodes")).withColumn("set_id", F.col("first._row")))
 
     nodes = sets.select("set_id", "copies", F.explode(F.array_distinct("nodes")).alias("node"))
     # nodes with the same members would compare the same sets again
@@ -176,7 +183,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
               .where("n > 1").groupBy("n", "members", "low").agg(F.min("node").alias("node")).select("node", "n"))
     members = stored(nodes.join(shared, "node"))
     candidates = members.groupBy("set_id").agg(F.first("copies").alias("copies"), F.collect_list(F.struct("node", "n")).alias("places"))
-    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(candidates, "set_id")
+    texts = docs.select(F.col("_row").alias("set_id"), "text").join(candidates, "set_id")
     tokens = texts.select("set_id", "copies", F.col("places").alias("nodes"), "text").mapInArrow(
         _tokens, "set_id long, copies long, nodes array<struct<node:long,n:long>>, tokens binary")
 
@@ -188,18 +195,22 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
                    .applyInArrow(_compare(similarity), "set_id long, root long, n_links long"))
 
     roots = components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "set_id")
+    firsts = stored(roots.join(sets.select("set_id", "first"), "set_id").groupBy("root").agg(F.min("first").alias("class_first")))
+    linked = roots.join(maybe_broadcast(firsts), "root").select("set_id", "class_first")
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = (sets.select("set_key", "set_id", "copies").join(roots, "set_id", "left").join(counts, "set_id", "left")
-               .select("set_key", F.coalesce("root", "set_id").alias("class_id"),
+    classes = (sets.select("set_key", "set_id", "first", "copies").join(linked, "set_id", "left").join(counts, "set_id", "left")
+               .select("set_key", F.coalesce("class_first", "first").alias("class_first"),
                        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
-    return found.select("doc_id", "set_key").join(classes, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return found.select("_row", "doc_id", "set_key").join(classes, "set_key", "left").select(
+        "_row", "doc_id", F.coalesce("class_first.doc_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("class_first._row") == F.col("_row"), F.lit(True)).alias("first"))
 
 
 def keep_one_of_each_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that have the smallest ``doc_id`` of their class, with all their columns."""
-    later = stored(similar_texts(docs, similarity).where("doc_id > class_id").select(F.col("doc_id").alias("later_id")))
-    return docs.join(maybe_broadcast(later), docs.doc_id == later.later_id, "left_anti")
+    """One row of each class, that with the smallest ``doc_id`` (null last), with all its columns."""
+    rows = numbered(docs)
+    later = stored(_classes(rows, similarity).where(~F.col("first")).select("_row"))
+    return rows.join(maybe_broadcast(later), "_row", "left_anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

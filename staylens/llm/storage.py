@@ -23,6 +23,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a key ``_row`` of its own for every row, whatever ids are null or repeated."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 

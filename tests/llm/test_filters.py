@@ -55,6 +55,13 @@ def test_items_of_many_values_or_few_words(spark):
     assert leaks(spark, docs, items) == {(0, 0): True, (2, 1): True, (4, 2): False, (5, 2): True}
 
 
+def test_leaks_of_rows_with_null_or_repeated_ids(spark):
+    question = "How many people can sit in a room with nine rows of twelve seats?"
+    docs = spark.createDataFrame([(None, question), (None, "clean"), (1, question), (1, "also clean"), (2, question[:33]), (2, question[20:])], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, question)], "item_id long, text string")
+    assert sorted(r.text for r in without_benchmark(docs, bench).collect()) == sorted(["clean", "also clean", question[:33], question[20:]])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_document_leaks(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -58,6 +58,16 @@ def test_small_cases(spark):
     assert similar_texts(frame.where("doc_id > 999")).count() == 0
 
 
+def test_null_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (1, text), (None, text), (2, f"{text} more"), (2, "something else"), (None, "alone"), (None, None), (3, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.class_id or 0, r.n_links) for r in similar_texts(frame).collect()))
+    assert got == [(0, 0, 0), (0, 1, 3), (0, 3, 1), (1, 1, 3), (1, 1, 3), (2, 1, 3), (2, 2, 0), (3, 3, 1)]
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each_class(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (2, "something else"), (None, None), (3, "alone")], key=str)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_documents(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -19,6 +19,10 @@ from staylens.llm.word_arrays import LOWERED, PUNCTUATION, slices, split_words,
 #: labelled documents that the model is fitted on, the smallest by a hash of their id
 SAMPLE = 10_000
 GRADES = 4
+#: a word gets a weight if it stands in so many texts of the sample, and so many standard deviations more often in toxic
+#: or in other texts than by chance; how far few texts can move a weight is left to the penalty of the fit
+LEAST_TEXTS = 3
+LEAST_DEVIATION = 3
 
 
 @dataclass
@@ -53,11 +57,13 @@ def _telling_words(word: np.ndarray, toxic: np.ndarray, row_toxic: np.ndarray) -
     values, where = np.unique(word, return_inverse=True)
     n = np.bincount(row_toxic, minlength=2)
     held = [np.bincount(where[toxic == k], minlength=len(values)) for k in (0, 1)]
-    clean, bad = held[0] / max(n[0], 1), held[1] / max(n[1], 1)
-    both = (held[0] + held[1]) / n.sum()
-    error = np.sqrt(both * (1 - both) * (1 / max(n[0], 1) + 1 / max(n[1], 1))) + 1e-12
+    both = held[0] + held[1]
+    # signed root of the likelihood ratio, which holds for rare words too
+    share = both / n.sum()
+    gain = sum(part * np.log(np.maximum(part, 1) / np.maximum(size * rate, 1e-12))
+               for h, size in zip(held, n) for part, rate in ((h, share), (size - h, 1 - share)))
     ratio = (held[1] + 0.5) / (n[1] + 1) / ((held[0] + 0.5) / (n[0] + 1))
-    telling = (np.abs(bad - clean) / error > 6) & (np.maximum(bad, clean) > 0.02)
+    telling = (np.sqrt(2 * np.maximum(gain, 0)) > LEAST_DEVIATION) & (both >= LEAST_TEXTS)
     return values[telling], ratio[telling]
 
 
@@ -78,9 +84,10 @@ def fit_severity(rows: pa.Table) -> SeverityModel:
         return SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.array([50.0, 51.0, 52.0]))
     at = np.minimum(np.searchsorted(words, word), len(words) - 1)
     known = words[at] == word
-    x = np.zeros((len(toxic), len(words)))
-    x[row[known], at[known]] = np.log1p(count[known])
-    used = np.expm1(x) @ (ratio > 10)
+    # only the words that occur are held, not a table of all texts by all words
+    row, at, count = row[known], at[known], count[known]
+    x = np.log1p(count)
+    used = np.bincount(row, count * (ratio > 10)[at], len(toxic))
     cuts = np.quantile(used[toxic == 1], [1 / 3, 2 / 3])
     grade = toxic * (1 + (used > cuts[0]) + (used > cuts[1]))
 
@@ -92,12 +99,12 @@ def fit_severity(rows: pa.Table) -> SeverityModel:
     for step in range(1, 1501):
         weights, gaps = state[:len(words)], np.exp(state[len(words) + 1:])
         edges = np.r_[-np.inf, state[len(words)] + np.r_[0, np.cumsum(gaps)], np.inf]
-        z = x @ weights
+        z = np.bincount(row, x * weights[at], len(toxic))
         upper, lower = (1 / (1 + np.exp(-np.clip(edges[g] - z, -50, 50))) for g in (grade + 1, grade))
         chance = np.maximum(upper - lower, 1e-12)
         slope_up, slope_low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_edge = np.bincount(grade, slope_up, GRADES)[:GRADES - 1] - np.bincount(grade, slope_low, GRADES)[1:]
-        gradient = np.r_[x.T @ (slope_low - slope_up) - 0.5 * weights, by_edge.sum(), np.cumsum(by_edge[::-1])[::-1][1:] * gaps] / len(toxic)
+        gradient = np.r_[np.bincount(at, x * (slope_low - slope_up)[row], len(words)) - 0.5 * weights, by_edge.sum(), np.cumsum(by_edge[::-1])[::-1][1:] * gaps] / len(toxic)
         speed, square = 0.9 * speed + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         state = state + 0.05 * (speed / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     edges = state[len(words)] + np.r_[0, np.cumsum(np.exp(state[len(words) + 1:]))]

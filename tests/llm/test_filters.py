@@ -1,6 +1,7 @@
 """Benchmark leaks against set operations, and severity on documents held out from training."""
 
 import os
+import random
 import re
 
 import pandas as pd
@@ -84,6 +85,18 @@ def test_severity_of_held_out_documents(spark):
     assert got[got.grade == 3].expected_severity.mean() > got[got.grade == 1].expected_severity.mean() > got[got.grade == 0].expected_severity.mean()
 
 
+def test_many_rare_insults(spark):
+    # insults made up for the test: 200 words, each in one toxic text of a hundred
+    rng = random.Random(3)
+    plain = [f"plain{i}" for i in range(3000)]
+    text = lambda toxic: " ".join(rng.choices(plain, k=40) + [f"insult{i}" for i in rng.sample(range(200), 2) if toxic])
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(4000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)], "doc_id long, toxic int")
+    got = severity(docs.where("doc_id >= 3000"), train_severity(docs, labels)).toPandas()
+    hit, wrong = (got[got.doc_id % 2 == k].toxic.mean() for k in (1, 0))
+    assert hit > 0.9 and wrong < 0.05, (hit, wrong)
+
+
 def test_toxicity_of_odd_rows(spark):
     # insults made up for the test
     docs = spark.createDataFrame([(i, f"you {'idiot ' * (i % 5 + 1) if i % 2 else 'friend'} number {i}", 1) for i in range(400)]

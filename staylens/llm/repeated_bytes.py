@@ -2,11 +2,13 @@
 
 Texts are dealt to shards of a few megabytes. A string of ``window`` bytes is found through its anchor, the
 smallest hash of any ``ANCHOR`` bytes inside it, so equal strings have equal anchors. Consecutive windows
-mostly share one; such a stretch costs a single entry. Shards send their anchors to hash buckets, which
-answer with those that several documents have. Where all stretches of an anchor are equal, the stretch is
-compared as a whole. Elsewhere, at the ends of copies, the shard builds a suffix array of the stretches and
-groups equal windows by their common prefixes. Buckets then merge the shards' sorted lists by binary search
-and tell each shard the earliest document of what it holds.
+mostly share one; such a stretch costs a single entry. Shards send these entries to hash buckets, which find
+the earliest document of every stretch by binary search in the shards' sorted lists. Copies are settled by that.
+
+What is left are stretches that share their anchor but not all their bytes, at the ends of copies. The shard with
+the earliest document of such a stretch sends its bytes. A suffix array of the bytes that meet at an anchor then
+groups equal windows by their common prefixes. Where too many stretches meet at one anchor, as around a very
+common line, their windows are dealt out by hash instead.
 
 Shards send everything once, however many of their documents repeat it, and no pairs of documents are formed.
 """
@@ -17,11 +19,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.passages import _pack, _runs, _split_buckets, _table, _unpack
-from staylens.llm.storage import stored, table, text_bytes
+from staylens.llm.storage import table, text_bytes
 from staylens.llm.suffix_arrays import common_prefixes, suffix_array
 from staylens.llm.word_arrays import BYTES, WINDOW_BASE, concatenated, mix, text_buffers
 
@@ -29,13 +32,16 @@ SHARD_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
 LEAST_BUCKETS = 64
 ANCHOR = 16
+CROWD = 20_000
+PARTS = 4
 LAST = (1 << 63) - 1
+#: stretches are told apart by 48 bits of their own and 16 of their anchor
+STRETCH_SHIFT = 16
 
-ENTRIES = "bucket int, shard long, anchors binary, stretches binary, texts binary, first_doc binary, last_doc binary"
-SHARED = "shard long, bucket int, alike binary, mixed binary, texts binary, first_doc binary"
-SECOND = ("shard long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text string, "
-          "bucket int, hashes binary, first_doc binary, last_doc binary")
-EARLIEST = "shard long, hashes binary, first_doc binary"
+ENTRIES = "bucket int, shard long, anchors binary, stretches binary, docs binary"
+#: ``keys`` are stretches (earliest, send, crowded, runs) or windows; ``docs`` their earliest document or, for runs, first and last window
+ANSWERS = "shard long, kind string, keys binary, docs binary"
+QUERIES = "bucket int, shard long, kind string, keys binary, docs binary, lengths binary, data binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -69,7 +75,8 @@ class Stretches:
             length = np.diff(np.r_[first, len(starts)])
         self.start, self.length, self.text, self.anchor = starts[first], length, text[first], found[first]
         # the first and the last window overlap or touch, so together they hold every byte of the stretch
-        self.whole = mix(mix(self.windows[self.start] + length.astype(np.uint64)) ^ self.windows[self.start + length - 1])
+        whole = mix(mix(self.windows[self.start] + length.astype(np.uint64)) ^ self.windows[self.start + length - 1])
+        self.whole = whole >> np.uint64(STRETCH_SHIFT)
 
     @staticmethod
     def _of_length(levels: dict, length: int) -> np.ndarray:
@@ -95,12 +102,12 @@ class Stretches:
         return values
 
 
-def _grouped(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes in ascending order, each with the first and the last of its documents."""
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
-    first = _runs(hashes)
-    return hashes[first], docs[first], docs[np.r_[first[1:], len(docs)] - 1] if len(docs) else docs
+
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """First index of each run of rows that are equal in all columns."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])])
 
 
 def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> list[dict]:
@@ -111,185 +118,205 @@ def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> list[dict]:
     return [{"bucket": int(bucket[a])} | {k: _pack(v[a:b]) for k, v in columns.items()} for a, b in zip(ends[:-1], ends[1:])]
 
 
-def _shard_texts(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts, document numbers for comparison (null after all others) and hashes of the whole texts."""
+def _shard_texts(shard: pa.Table, window: int) -> tuple[Stretches, np.ndarray]:
+    """The shard's stretches and its documents' numbers for comparison; null comes after all others."""
     docs = shard.column("doc_id").fill_null(LAST).to_numpy().astype(np.int64)
-    return shard.column("text").combine_chunks().cast(pa.large_string()), docs, shard.column("code").to_numpy().astype(np.int64).view(np.uint64)
+    return Stretches(shard.column("text").combine_chunks().cast(pa.large_string()), window), docs
 
 
-def _entries(window: int, buckets: int):
-    """What a shard has: its distinct pairs of anchor and stretch, and its distinct texts."""
-    def send(shard: pa.Table) -> pa.Table:
-        texts, docs, codes = _shard_texts(shard)
-        s, key = Stretches(texts, window), shard.column("shard")[0].as_py()
-        doc = docs[s.text]
-        order = np.lexsort((doc, s.whole, s.anchor))
-        anchor, whole, doc = s.anchor[order], s.whole[order], doc[order]
-        first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])]) if len(anchor) else _runs(anchor)
-        last = np.r_[first[1:], len(anchor)] - 1 if len(anchor) else first
-        bucket, short = _split_buckets(anchor[first], buckets)
-        several = (doc[first] != doc[last]).astype(np.uint64)  # takes the place of the lowest bit
-        rows = _by_bucket(bucket, anchors=short, stretches=whole[first] & ~np.uint64(1) | several)
-        texts, first, last = _grouped(codes, docs)
-        rows += _by_bucket((texts % np.uint64(buckets)).astype(np.int64), texts=texts, first_doc=first, last_doc=last)
-        return _table(ENTRIES, [row | {"shard": key} for row in rows])
-    return send
+def _column(rows: pa.Table, name: str, kind=np.uint64) -> list[np.ndarray]:
+    return [_unpack(x.as_py(), kind) for x in rows.column(name)]
 
 
-def _earliest(hashes: list[np.ndarray], first: list[np.ndarray], last: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Merge sorted lists by binary search. Returns for each list its hashes that an earlier document than the
-    list's last has, and the earliest document."""
-    merged = np.unique(np.concatenate(hashes))
-    earliest, places = np.full(len(merged), LAST), [np.searchsorted(merged, h) for h in hashes]
-    for place, doc in zip(places, first):
-        earliest[place] = np.minimum(earliest[place], doc)
-    return [(h[earliest[p] < doc], earliest[p][earliest[p] < doc]) for h, p, doc in zip(hashes, places, last)]
-
-
-def _columns(rows: pa.Table, key: str, **kinds) -> tuple[list, ...]:
-    """Unpacked lists of the rows that have ``key``, with their shards."""
-    rows = rows.filter(rows.column(key).is_valid())
-    return rows.column("shard").to_pylist(), *[[_unpack(x.as_py(), kind) for x in rows.column(c)] for c, kind in kinds.items()]
-
-
-def _shared(bucket: pa.Table) -> pa.Table:
-    """Tell each shard which of its anchors and texts other documents have, too."""
-    number, rows = bucket.column("bucket")[0].as_py(), []
-    shards, anchors, stretches = _columns(bucket, "anchors", anchors=np.uint32, stretches=np.uint64)
-    if shards:
-        anchor, stretch = np.concatenate(anchors), np.concatenate(stretches)
-        order = np.lexsort((stretch, anchor))
-        anchor, stretch = anchor[order], stretch[order]
-        first = _runs(anchor)
-        entries = np.diff(np.r_[first, len(anchor)])
-        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (stretch[1:] >> np.uint64(1) != stretch[:-1] >> np.uint64(1))]
-        kinds = np.add.reduceat(new.astype(np.int64), first)
-        several = np.bitwise_or.reduceat(stretch & np.uint64(1), first) == 1
-        distinct, mixed, alike = anchor[first], kinds > 1, (kinds == 1) & ((entries > 1) | several)
-        for shard, own in zip(shards, anchors):
-            own = own[_runs(own)]
-            place = np.searchsorted(distinct, own)
-            if (mixed[place] | alike[place]).any():
-                rows.append({"shard": shard, "bucket": number, "alike": _pack(own[alike[place]]), "mixed": _pack(own[mixed[place]])})
-    shards, texts, first, last = _columns(bucket, "texts", texts=np.uint64, first_doc=np.int64, last_doc=np.int64)
-    if shards:
-        rows += [{"shard": shard, "bucket": number, "texts": _pack(h), "first_doc": _pack(doc)}
-                 for shard, (h, doc) in zip(shards, _earliest(texts, first, last)) if len(h)]
-    return _table(SHARED, rows)
-
-
-def _equal_windows(s: Stretches, start: np.ndarray, length: np.ndarray, docs: np.ndarray, window: int):
-    """Distinct windows of the given stretches with their first and last documents, by a suffix array."""
-    end = start + length + window - 1
-    new = np.r_[True, start[1:] > end[:-1]] | np.r_[True, s.offsets[np.searchsorted(s.offsets, start[1:], side="right") - 1] > start[:-1]]
-    first = np.flatnonzero(new)
-    begin, size = start[first], end[np.r_[first[1:], len(start)] - 1] - start[first]
-    where = concatenated(begin, size)
-    at = concatenated(start, length)
-    region = np.searchsorted(begin, at, side="right") - 1
-    wanted = np.zeros(len(where), bool)
-    wanted[at - begin[region] + (np.cumsum(size) - size)[region]] = True
-    data = s.data[where]
-    order = suffix_array(data, window)
-    group = np.cumsum(common_prefixes(data, order, window) < window)
-    chosen = wanted[order]
-    place, group = where[order[chosen]], group[chosen]
-    doc = docs[np.searchsorted(s.offsets, place, side="right") - 1]
-    first = _runs(group)
-    return mix(s.windows[place[first]]), np.minimum.reduceat(doc, first), np.maximum.reduceat(doc, first)
+def _of_kind(answers: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one kind of answers in ascending order, with their documents."""
+    rows = answers.filter(pc.equal(answers.column("kind"), kind))
+    keys = np.concatenate([np.zeros(0, np.uint64), *_column(rows, "keys")])
+    docs = np.concatenate([np.zeros(0, np.int64), *_column(rows, "docs", np.int64)])
+    order = np.argsort(keys)
+    return keys[order], docs[order] if len(docs) else docs
 
 
-def _kept(data: np.ndarray, digest: bool) -> bytes:
-    return hashlib.sha256(data).digest() if digest else data.tobytes()
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key stands in the ascending ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
 
 
-def _candidates(window: int, buckets: int, digest: bool):
-    """Finish texts without shared anchors and later copies; send what the others may share."""
-    def send(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(shard):
-            return _table(SECOND, [])
-        texts, docs, codes = _shard_texts(shard)
-        key, s = shard.column("shard")[0].as_py(), Stretches(texts, window)
-        none = [np.zeros(0, np.uint64)]
-        _, known, earliest = _columns(answers, "texts", texts=np.uint64, first_doc=np.int64)
-        known, earliest = np.concatenate(none + known), np.concatenate([np.zeros(0, np.int64)] + earliest)
-        order = np.argsort(known)
-        place = order[np.minimum(np.searchsorted(known, codes, sorter=order), len(known) - 1)] if len(known) else None
-        copy = (known[place] == codes) & (earliest[place] < docs) if len(known) else np.zeros(len(docs), bool)
+def _stretch_keys(short_anchor: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    return stretch << np.uint64(STRETCH_SHIFT) | short_anchor.astype(np.uint64) & np.uint64((1 << STRETCH_SHIFT) - 1)
 
-        bucket, short = _split_buckets(s.anchor, buckets)
-        anchors = short.astype(np.uint64) | bucket.astype(np.uint64) << np.uint64(32)
-        found = {}
-        for kind in ("alike", "mixed"):
-            rows = answers.filter(answers.column(kind).is_valid())
-            parts = [_unpack(a.as_py()).astype(np.uint64) | np.uint64(b << 32) for a, b in zip(rows.column(kind), rows.column("bucket").to_pylist())]
-            found[kind] = np.isin(anchors, np.concatenate(none + parts)) & ~copy[s.text]
-        touched = np.zeros(len(docs), bool)
-        touched[s.text[found["alike"] | found["mixed"]]] = True
 
-        rows = []
-        for i, (doc, a, b) in enumerate(zip(shard.column("doc_id").to_pylist(), s.offsets, s.offsets[1:])):
-            row = {"shard": key, "doc_id": doc, "n_bytes": int(b - a)}
-            if touched[i]:
-                rows.append(row | {"text": texts[i].as_py()})
-            elif copy[i] and b - a >= window:
-                rows.append(row | {"n_removed": int(b - a), "n_spans": 1, "kept": _kept(s.data[:0], digest)})
-            else:
-                rows.append(row | {"n_removed": 0, "n_spans": 0, "kept": _kept(s.data[a:b], digest)})
-        for kind, use in found.items():
-            if use.any():
-                hashes, first, last = (_grouped(s.whole[use], docs[s.text[use]]) if kind == "alike" else
-                                       _equal_windows(s, s.start[use], s.length[use], docs, window))
-                order = np.argsort(hashes)
-                hashes, first, last = hashes[order], first[order], last[order]
-                rows += [row | {"shard": key} for row in _by_bucket((hashes % np.uint64(buckets)).astype(np.int64),
-                                                                    hashes=hashes, first_doc=first, last_doc=last)]
-        return _table(SECOND, rows)
+def _entries(window: int, buckets: int):
+    """The shard's distinct stretches with their anchors and first documents."""
+    def send(shard: pa.Table) -> pa.Table:
+        s, docs = _shard_texts(shard, window)
+        bucket, short = _split_buckets(s.anchor, buckets)
+        order = np.lexsort((docs[s.text], s.whole, short, bucket))
+        bucket, short, whole, doc = bucket[order], short[order], s.whole[order], docs[s.text][order]
+        first, key = _firsts(bucket, short, whole), shard.column("shard")[0].as_py()
+        return _table(ENTRIES, [row | {"shard": key} for row in
+                                _by_bucket(bucket[first], anchors=short[first], stretches=whole[first], docs=doc[first])])
     return send
 
 
-def _first_documents(bucket: pa.Table) -> pa.Table:
-    shards, hashes, first, last = _columns(bucket, "hashes", hashes=np.uint64, first_doc=np.int64, last_doc=np.int64)
-    return _table(EARLIEST, [{"shard": shard, "hashes": _pack(h), "first_doc": _pack(doc)}
-                             for shard, (h, doc) in zip(shards, _earliest(hashes, first, last)) if len(h)])
+def _settled(crowd: int):
+    """Tell each shard the earliest documents of stretches that others have, and which stretches to send."""
+    def answer(bucket: pa.Table) -> pa.Table:
+        anchors, stretches, docs = _column(bucket, "anchors", np.uint32), _column(bucket, "stretches"), _column(bucket, "docs", np.int64)
+        keys = [_stretch_keys(a, s) for a, s in zip(anchors, stretches)]
+        anchor, key, doc = np.concatenate(anchors), np.concatenate(keys), np.concatenate(docs)
+        merged, at = np.unique(key, return_index=True)
+        earliest, holders = np.full(len(merged), LAST), np.zeros(len(merged), np.int64)
+        places = [np.searchsorted(merged, k) for k in keys]
+        for place, own in zip(places, docs):
+            earliest[place] = np.minimum(earliest[place], own)
+            holders[place] += 1
+        _, which, kinds = np.unique(anchor[at], return_inverse=True, return_counts=True)
+        kinds, rows = kinds[which], []
+        for shard, k, place, own in zip(bucket.column("shard").to_pylist(), keys, places, docs):
+            first = earliest[place] == own
+            for kind, use in (("earliest", ~first), ("send", first & (kinds[place] > 1) & (kinds[place] <= crowd)), ("crowded", first & (kinds[place] > crowd))):
+                if use.any():
+                    rows.append({"shard": shard, "kind": kind, "keys": _pack(k[use]), "docs": _pack(earliest[place][use]) if kind == "earliest" else b""})
+        return _table(ANSWERS, rows)
+    return answer
+
+
+def _queries(window: int, buckets: int):
+    """The bytes of stretches that others meet at their anchor, and the windows of crowded ones."""
+    def send(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(shard) or not len(answers):
+            return _table(QUERIES, [])
+        (s, docs), shard_id, rows = _shard_texts(shard, window), shard.column("shard")[0].as_py(), []
+        _, short = _split_buckets(s.anchor, buckets)
+        keys, doc = _stretch_keys(short, s.whole), docs[s.text]
+        wanted = np.flatnonzero(_found(_of_kind(answers, "send")[0], keys)[1])
+        wanted = wanted[np.lexsort((doc[wanted], keys[wanted]))]
+        wanted = wanted[_firsts(keys[wanted])]
+        # several buckets' worth of stretches would be too much for one suffix array
+        bucket = (s.anchor[wanted] % np.uint64(PARTS * buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        wanted, bucket = wanted[order], bucket[order]
+        ends = np.r_[_firsts(bucket), len(bucket)]
+        for a, b in zip(ends[:-1], ends[1:]):
+            part = wanted[a:b]
+            data = s.data[concatenated(s.start[part], s.length[part] + window - 1)]
+            rows.append({"bucket": int(bucket[a]), "kind": "stretches", "keys": _pack(keys[part]), "docs": _pack(doc[part]),
+                         "lengths": _pack(s.length[part]), "data": data.tobytes()})
+        crowded = _found(_of_kind(answers, "crowded")[0], keys)[1]
+        windows = mix(s.windows[concatenated(s.start[crowded], s.length[crowded])])
+        doc = np.repeat(doc[crowded], s.length[crowded])
+        order = np.lexsort((doc, windows))
+        order = order[_firsts(windows[order])]
+        rows += [row | {"kind": "windows"} for row in _by_bucket((windows[order] % np.uint64(PARTS * buckets)).astype(np.int64),
+                                                                 keys=windows[order], docs=doc[order])]
+        return _table(QUERIES, [row | {"shard": shard_id} for row in rows])
+    return send
 
 
-def _removals(window: int, digest: bool):
+def _equal_windows(data: np.ndarray, length: np.ndarray, doc: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of some stretches whether an earlier document has it, and the stretch it belongs to."""
+    size = length + window - 1
+    starts = concatenated(np.cumsum(size) - size, length)
+    stretch = np.repeat(np.arange(len(length)), length)
+    owner = np.full(len(data), -1, np.int64)
+    owner[starts] = stretch
+    order = suffix_array(data, window)
+    group = np.cumsum(common_prefixes(data, order, window) < window)
+    windows = owner[order] >= 0
+    place, group = order[windows], group[windows]
+    docs, first = doc[owner[place]], _firsts(group)
+    earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(np.r_[first, len(group)]))
+    earlier = np.zeros(len(data), bool)
+    earlier[place] = earliest < docs
+    return earlier[starts], stretch
+
+
+def _compared(window: int):
+    """Tell each shard which windows of the stretches it sent an earlier document has."""
+    def answer(bucket: pa.Table) -> pa.Table:
+        rows = []
+        sent = bucket.filter(pc.equal(bucket.column("kind"), "stretches"))
+        if len(sent):
+            keys, docs, lengths = _column(sent, "keys"), _column(sent, "docs", np.int64), _column(sent, "lengths", np.int64)
+            data = np.frombuffer(b"".join(sent.column("data").to_pylist()), np.uint8)
+            length, key = np.concatenate(lengths), np.concatenate(keys)
+            earlier, stretch = _equal_windows(data, length, np.concatenate(docs), window)
+            at = np.flatnonzero(earlier)
+            new = np.r_[True, (np.diff(at) > 1) | (stretch[at[1:]] != stretch[at[:-1]])] if len(at) else earlier[:0]
+            first, last = at[new], at[np.r_[new[1:], True]] if len(at) else at
+            begin, stretch = (np.cumsum(length) - length)[stretch[first]], stretch[first]
+            runs = (first - begin) << 32 | (last - begin)
+            ends = np.searchsorted(stretch, np.cumsum([0, *map(len, keys)]))
+            rows += [{"shard": shard, "kind": "runs", "keys": _pack(key[stretch[a:b]]), "docs": _pack(runs[a:b])}
+                     for shard, a, b in zip(sent.column("shard").to_pylist(), ends, ends[1:]) if b > a]
+        sent = bucket.filter(pc.equal(bucket.column("kind"), "windows"))
+        if len(sent):
+            keys, docs = _column(sent, "keys"), _column(sent, "docs", np.int64)
+            merged = np.unique(np.concatenate(keys))
+            earliest, places = np.full(len(merged), LAST), [np.searchsorted(merged, k) for k in keys]
+            for place, own in zip(places, docs):
+                earliest[place] = np.minimum(earliest[place], own)
+            for shard, k, place, own in zip(sent.column("shard").to_pylist(), keys, places, docs):
+                use = earliest[place] < own
+                if use.any():
+                    rows.append({"shard": shard, "kind": "windows", "keys": _pack(k[use]), "docs": _pack(earliest[place][use])})
+        return _table(ANSWERS, rows)
+    return answer
+
+
+def _removals(window: int, buckets: int, digest: bool):
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(shard):
             return _table(RESULT, [])
-        texts, docs, _ = _shard_texts(shard.append_column("code", pa.array(np.zeros(len(shard), np.int64))))
-        s = Stretches(texts, window)
-        _, known, earliest = _columns(answers, "hashes", hashes=np.uint64, first_doc=np.int64)
-        known, earliest = np.concatenate([np.zeros(0, np.uint64)] + known), np.concatenate([np.zeros(0, np.int64)] + earliest)
-        order = np.argsort(known)
-        known, earliest = known[order], earliest[order]
-
-        def stands_earlier(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            return (known[place] == hashes) & (earliest[place] < docs)
-
+        s, docs = _shard_texts(shard, window)
+        keys, doc = _stretch_keys(_split_buckets(s.anchor, buckets)[1], s.whole), docs[s.text]
         change = np.zeros(len(s.data) + 1, np.int64)
-        if len(known) and len(s.start):
-            doc = docs[s.text]
-            whole = stands_earlier(s.whole, doc)
-            np.add.at(change, s.start[whole], 1)
-            np.add.at(change, (s.start + s.length + window - 1)[whole], -1)
-            start = concatenated(s.start[~whole], s.length[~whole])
-            start = start[stands_earlier(mix(s.windows[start]), np.repeat(doc[~whole], s.length[~whole]))]
-            np.add.at(change, start, 1)
-            np.add.at(change, start + window, -1)
-        removed = np.cumsum(change)[:-1] > 0
-        rows = []
+
+        def remove(first: np.ndarray, last: np.ndarray) -> None:
+            """Mark the bytes of all windows from the first to the last."""
+            np.add.at(change, first, 1)
+            np.add.at(change, last + window, -1)
+
+        # the shard's own later copies of a stretch are settled without an answer
+        order = np.lexsort((doc, keys))
+        first = _firsts(keys[order])
+        earliest = np.empty(len(keys), np.int64)
+        earliest[order] = np.repeat(doc[order][first], np.diff(np.r_[first, len(keys)]))
+        known, other = _of_kind(answers, "earliest")
+        place, found = _found(known, keys)
+        earliest[found] = np.minimum(earliest[found], other[place[found]])
+        whole = earliest < doc
+        remove(s.start[whole], (s.start + s.length - 1)[whole])
+
+        known, runs = _of_kind(answers, "runs")
+        low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
+        run = runs[concatenated(low, high - low)]
+        start = np.repeat(s.start, high - low)
+        remove(start + (run >> 32), start + (run & 0xFFFFFFFF))
+
+        known, other = _of_kind(answers, "windows")
+        if len(known):
+            start, doc = concatenated(s.start[~whole], s.length[~whole]), np.repeat(doc[~whole], s.length[~whole])
+            place, found = _found(known, mix(s.windows[start]))
+            start = start[found & (other[place] < doc)]
+            remove(start, start)
+
+        removed, rows = np.cumsum(change)[:-1] > 0, []
         for doc, a, b in zip(shard.column("doc_id").to_pylist(), s.offsets, s.offsets[1:]):
             gone = removed[a:b]
+            kept = s.data[a:b][~gone]
             rows.append({"doc_id": doc, "n_bytes": int(b - a), "n_removed": int(gone.sum()),
-                         "n_spans": int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), "kept": _kept(s.data[a:b][~gone], digest)})
+                         "n_spans": int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
+                         "kept": hashlib.sha256(kept).digest() if digest else kept.tobytes()})
         return _table(RESULT, rows)
     return finish
 
 
-def without_repeated_bytes(docs: DataFrame, window: int = 50, digest: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, window: int = 50, digest: bool = False, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD) -> DataFrame:
     """Each document without the bytes that an earlier one has: ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
     Texts count as UTF-8 bytes. A byte goes if it lies in ``window`` consecutive bytes of its document that also
@@ -299,20 +326,19 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50, digest: bool = Fal
 
     Null and empty texts have no bytes. A null ``doc_id`` counts as larger than all others. Rows with the same
     ``doc_id`` take nothing from each other, and every row is returned. Other columns are ignored. Strings are
-    compared by 64-bit hashes across shards. ``shard_bytes`` bounds memory and does not change the result.
+    compared by 64-bit hashes across shards. ``shard_bytes`` and ``crowd``, the number of different stretches that
+    may meet at an anchor, bound memory and do not change the result.
     """
     size = text_bytes(docs)
     shards, buckets = size // shard_bytes + 1, max(LEAST_BUCKETS, size // BUCKET_BYTES)
     text = F.coalesce("text", F.lit(""))
-    dealt = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("code"),
-                        F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).alias("shard")).groupBy("shard")
-    shared = dealt.applyInArrow(_entries(window, buckets), ENTRIES).groupBy("bucket").applyInArrow(_shared, SHARED)
-    second = stored(dealt.cogroup(shared.groupBy("shard")).applyInArrow(_candidates(window, buckets, digest), SECOND))
-    earliest = (second.where("bucket is not null").select("bucket", "shard", "hashes", "first_doc", "last_doc")
-                .groupBy("bucket").applyInArrow(_first_documents, EARLIEST))
-    touched = (second.where("text is not null").select("shard", "doc_id", "text").groupBy("shard")
-               .cogroup(earliest.groupBy("shard")).applyInArrow(_removals(window, digest), RESULT))
-    return second.where("kept is not null").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").unionByName(touched)
+    # one shuffle of the texts serves all three uses
+    dealt = docs.select("doc_id", text.alias("text"), F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).alias("shard")).groupBy("shard")
+    settled = dealt.applyInArrow(_entries(window, buckets), ENTRIES).groupBy("bucket").applyInArrow(_settled(crowd), ANSWERS)
+    compared = (dealt.cogroup(settled.groupBy("shard")).applyInArrow(_queries(window, buckets), QUERIES)
+                .groupBy("bucket").applyInArrow(_compared(window), ANSWERS))
+    answers = settled.where("kind = 'earliest'").unionByName(compared)
+    return dealt.cogroup(answers.groupBy("shard")).applyInArrow(_removals(window, buckets, digest), RESULT)
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,8 @@ def test_suffix_arrays(alphabet, size):
     assert common_prefixes(data, found, depth).tolist() == want
 
 
-@pytest.mark.parametrize("shard_bytes", [4 << 20, 300])
-def test_small_cases(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes,crowd", [(4 << 20, 20_000), (300, 20_000), (300, 2)])
+def test_small_cases(spark, shard_bytes, crowd):
     rng = random.Random(5)
     passage = "".join(rng.choice("abcdé ") for _ in range(60))
     # made-up texts: copies, overlaps, short patterns, repeated and null ids
@@ -57,7 +57,7 @@ def test_small_cases(spark, shard_bytes):
     rows += [(100 + i, "".join(rng.choice("ab") for _ in range(rng.randrange(120)))) for i in range(60)]
     frame = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, shard int")
     for window in (1, 7, 20, 50):
-        got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_bytes(frame, window, shard_bytes=shard_bytes).collect()]
+        got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_bytes(frame, window, shard_bytes=shard_bytes, crowd=crowd).collect()]
         assert order(got) == order(expected(rows, window)), window
     assert without_repeated_bytes(frame.where("doc_id > 999")).count() == 0
 

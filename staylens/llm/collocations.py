@@ -27,7 +27,7 @@ SEPARATORS = BREAKS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 NO_LANG = "und"
 
-SHARD_PHRASES = 2_000_000
+SHARD_PHRASES = 500_000
 MAX_BITS = 1 << 28
 
 
@@ -64,19 +64,19 @@ def _by_language(batches) -> Iterator[tuple[str, pa.Array]]:
             yield lang, texts.filter(pc.equal(langs, lang))
 
 
-def _merged(parts: list) -> list:
+def _merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts])
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-    return [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)]
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _mine(pick: Callable[[Pieces], list[np.ndarray]], totals: dict[str, int] | None, support: int, most: int):
     """Count the picked phrases shard by shard and return those that reach the shard's own support."""
     def shard_rows(parts: dict, words: dict):
         for lang, found in parts.items():
-            keys, counts = _merged(found)[0]
+            keys, counts = _merged(found)
             if totals is not None:
                 enough = counts >= 1 + support * words[lang] // (2 * totals[lang])
                 keys, counts = keys[enough], counts[enough]
@@ -92,9 +92,6 @@ def _mine(pick: Callable[[Pieces], list[np.ndarray]], totals: dict[str, int] | N
             keys, counts = np.unique(np.concatenate(pick(pieces)), return_counts=True)
             parts[lang].append((keys, counts.astype(np.int64)))
             held += len(keys)
-            if held > 2 * most:
-                parts = defaultdict(list, {k: _merged(v) for k, v in parts.items()})
-                held = sum(len(v[0][0]) for v in parts.values())
             if held > most:
                 yield from shard_rows(parts, words)
                 parts, words, held = defaultdict(list), defaultdict(int), 0
@@ -180,7 +177,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shard
 
     candidates.append(stored(summed(docs.mapInArrow(_mine(longer, totals, support, shard_phrases), mined), least).where("key is not null").select("key")))
     every = context.broadcast(_bitmap(candidates[0].union(candidates[1]).union(candidates[2])))
-    counted = docs.mapInArrow(_count(every, longest, shard_phrases // 4), "lang string, phrase string, n long")
+    counted = docs.mapInArrow(_count(every, longest, shard_phrases), "lang string, phrase string, n long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)), words
 
 

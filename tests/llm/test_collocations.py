@@ -41,7 +41,7 @@ def result(df) -> dict:
     return {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in df.collect()}
 
 
-@pytest.mark.parametrize("shard", [2_000_000, 40])
+@pytest.mark.parametrize("shard", [500_000, 40])
 def test_small_cases(spark, shard):
     # made-up sentences with case changes, tabs, pieces, overlaps and texts without words
     rows = [("en", "New York is big. new\tYORK  is"), ("en", "a a a a a, a a"), ("en", None), ("en", ""), (None, "é É é É! é É"),

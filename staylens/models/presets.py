@@ -1,17 +1,12 @@
-"""The four price-model candidates, in comparison order.
-
-MLlib's gradient-boosted trees fit each tree to the negative gradient of squared error, which
-is twice the residual, so a step size of 0.025 adds 0.05 times a residual-fitted tree: the
-documented learning rate of 0.05. MLlib grows trees level by level; the leaf-limited preset
-uses depth 5 with at least 20 rows per leaf as its closest equivalent of 31-leaf trees.
-"""
+"""The four price-model candidates, in comparison order."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 
+from staylens.models.boosting import BoostedTrees, Preset
 from staylens.models.least_squares import LeastSquares
 
 SEED = 42
@@ -29,18 +24,15 @@ def random_forest(label: str = "price") -> RandomForestRegressor:
                                  bootstrap=True, maxDepth=10, seed=SEED)
 
 
-def boosted_depthwise(label: str = "price") -> GBTRegressor:
+def boosted_depthwise(label: str = "price") -> BoostedTrees:
     """400 rounds at rate 0.05, depth 6, 80% of rows and of features per round."""
-    return GBTRegressor(labelCol=label, featuresCol="features", lossType="squared", maxIter=400,
-                        stepSize=0.025, maxDepth=6, subsamplingRate=0.8,
-                        featureSubsetStrategy="0.8", seed=SEED)
+    return BoostedTrees(labelCol=label, preset=Preset(rounds=400, rate=0.05, depth=6, shrinkage=1.0, row_share=0.8,
+                                                      feature_share=0.8, seed=SEED))
 
 
-def boosted_leafwise(label: str = "price") -> GBTRegressor:
-    """400 rounds at rate 0.05, depth 4 (up to 16 leaves), at least 20 rows per leaf."""
-    return GBTRegressor(labelCol=label, featuresCol="features", lossType="squared", maxIter=400,
-                        stepSize=0.025, maxDepth=4, minInstancesPerNode=20, maxBins=255,
-                        featureSubsetStrategy="all", seed=SEED)
+def boosted_leafwise(label: str = "price") -> BoostedTrees:
+    """400 rounds at rate 0.05, up to 31 leaves of at least 20 rows."""
+    return BoostedTrees(labelCol=label, preset=Preset(rounds=400, rate=0.05, leaves=31, least_rows=20, seed=SEED))
 
 
 CANDIDATES: dict[str, Callable] = {

@@ -2,11 +2,11 @@
 
 Every candidate is a pipeline of exact median imputation fitted on training rows, a vector
 assembler and a regressor, so imputation is refitted with each model and fold and test rows
-never reach fitted state. Independent fits (the candidates, and the folds of each) are
-submitted from a thread pool: Spark runs their jobs concurrently, which matters for boosted
-trees whose many small per-round jobs leave most cores idle when run one after another. Each
-fit keeps per-round state and its trees on the driver, so the number run at once follows the
-driver heap: about one per 256 MB, at most four (four fitted in a 1 GB heap).
+never reach fitted state. Independent fits are submitted from a thread pool, so Spark runs their jobs
+concurrently. A forest keeps its trees on the driver, so the number run at once follows the
+driver heap: about one per 256 MB, at most four (four fitted in a 1 GB heap). In
+cross-validation all folds of all boosted candidates are fitted together, on features that are
+cut into bins once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.models.boosting import Binned, BoostedTrees, Fit, held_out_r2
 from staylens.models.imputer import ExactMedianImputer, ExactMedianImputerModel
 from staylens.models.presets import CANDIDATES
 from staylens.operators.sampling import fold_of, split_side
@@ -25,13 +26,14 @@ from staylens.operators.sampling import fold_of, split_side
 LABEL = "price"
 
 
-def build_pipeline(features: list[str], estimator) -> Pipeline:
-    slots = [f"f_{i}" for i in range(len(features))]
-    return Pipeline(stages=[
-        ExactMedianImputer(inputCols=features, outputCols=slots),
-        VectorAssembler(inputCols=slots, outputCol="features", handleInvalid="error"),
-        estimator,
-    ])
+def median_imputer(features: list[str]) -> ExactMedianImputer:
+    return ExactMedianImputer(inputCols=features, outputCols=[f"f_{i}" for i in range(len(features))])
+
+
+def build_pipeline(features: list[str], estimator, imputer: ExactMedianImputerModel | None = None) -> Pipeline:
+    """Median imputation (fitted with the rest unless ``imputer`` is given), assembly and the regressor."""
+    imputer = imputer or median_imputer(features)
+    return Pipeline(stages=[imputer, VectorAssembler(inputCols=imputer.getOutputCols(), outputCol="features", handleInvalid="error"), estimator])
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -89,7 +91,7 @@ def fit_parallelism(spark: SparkSession, most: int = 4, per_fit_gb: float = 0.25
 
 
 def _parallel(jobs: dict, parallelism: int) -> dict:
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs) or 1))) as pool:
         futures = {k: pool.submit(fn) for k, fn in jobs.items()}
         return {k: f.result() for k, f in futures.items()}
 
@@ -116,14 +118,20 @@ def cross_validate(spark: SparkSession, train: DataFrame, features: list[str],
     names = list(factories) if names is None else names
     parallelism = parallelism or fit_parallelism(spark)
     data = with_fold(train, seed, folds).cache()
+    candidates = {n: factories[n](label) for n in names}
+    boosted = {n: c.getPreset() for n, c in candidates.items() if isinstance(c, BoostedTrees)}
+    imputers = _parallel({k: (lambda k=k: median_imputer(features).fit(data.filter(F.col("fold") != k))) for k in range(folds)}, parallelism)
 
     def run(name: str, k: int) -> float:
-        model = build_pipeline(features, factories[name](label)).fit(data.filter(F.col("fold") != k))
+        model = build_pipeline(features, candidates[name].copy(), imputers[k]).fit(data.filter(F.col("fold") != k))
         pred = predict(model, data.filter(F.col("fold") == k), keep=("id", label))
         return regression_metrics(pred, label).first()["r2"]
 
-    jobs = {(n, k): (lambda n=n, k=k: run(n, k)) for n in names for k in range(folds)}
-    scores = _parallel(jobs, parallelism)
+    scores = _parallel({(n, k): (lambda n=n, k=k: run(n, k)) for n in names if n not in boosted for k in range(folds)}, parallelism)
+    if boosted:
+        binned = Binned(data, F.array(*[F.col(f"`{c}`").cast("double") for c in features]), label, F.col("fold"))
+        fits = {(n, k): Fit(preset, k, binned.fill(imputers[k].getMedians())) for n, preset in boosted.items() for k in range(folds)}
+        scores |= {key: held_out_r2(sums) for key, (_, _, sums) in zip(fits, binned.boost(list(fits.values())))}
     data.unpersist()
     rows = []
     for n in names:

@@ -134,11 +134,11 @@ class Block:
                     scores[i] += fit.preset.rate * np.array(trees[i].value)[trees[i].node_of(bins)]
         return Block(self.bins, self.label, self.fold, self.key, scores)
 
-    def histograms(self, fits: list[Fit], open_nodes: list[tuple[int, int, Tree, list[int]]], width: int) -> np.ndarray:
-        """Rows and residuals per open node, feature and bin; one layer after the other for all open nodes."""
-        features, out = self.bins.shape[1], []
+    def histograms(self, fits: list[Fit], open_nodes: list[tuple[int, int, Tree, list[int]]], widths: np.ndarray) -> np.ndarray:
+        """Rows and residuals per open node and bin, where each feature has as many bins as ``widths`` says."""
+        features, cells, starts, out = len(widths), widths.sum(), np.cumsum(widths) - widths, []
         for i, turn, tree, nodes in open_nodes:
-            fit, found = fits[i], np.zeros((2, len(nodes) * features * width))
+            fit, found = fits[i], np.zeros((2, len(nodes) * cells))
             place = np.full(len(tree.left), -1)
             place[nodes] = np.arange(len(nodes))
             use = self.fold != fit.fold
@@ -150,7 +150,7 @@ class Block:
                 bins = filled[part]
                 node = place[tree.node_of(bins)]
                 inside = node >= 0
-                cell = ((node[inside, None] * features + np.arange(features)) * width + bins[inside]).ravel()
+                cell = (node[inside, None] * cells + starts + bins[inside]).ravel()
                 residual = (self.label[part] - self.scores[i, part])[inside]
                 found[0] += np.bincount(cell, minlength=found.shape[1])
                 found[1] += np.bincount(cell, np.repeat(residual, features), minlength=found.shape[1])
@@ -167,23 +167,30 @@ class Block:
         return out
 
 
-def _best_splits(found: np.ndarray, features: int, width: int, preset: Preset, allowed: np.ndarray):
+def _best_splits(found: np.ndarray, widths: np.ndarray, preset: Preset, allowed: np.ndarray):
     """Totals of each node, and its best feature, last bin on the left, and gain."""
-    count, total = found.reshape(2, -1, features, width)
-    n, s = count[:, 0].sum(axis=1), total[:, 0].sum(axis=1)
-    left_n, left_s = np.cumsum(count, axis=2), np.cumsum(total, axis=2)
-    right_n, right_s = n[:, None, None] - left_n, s[:, None, None] - left_s
+    count, total = found.reshape(2, -1, widths.sum())
+    starts, feature = np.cumsum(widths) - widths, np.repeat(np.arange(len(widths)), widths)
+    n, s = count[:, :widths[0]].sum(axis=1, keepdims=True), total[:, :widths[0]].sum(axis=1, keepdims=True)
+
+    def up_to(values: np.ndarray) -> np.ndarray:
+        """Sums from the first bin of a feature to each of its bins."""
+        sums = np.cumsum(values, axis=1)
+        return sums - (sums - values)[:, starts][:, feature]
+
+    left_n, left_s = up_to(count), up_to(total)
+    right_n, right_s = n - left_n, s - left_s
     least, extra = max(1, preset.least_rows), preset.shrinkage
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left_s ** 2 / (left_n + extra) + right_s ** 2 / (right_n + extra) - (s ** 2 / (n + extra))[:, None, None]
-    gain[(left_n < least) | (right_n < least) | ~allowed[None, :, None]] = 0
-    best = gain.reshape(len(n), -1).argmax(axis=1)
-    return n, s, best // width, best % width, gain.reshape(len(n), -1)[np.arange(len(n)), best]
+        gain = left_s ** 2 / (left_n + extra) + right_s ** 2 / (right_n + extra) - s ** 2 / (n + extra)
+    gain[(left_n < least) | (right_n < least) | ~allowed[feature]] = 0
+    best = gain.argmax(axis=1)
+    return n[:, 0], s[:, 0], feature[best], best - starts[feature[best]], gain[np.arange(len(n)), best]
 
 
-def grow(fits: list[Fit], features: int, width: int, turn: int, histograms: Callable[[list], np.ndarray]) -> list[Tree | None]:
+def grow(fits: list[Fit], widths: np.ndarray, turn: int, histograms: Callable[[list], np.ndarray]) -> list[Tree | None]:
     """One tree for every fit that has rounds left. ``histograms`` answers for all of them in one pass."""
-    trees = [Tree() if turn < fit.preset.rounds else None for fit in fits]
+    trees, features = [Tree() if turn < fit.preset.rounds else None for fit in fits], len(widths)
     allowed = [np.isin(np.arange(features), np.random.default_rng([fit.preset.seed, turn]).permutation(features)[
         :max(1, round(fit.preset.feature_share * features))]) for fit in fits]
     fresh = {i: [0] for i, tree in enumerate(trees) if tree is not None}
@@ -192,10 +199,10 @@ def grow(fits: list[Fit], features: int, width: int, turn: int, histograms: Call
         asked = [(i, turn, trees[i], nodes) for i, nodes in fresh.items()]
         found, at, fresh = histograms(asked), 0, {}
         for i, _, tree, nodes in asked:
-            part = found[:, at:at + len(nodes) * features * width]
+            part = found[:, at:at + len(nodes) * widths.sum()]
             at += part.shape[1]
             preset = fits[i].preset
-            for node, n, s, feature, cut, gain in zip(nodes, *_best_splits(part, features, width, preset, allowed[i])):
+            for node, n, s, feature, cut, gain in zip(nodes, *_best_splits(part, widths, preset, allowed[i])):
                 tree.rows[node], tree.total[node] = float(n), float(s)
                 tree.value[node] = float(s / (n + preset.shrinkage)) if n else 0.0
                 if gain > 1e-9 and tree.depth[node] < preset.depth:
@@ -210,11 +217,11 @@ def grow(fits: list[Fit], features: int, width: int, turn: int, histograms: Call
     return trees
 
 
-def _boost_block(block: Block, fits: list[Fit], width: int) -> tuple[list[list[Tree]], np.ndarray, np.ndarray]:
+def _boost_block(block: Block, fits: list[Fit], widths: np.ndarray) -> tuple[list[list[Tree]], np.ndarray, np.ndarray]:
     means = _means(block.sums(fits))
     block, rounds = block.started(means), []
     for turn in range(max(fit.preset.rounds for fit in fits)):
-        rounds.append(grow(fits, block.bins.shape[1], width, turn, lambda asked: block.histograms(fits, asked, width)))
+        rounds.append(grow(fits, widths, turn, lambda asked: block.histograms(fits, asked, widths)))
         block = block.advanced(fits, rounds[-1:])
     return rounds, means, block.sums(fits)
 
@@ -223,7 +230,7 @@ def _means(sums: np.ndarray) -> np.ndarray:
     return sums[:, 1] / np.maximum(sums[:, 0], 1)
 
 
-def _boost_blocks(spark: SparkSession, blocks, fits: list[Fit], features: int, width: int):
+def _boost_blocks(spark: SparkSession, blocks, fits: list[Fit], widths: np.ndarray):
     """Boost over many blocks: one aggregate per tree level, and the blocks' scores saved every few rounds."""
     work_dir(spark)  # names the checkpoint folder
 
@@ -233,8 +240,8 @@ def _boost_blocks(spark: SparkSession, blocks, fits: list[Fit], features: int, w
     means = _means(total(blocks, lambda b: b.sums(fits)))
     state, rounds, recent = blocks.map(lambda b: b.started(means)).persist(StorageLevel.MEMORY_AND_DISK), [], []
     for turn in range(max(fit.preset.rounds for fit in fits)):
-        ask = lambda asked: total(state, lambda b, recent=list(recent): b.advanced(fits, recent).histograms(fits, asked, width))
-        recent.append(grow(fits, features, width, turn, ask))
+        ask = lambda asked: total(state, lambda b, recent=list(recent): b.advanced(fits, recent).histograms(fits, asked, widths))
+        recent.append(grow(fits, widths, turn, ask))
         rounds.append(recent[-1])
         if len(recent) == ROUNDS_PER_SAVE:
             newer = state.map(lambda b, recent=list(recent): b.advanced(fits, recent)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -262,12 +269,11 @@ class Binned:
         self.rows, self.features = size["n"], size["features"] or 0
         if not self.rows:
             raise ValueError("no rows to fit trees on")
-        # one column at a time per aggregate would read the table often; all at once is one pass
         shares = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
         value = lambda i: F.when(~F.isnan(F.col("values")[i]), F.col("values")[i])
         found = rows.agg(*[F.percentile_approx(value(i), shares, 10_000).alias(f"q{i}") for i in range(self.features)]).first()
         self.edges = [np.unique(np.array(q or [], float)) for q in found]
-        self.width = max(map(len, self.edges), default=0) + 1
+        self.widths = np.array([len(e) + 1 for e in self.edges])
         edges, parts = self.edges, -(-self.rows // block_rows)
 
         def to_block(batches):
@@ -296,10 +302,10 @@ class Binned:
     def boost(self, fits: list[Fit]) -> list[tuple[float, list[Tree], np.ndarray]]:
         """Mean, trees and sums (see ``Block.sums``) of every fit."""
         if self.block is not None:
-            shared, width = self.spark.sparkContext.broadcast(self.block), self.width
-            done = self.spark.sparkContext.parallelize(fits, len(fits)).map(lambda fit: _boost_block(shared.value, [fit], width)).collect()
+            shared, widths = self.spark.sparkContext.broadcast(self.block), self.widths
+            done = self.spark.sparkContext.parallelize(fits, len(fits)).map(lambda fit: _boost_block(shared.value, [fit], widths)).collect()
             return [(float(means[0]), [r[0] for r in rounds], sums[0]) for rounds, means, sums in done]
-        rounds, means, sums = _boost_blocks(self.spark, self.blocks, fits, self.features, self.width)
+        rounds, means, sums = _boost_blocks(self.spark, self.blocks, fits, self.widths)
         return [(float(means[i]), [r[i] for r in rounds if r[i] is not None], sums[i]) for i in range(len(fits))]
 
 

@@ -90,7 +90,7 @@ def fit_parallelism(spark: SparkSession, most: int = 4, per_fit_gb: float = 0.25
     return max(1, min(most, int(heap // per_fit_gb)))
 
 
-def _parallel(jobs: dict, parallelism: int) -> dict:
+def run_parallel(jobs: dict, parallelism: int) -> dict:
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs) or 1))) as pool:
         futures = {k: pool.submit(fn) for k, fn in jobs.items()}
         return {k: f.result() for k, f in futures.items()}
@@ -104,7 +104,7 @@ def fit_candidates(train: DataFrame, features: list[str], names: list[str] | Non
     factories = factories or CANDIDATES
     names = list(factories) if names is None else names
     jobs = {n: (lambda n=n: build_pipeline(features, factories[n](label)).fit(train)) for n in names}
-    return _parallel(jobs, parallelism)
+    return run_parallel(jobs, parallelism)
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, features: list[str],
@@ -120,14 +120,14 @@ def cross_validate(spark: SparkSession, train: DataFrame, features: list[str],
     data = with_fold(train, seed, folds).cache()
     candidates = {n: factories[n](label) for n in names}
     boosted = {n: c.getPreset() for n, c in candidates.items() if isinstance(c, BoostedTrees)}
-    imputers = _parallel({k: (lambda k=k: median_imputer(features).fit(data.filter(F.col("fold") != k))) for k in range(folds)}, parallelism)
+    imputers = run_parallel({k: (lambda k=k: median_imputer(features).fit(data.filter(F.col("fold") != k))) for k in range(folds)}, parallelism)
 
     def run(name: str, k: int) -> float:
         model = build_pipeline(features, candidates[name].copy(), imputers[k]).fit(data.filter(F.col("fold") != k))
         pred = predict(model, data.filter(F.col("fold") == k), keep=("id", label))
         return regression_metrics(pred, label).first()["r2"]
 
-    scores = _parallel({(n, k): (lambda n=n, k=k: run(n, k)) for n in names if n not in boosted for k in range(folds)}, parallelism)
+    scores = run_parallel({(n, k): (lambda n=n, k=k: run(n, k)) for n in names if n not in boosted for k in range(folds)}, parallelism)
     if boosted:
         binned = Binned(data, F.array(*[F.col(f"`{c}`").cast("double") for c in features]), label, F.col("fold"))
         fits = {(n, k): Fit(preset, k, binned.fill(imputers[k].getMedians())) for n, preset in boosted.items() for k in range(folds)}

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +75,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         (self.line_end,) = self._tokenize(["\n"])[0].tolist()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
         self.clear()
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
@@ -102,8 +104,16 @@ class Encoder:
         self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by the end id, and how many each text has."""
-        found, last = pieces(texts)
+        """Ids of all texts, each followed by the end id, and how many each text has.
+
+        The tokenizer cuts texts at its added tokens first, which moves the places where tokens meet. Texts that
+        hold such a token go through it whole.
+        """
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        own = self._tokenize(texts.filter(pa.array(whole)).to_pylist()) if whole.any() else []
+        found, last = pieces(pc.if_else(pa.array(whole), "", texts) if own else texts)
         found = found.dictionary_encode()
         distinct = found.dictionary.to_pylist()
         if len(self.number) > KEPT_PIECES:
@@ -112,6 +122,11 @@ class Encoder:
         which = np.array([self.number[p] for p in distinct], np.int64)[found.indices.to_numpy()]
         tokens = self.ids[concatenated(self.start[which], self.length[which])]
         ends = np.r_[0, np.cumsum(self.length[which])][last]
+        if own:
+            length = np.zeros(len(texts), np.int64)
+            length[whole] = [len(ids) for ids in own]
+            tokens = np.insert(tokens, np.repeat(ends, length), np.concatenate(own))
+            ends = ends + np.cumsum(length)
         return np.insert(tokens, ends, END_OF_DOCUMENT), np.diff(np.r_[0, ends]) + 1
 
 

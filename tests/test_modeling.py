@@ -229,3 +229,30 @@ def test_least_squares_has_the_smallest_norm(spark):
     want = np.linalg.pinv(x - x.mean(0), rcond=1e-10) @ (y - y.mean())
     assert np.allclose(model.coefficients, want, atol=1e-6)
     assert np.isclose(model.intercept, y.mean() - x.mean(0) @ want, atol=1e-2)
+
+
+def test_split_statistics_match_pandas(spark, sf001):
+    clean = with_side(clean_table(spark, sf001)[0]).select("id", "side", "price", "accommodates", "bathrooms", "days_since_review").toPandas()
+    train, test = clean[clean.side == "train"], clean[clean.side == "test"]
+    z = modeling.standardise_features(spark, sf001).toPandas()
+    assert len(z) == len(clean)
+    for c in ("accommodates", "bathrooms", "days_since_review"):
+        want = (z[c] - train[c].mean()) / (train[c].std(ddof=0) or 1)
+        assert np.allclose(z[f"{c}_z"], want, equal_nan=True) and sorted(z[c].dropna()) == sorted(clean[c].dropna())
+    m = modeling.mean_predictor_metrics(spark, sf001).first()
+    error = test.price - train.price.mean()
+    want = (len(test), train.price.mean(), error.abs().mean(), (error ** 2).mean() ** 0.5, 1 - (error ** 2).mean() / test.price.var(ddof=0))
+    assert np.allclose(list(m), want)
+    folds = modeling.cv_fold_assignment(spark, sf001).toPandas()
+    assert sorted(folds.id) == sorted(train.id.unique()) and set(folds.fold) == set(range(5))
+
+
+def test_parity_range_and_currency_predictions(spark, sf001, store, monkeypatch):
+    monkeypatch.setattr(modeling, "store_for", lambda *_: store)
+    ev = modeling.evaluate_saved_model(spark, sf001).toPandas()
+    low, high = (f(f(ev.price), f(ev.prediction)) for f in (min, max))
+    assert np.allclose(list(modeling.parity_range(spark, sf001).first()), (len(ev), low, high))
+    money = modeling.price_in_currency(spark, sf001).toPandas()
+    train = with_side(clean_table(spark, sf001)[0]).filter("side = 'train'").select("price").toPandas().price
+    assert np.allclose(money.prediction, money.prediction_z * train.std(ddof=0) + train.mean())
+    assert np.allclose(money.error, money.price - money.prediction) and len(money) == len(ev)

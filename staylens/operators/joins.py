@@ -26,3 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def per_slot(df: DataFrame, tasks_per_slot: int = 4) -> DataFrame:
+    """``df`` in a number of partitions that follows the task slots, not the input.
+
+    Used where each partition returns one partial sum of fixed size: large inputs are joined into fewer
+    partitions without a shuffle, so what is summed up afterwards stays bounded.
+    """
+    most = tasks_per_slot * df.sparkSession.sparkContext.defaultParallelism
+    return spread(df).coalesce(most)

@@ -12,6 +12,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from staylens.models.presets import CANDIDATES
 from staylens.models.training import (
     build_pipeline, model_features, predict, regression_metrics,
 )
+from staylens.operators.joins import per_slot
 from staylens.operators.quantiles import refined_column_quantiles
 from staylens.operators.sampling import fold_of
 from staylens.plans.artifacts import clean_table, committed_attempt, new_attempt, read_text, write_text
@@ -180,9 +182,8 @@ def kde_curve(spark: SparkSession, df: DataFrame, value: str, points: int = 200,
               bw_adjust: float = 1.0, mode: str = "curve", bins: int = 60) -> DataFrame:
     """Gaussian kernel density of ``value`` on ``points`` evenly spaced points.
 
-    Equal values are collapsed first (value, weight), so the work is distinct values x points;
-    each distinct value emits its contribution to every point with one generated array, and
-    the contributions are summed per point. Only n, min, max and the deviation reach the driver.
+    Every partition adds up one array of ``points`` sums, and the number of partitions follows the task slots, so
+    what is shuffled does not grow with the rows. Only n, min, max and the deviation reach the driver.
     """
     st = df.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
                 F.stddev_samp(value).alias("sd")).first()
@@ -196,14 +197,20 @@ def kde_curve(spark: SparkSession, df: DataFrame, value: str, points: int = 200,
         start, stop, scale = st["lo"], st["hi"], n * (st["hi"] - st["lo"]) / bins
     step = (stop - start) / (points - 1)
     norm = scale / (n * h * math.sqrt(2 * math.pi))
-    counted = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("w"))
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.struct((i + 1).alias("point"),
-                                          (F.lit(start) + i * F.lit(step)).alias("x")))
-    contrib = counted.select("w", F.col(value).alias("v"), F.explode(grid).alias("g")).select(
-        "g.point", "g.x", (F.col("w") * F.exp(-0.5 * F.pow((F.col("g.x") - F.col("v")) / h, 2))).alias("k"))
-    return contrib.groupBy("point", "x").agg((F.sum("k") * F.lit(norm)).alias("density")).select(
-        F.col("point").cast("int").alias("point"), "x", "density")
+    grid = start + np.arange(points) * step
+
+    def partial_sums(batches):
+        sums = np.zeros(points)
+        for pdf in batches:
+            values, times = np.unique(pdf["v"].to_numpy(float), return_counts=True)
+            for at in range(0, len(values), 4096):
+                z = (grid - values[at:at + 4096, None]) / h
+                sums += times[at:at + 4096] @ np.exp(-0.5 * z * z)
+        yield pd.DataFrame({"point": np.arange(1, points + 1, dtype="int32"), "k": sums})
+
+    values = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+    return (per_slot(values).mapInPandas(partial_sums, "point int, k double").groupBy("point").agg((F.sum("k") * F.lit(norm)).alias("density"))
+            .select("point", (F.lit(start) + (F.col("point") - 1) * F.lit(step)).alias("x"), "density"))
 
 
 def residual_density(spark: SparkSession, folder: str) -> DataFrame:

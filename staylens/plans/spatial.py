@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.geo import CITY_BOX, in_box, mercator_x, mercator_y
-from staylens.operators.joins import spread
+from staylens.operators.joins import per_slot
 from staylens.plans.artifacts import clean_table
 from staylens.plans.clean_table import CLEAN_ROWS_SQL
 
@@ -125,7 +125,7 @@ def density_grid(spark: SparkSession, pts: DataFrame, bw_adjust: float = 0.4) ->
         return spark.createDataFrame([], "ix int, iy int, longitude double, latitude double, density double")
     n, k, gx, gy = setup
     norm = 1.0 / (n * 2 * math.pi * math.sqrt(np.linalg.det(k)))
-    parts = spread(pts).mapInPandas(_partial_grids(k, gx, gy), "ix int, iy int, s double")
+    parts = per_slot(pts).mapInPandas(_partial_grids(k, gx, gy), "ix int, iy int, s double")
     sums = parts.groupBy("ix", "iy").agg((F.sum("s") * F.lit(norm)).alias("density"))
     return _grid_frame(spark, gx, gy).join(sums, ["ix", "iy"], "left").select(
         "ix", "iy", "longitude", "latitude", F.coalesce("density", F.lit(0.0)).alias("density"))

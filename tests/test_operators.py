@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import per_slot
 from staylens.operators.quantiles import column_quantiles, grouped_quantiles
 from staylens.plans.listing_fields import amenity_items
 
@@ -101,3 +102,9 @@ def test_histogram_property(spark, values, bins):
     for v in values:
         expect[min(int(np.floor((v - lo) / width)) + 1, bins) - 1] += 1
     assert [r["count"] for r in rows] == expect
+
+
+def test_partial_sums_stay_bounded(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert per_slot(spark.range(0, 5000, 1, 500)).rdd.getNumPartitions() == 4 * slots
+    assert per_slot(spark.range(0, 50, 1, 1)).rdd.getNumPartitions() == slots

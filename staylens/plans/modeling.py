@@ -264,11 +264,11 @@ def load_saved_model(spark: SparkSession, path: str) -> PipelineModel | None:
     return PipelineModel.read().session(spark).load(path)
 
 
-def what_if_features(rows: DataFrame, store: ModelStore, room_levels: list[str]) -> DataFrame:
+def what_if_features(rows: DataFrame, features: list[str], room_levels: list[str]) -> DataFrame:
     """Align what-if rows to the model: supplied inputs, fixed values, room type dummies; any
     other feature is NULL so the pipeline's imputer gives it the training median."""
     cols = {}
-    for f in store.features:
+    for f in features:
         if f in rows.columns and f != "room_type":
             cols[f] = F.col(f).cast("double")
         elif f in WHAT_IF_FIXED:
@@ -286,10 +286,17 @@ def what_if_price_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted nightly price of every distinct what-if request."""
     store = store_for(spark, folder)
     _clean, state = clean_table(spark, folder)
-    requests = price_scenarios(spark, folder).dropDuplicates(["request_id"]).withColumn(
-        "room_type", canonical_room_type())
-    rows = what_if_features(requests, store, state.levels.get("room_type", []))
-    return predict(store.model(), rows, keep=("request_id",)).withColumnRenamed("prediction", "predicted_price")
+    return score_requests(os.path.join(store.path, store.best), price_scenarios(spark, folder), state.levels.get("room_type", []))
+
+
+def score_requests(model_path: str, requests: DataFrame, room_levels: list[str]) -> DataFrame:
+    """Score what-if requests with a saved model; a clear error when none is stored there."""
+    model = load_saved_model(requests.sparkSession, model_path)
+    if model is None:
+        raise FileNotFoundError(f"no saved price model at {model_path}")
+    distinct = requests.dropDuplicates(["request_id"]).withColumn("room_type", canonical_room_type())
+    rows = what_if_features(distinct, model_features(model), room_levels)
+    return predict(model, rows, keep=("request_id",)).withColumnRenamed("prediction", "predicted_price")
 
 
 def what_if_capacity_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +306,7 @@ def what_if_capacity_curve(spark: SparkSession, folder: str) -> DataFrame:
     grid = (spark.createDataFrame([(r,) for r in ROOM_TYPES], "room_type string")
             .withColumn("accommodates", F.explode(F.sequence(F.lit(1), F.lit(16))))
             .withColumns({k: F.lit(v) for k, v in WHAT_IF_DEFAULTS.items()}))
-    rows = what_if_features(grid, store, state.levels.get("room_type", []))
+    rows = what_if_features(grid, store.features, state.levels.get("room_type", []))
     return predict(store.model(), rows, keep=("room_type", "accommodates")).select(
         "room_type", F.col("accommodates").cast("int"), F.col("prediction").alias("predicted_price"))
 

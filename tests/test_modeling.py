@@ -20,6 +20,7 @@ from staylens.models.training import (
 from staylens.plans import modeling
 from staylens.plans.artifacts import clean_table
 from staylens.plans.model_store import SCORED_TEST, load_store, train_store
+from staylens.sources.tables import price_scenarios
 
 FAST = {
     "linear_regression": linear_regression,
@@ -131,7 +132,7 @@ def test_what_if_alignment(spark, sf001, store):
     rows = spark.createDataFrame([("Private room", 2), ("private ROOM", 2), (None, 2)], "room_type string, accommodates bigint")
     from staylens.plans.listing_fields import canonical_room_type
     rows = rows.withColumn("room_type", canonical_room_type())
-    aligned = modeling.what_if_features(rows, store, state.levels["room_type"])
+    aligned = modeling.what_if_features(rows, store.features, state.levels["room_type"])
     pred = predict(store.model(), aligned, keep=("room_type",)).collect()
     assert pred[0]["prediction"] == pred[1]["prediction"]
     assert all(np.isfinite(r["prediction"]) for r in pred)
@@ -256,3 +257,12 @@ def test_parity_range_and_currency_predictions(spark, sf001, store, monkeypatch)
     train = with_side(clean_table(spark, sf001)[0]).filter("side = 'train'").select("price").toPandas().price
     assert np.allclose(money.prediction, money.prediction_z * train.std(ddof=0) + train.mean())
     assert np.allclose(money.error, money.price - money.prediction) and len(money) == len(ev)
+
+
+def test_requests_are_scored_once_and_only_with_a_saved_model(spark, sf001, store, scratch):
+    requests, levels = price_scenarios(spark, sf001), clean_table(spark, sf001)[1].levels["room_type"]
+    with pytest.raises(FileNotFoundError, match="no saved price model"):
+        modeling.score_requests(os.path.join(scratch, "nothing"), requests, levels)
+    scored = modeling.score_requests(os.path.join(store.path, store.best), requests, levels).toPandas()
+    assert scored.request_id.is_unique and len(scored) == requests.select("request_id").distinct().count()
+    assert np.isfinite(scored.predicted_price).all()

@@ -1,11 +1,15 @@
 """Boosted trees: one block against many, the saved model against the trees, and the law of each preset."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from staylens.models.boosting import Binned, BoostedTrees, Fit, Preset, held_out_r2
+from staylens.models.explain import ensemble_predict, ensemble_shap, load_trees
 
 DEEP = Preset(rounds=20, depth=4, row_share=0.8, feature_share=0.8, shrinkage=1.0)
 LEAVES = Preset(rounds=12, leaves=9, least_rows=20)
@@ -53,3 +57,13 @@ def test_model_scores_as_the_trees_do(spark, table):
     assert np.allclose([got[y] for y in block.label], want)
     assert [r.prediction for r in BoostedTrees(labelCol="price", preset=DEEP).fit(rows.repartition(7)).transform(rows).collect()] == \
         [r.prediction for r in model.transform(rows).collect()]
+
+
+def test_saved_model_can_be_explained(spark, table, scratch):
+    model = BoostedTrees(labelCol="price", preset=DEEP).fit(table.withColumn("features", array_to_vector("x")))
+    path = os.path.join(scratch, "model")
+    model.write().save(path)
+    trees, x = load_trees(spark, path), np.array([r.x for r in table.limit(30).collect()])
+    phi, base = ensemble_shap(trees, x)
+    want = [model.predict(Vectors.dense(row)) for row in x]
+    assert np.allclose(ensemble_predict(trees, x), want) and np.allclose(base + phi.sum(axis=1), want)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.quantiles import row_count
+
 
 def value_range(df: DataFrame, value: str) -> tuple[int, float | None, float | None]:
     """(n, min, max) of the non-null values, from one aggregate."""
@@ -19,7 +21,8 @@ def bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float]:
     return lo, (hi - lo) / bins
 
 
-def equal_width_histogram(spark: SparkSession, df: DataFrame, value: str, bins: int) -> DataFrame:
+def equal_width_histogram(spark: SparkSession, df: DataFrame, value: str, bins: int,
+                          weight: str | None = None) -> DataFrame:
     """Counts of ``value`` in ``bins`` equal-width bins from its minimum to maximum.
 
     A value goes to bin floor((v - min) / width) + 1 and the maximum to the last bin. Only the
@@ -32,7 +35,7 @@ def equal_width_histogram(spark: SparkSession, df: DataFrame, value: str, bins:
     start, width = bin_edges(lo, hi, bins)
     v = F.col(value)
     b = F.least(F.floor((v - F.lit(start)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    counts = df.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = df.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(row_count(weight).alias("count"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(
         "bin",

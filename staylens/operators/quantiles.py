@@ -13,14 +13,18 @@ p·(n-1) over the sorted values, linear between the two neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def row_count(weight: str | None = None) -> Column:
+    """Number of rows in an aggregate; ``weight`` names a column that says for how many rows each stands."""
+    return F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
+
+
+def value_counts(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """(keys..., value, c): rows per distinct non-null value of each group."""
-    return (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
-            .agg(F.count(F.lit(1)).alias("c")))
+    return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(row_count(weight).alias("c"))
 
 
 def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, probs: dict[str, float],
@@ -48,9 +52,10 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, probs:
     return out.select(*cols)
 
 
-def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                      weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (NULL values skipped)."""
-    return quantiles_from_counts(value_counts(df, keys, value), keys, value, probs)
+    return quantiles_from_counts(value_counts(df, keys, value, weight), keys, value, probs)
 
 
 def column_quantiles(df: DataFrame, columns: list[str], probs: dict[str, float]) -> DataFrame:

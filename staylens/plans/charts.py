@@ -49,14 +49,14 @@ FROM g, v, s GROUP BY point, x, n, h
 """
 
 
-def box_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
+def box_statistics(df: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR, never inside the box) and
     count per group, positioned by count descending then group name.
 
     Everything is read off the per-(group, value) counts: the quartiles directly, the whiskers
     by joining each group's distinct values to its own quartiles (one row per group).
     """
-    counts = value_counts(df, [group], value)
+    counts = value_counts(df, [group], value, weight)
     q = quantiles_from_counts(counts, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     v = F.col(value)

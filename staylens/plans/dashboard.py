@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import month_name, parse_iso_date, parse_price
 from staylens.operators.histogram import equal_width_histogram, histogram_sql
-from staylens.operators.quantiles import grouped_quantiles
+from staylens.operators.quantiles import grouped_quantiles, row_count
 from staylens.plans.charts import box_statistics
 from staylens.plans.price_summaries import PRICE_VALUE_SQL
 from staylens.sources.tables import listings_raw
@@ -70,16 +70,17 @@ SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value)
 """
 
 
-def kpis(rows: DataFrame, selection: Selection) -> DataFrame:
+def kpis(rows: DataFrame, selection: Selection, weight: str | None = None) -> DataFrame:
     """Headline figures of a selection: price median and mean from price counts of the
     selected rows, row and district counts from one aggregate over all rows. The two
     one-row results are stacked and collapsed, so no join is needed."""
     sel = selection.predicate()
-    prices = grouped_quantiles(rows.filter(sel), [], "price", {"median_price": 0.5}).select(
+    prices = grouped_quantiles(rows.filter(sel), [], "price", {"median_price": 0.5}, weight).select(
         "median_price", (F.col("total") / F.col("n")).alias("mean_price"),
         *[F.lit(None).cast("bigint").alias(c) for c in ("rows_selected", "rows_total", "districts")])
+    selected = F.count_if(sel) if weight is None else F.coalesce(F.sum(F.when(sel, F.col(weight))), F.lit(0))
     counts = rows.agg(
-        F.count_if(sel).alias("rows_selected"), F.count(F.lit(1)).alias("rows_total"),
+        selected.alias("rows_selected"), row_count(weight).alias("rows_total"),
         F.count_distinct(F.when(sel, F.col("neighbourhood_cleansed"))).alias("districts"))
     counts = counts.select(F.lit(None).cast("double").alias("median_price"),
                            F.lit(None).cast("double").alias("mean_price"), "*")
@@ -111,7 +112,7 @@ def dashboard_price_histogram(spark: SparkSession, folder: str,
 DASHBOARD_PRICE_HISTOGRAM_SQL = histogram_sql(f"SELECT {PRICE_VALUE_SQL} AS v FROM listings_raw", 50)
 
 
-def selection_panels(rows: DataFrame) -> DataFrame:
+def selection_panels(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The remaining panels of already selected rows: ``panel``, group columns, ``measure``, ``value``.
 
     ``rows`` needs room_type, price, month, accommodates and availability_365.
@@ -124,18 +125,23 @@ def selection_panels(rows: DataFrame) -> DataFrame:
                          values.alias("m")).select("panel", *groups, "m.measure", "m.value")
 
     priced = rows.filter(F.col("price").isNotNull())
-    boxes = box_statistics(priced, "room_type", "price")
+    boxes = box_statistics(priced, "room_type", "price", weight)
     months = rows.sparkSession.range(1, 13).select(month_name(F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1))).alias("month"))
-    open_days = grouped_quantiles(rows.select("month", F.col("availability_365").cast("double")), ["month"], "availability_365", {"median": 0.5})
-    capacity = priced.groupBy("room_type", "accommodates", "price").agg(F.count(F.lit(1)).alias("listings"))
+    open_days = grouped_quantiles(rows.withColumn("availability_365", F.col("availability_365").cast("double")),
+                                  ["month"], "availability_365", {"median": 0.5}, weight)
+    capacity = priced.groupBy("room_type", "accommodates", "price").agg(row_count(weight).alias("listings"))
     return (panel("room_type_price", boxes, ["room_type"], ["listings", "q1", "median", "q3", "whisker_low", "whisker_high"])
             .unionByName(panel("availability", months.join(open_days, "month", "left"), ["month"], ["median"]))
             .unionByName(panel("capacity_price", capacity, ["room_type", "accommodates", "price"], ["listings"])))
 
 
+def panel_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with all that the dashboard shows: facets, price, capacity and availability."""
+    raw = listings_raw(spark, folder, ["neighbourhood_cleansed", "room_type", "price", "last_scraped", "accommodates", "availability_365"])
+    return raw.withColumns({"price": parse_price("price"), "month": month_name(parse_iso_date("last_scraped"))})
+
+
 def dashboard_selection_panels(spark: SparkSession, folder: str,
                                selection: Selection = Selection(months=("June", "July", "August"))) -> DataFrame:
     """Price by room type, availability by month and capacity against price for a facet selection."""
-    raw = listings_raw(spark, folder, ["neighbourhood_cleansed", "room_type", "price", "last_scraped", "accommodates", "availability_365"])
-    rows = raw.withColumns({"price": parse_price("price"), "month": month_name(parse_iso_date("last_scraped"))})
-    return selection_panels(rows.filter(selection.predicate()))
+    return selection_panels(panel_rows(spark, folder).filter(selection.predicate()))

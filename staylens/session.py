@@ -63,6 +63,12 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever store holds it. Callers pass only folders that they made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def data_fingerprint(spark: SparkSession, path: str, *params: str) -> str:
     """Short hash identifying input files by path, size and modification time, and parameters.
 

@@ -19,7 +19,21 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 # 16 to 19 digits, single spaces or dashes between them, not part of a longer chain of digits
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+# characters of an international account number, by its country
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31,
+    "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29,
+    "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+# exactly as many characters as the country has, so that words after the number don't join it
+IBAN = r"(?<![A-Za-z0-9])(?:" + "|".join(
+    rf"(?:{'|'.join(c for c, n in IBAN_LENGTHS.items() if n == length)})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length in sorted(set(IBAN_LENGTHS.values()))) + r")(?![A-Za-z0-9])"
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -34,6 +48,9 @@ KINDS = {
 }
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.1
+#: matches whose spans are collected at once; appending to one array would copy it for every match
+SLICE = 512
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
 def _digits(value: Column) -> Column:
@@ -79,11 +96,19 @@ def _matches(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.when(_confirmed(kind, pair["value"]), F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    none = F.lit(None).cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    none = F.coalesce(none, F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
+    none = F.coalesce(F.lit(None).cast(SPANS), F.array().cast(SPANS))
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), locate, lambda s: s["spans"])
+
+    def in_slices(pairs: Column) -> Column:
+        def collect(done: Column, number: Column) -> Column:
+            start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+            return F.concat(done, F.array(F.aggregate(F.slice(pairs, number * SLICE + 1, F.lit(SLICE)), start, locate)))
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(pairs), F.lit(1)) - 1) / SLICE).cast("int"))
+        first = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.aggregate(numbers, first, collect, lambda done: F.flatten(done["spans"]))
+    # a lambda's argument is evaluated once, an expression inside it for every slice
+    spans = F.transform(F.array(pairs), in_slices)[0]
     test = F.contains(text, F.lit(needed)) if needed == "@" else text.rlike(needed)
     return F.when(test, spans).otherwise(none)
 

@@ -128,6 +128,19 @@ def test_personal_data_spans(spark):
     assert (span.start, span.end, round(span.score, 2)) == (5, 32, 0.9)
 
 
+def test_account_numbers_before_capitals(spark):
+    # public example numbers, put into made-up sentences
+    texts = ["IBAN: GB82 WEST 1234 5698 7654 32 BIC: DEUTDEFF", "DE89 3704 0044 0532 0130 00 Please pay", "NO93 8601 1117 947 AND MORE", "BE68539007547034X"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.iban_spans] for r in found] == [[(6, 33)], [(0, 27)], [(0, 18)], []]
+
+
+def test_many_addresses_in_one_text(spark):
+    docs = spark.createDataFrame([("a@b.cd " * 1500,)], "text string")
+    spans = find_personal_data(docs).first().email_spans
+    assert [(s.start, s.end) for s in spans] == [(7 * i, 7 * i + 6) for i in range(1500)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_document_personal_data(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -26,6 +26,8 @@ from staylens.llm.word_arrays import split_words, window_hashes, window_starts,
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
 LEAST_BUCKETS = 64
+#: stands for a missing id while texts are compared
+NO_ID = 2 ** 63 - 1
 
 PROBES = "bucket int, chunk long, windows binary, blocks binary, shared binary"
 ANSWERS = "chunk long, bucket int, hits binary, copies array<long>"
@@ -123,6 +125,7 @@ def _candidates(window: int, block: int, buckets: int, digest: bool):
         ids, texts, key = chunk.column("doc_id").to_pylist(), _texts(chunk), chunk.column("chunk")[0].as_py()
         words = split_words(texts)
         bounds = words.bounds()
+        row_keys = chunk.column("row_key").to_pylist()
         copies, hits = set(), [np.zeros(0, np.uint64)]
         for a in answers.to_pylist():
             copies.update(a["copies"] or ())
@@ -136,7 +139,7 @@ def _candidates(window: int, block: int, buckets: int, digest: bool):
         so_far = np.r_[0, np.cumsum(hit)]
         at = np.arange(len(full))
         near = whole & (so_far[at + window - block + 1] > so_far[at])
-        near &= ~np.isin(words.text[:len(full)], [i for i, d in enumerate(ids) if d in copies])
+        near &= ~np.isin(words.text[:len(full)], [i for i, k in enumerate(row_keys) if k in copies])
         touched = set(np.unique(words.text[:len(full)][near]).tolist())
 
         rows = []
@@ -145,7 +148,7 @@ def _candidates(window: int, block: int, buckets: int, digest: bool):
             row = {"chunk": key, "doc_id": doc, "n_words": n}
             if i in touched:
                 rows.append(row | {"text": text})
-            elif doc in copies and n >= window:
+            elif row_keys[i] in copies and n >= window:
                 rows.append(row | {"n_removed": n, "kept": _kept("", None, digest)})
             else:
                 rows.append(row | {"n_removed": 0, "kept": _kept(text, None, digest)})
@@ -214,21 +217,24 @@ def without_repeated_passages(docs: DataFrame, window: int = 50, digest: bool =
     A word goes if it lies in ``window`` consecutive words that also start in a document with a
     smaller ``doc_id``. Documents are judged as they came in, so a passage stays exactly in its first
     document. Words are separated by ASCII white space and compared unchanged; ``kept`` joins them
-    by one space. Null and empty texts have no words. ``doc_id`` must not be null. Windows are
+    by one space. Null and empty texts have no words. Rows that share a ``doc_id`` don't count as earlier
+    than each other; rows without one come after all others. Windows are
     compared by 64-bit hashes. ``digest`` returns the SHA-256 of each kept text in its place.
     """
     block = (window + 1) // 2
     size = text_bytes(docs)
     chunks, buckets = size // CHUNK_BYTES + 1, max(LEAST_BUCKETS, size // BUCKET_BYTES)
     text = F.coalesce("text", F.lit(""))
-    dealt = docs.select("doc_id", text.alias("text"), F.pmod(F.xxhash64("doc_id", text), F.lit(chunks)).alias("chunk"))
+    row_key = F.xxhash64("doc_id", text)
+    dealt = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), text.alias("text"), row_key.alias("row_key"),
+                        F.pmod(row_key, F.lit(chunks)).alias("chunk"))
 
     answers = (dealt.groupBy("chunk").applyInArrow(_probes(block, buckets), PROBES)
                .groupBy("bucket").applyInArrow(_hits, ANSWERS))
     # equal texts need no comparison by windows: all but the first document's are removed whole
-    same = dealt.select("doc_id", "chunk", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    same = dealt.select("doc_id", "row_key", "chunk", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     later = (same.join(same.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), ["a", "b"])
-             .where("doc_id > first").groupBy("chunk").agg(F.collect_list("doc_id").alias("copies"))
+             .where("doc_id > first").groupBy("chunk").agg(F.collect_set("row_key").alias("copies"))
              .select("chunk", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("hits"), "copies"))
     second = stored(dealt.groupBy("chunk").cogroup(answers.unionByName(later).groupBy("chunk"))
                     .applyInArrow(_candidates(window, block, buckets, digest), SECOND))
@@ -237,7 +243,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50, digest: bool =
                 .groupBy("bucket").applyInArrow(_earliest, "chunk long, hashes binary, first_doc binary"))
     touched = (second.where("text is not null").select("chunk", "doc_id", "text").groupBy("chunk")
                .cogroup(earliest.groupBy("chunk")).applyInArrow(_removals(window, digest), RESULT))
-    return second.where("kept is not null").select("doc_id", "n_words", "n_removed", "kept").unionByName(touched)
+    every = second.where("kept is not null").select("doc_id", "n_words", "n_removed", "kept").unionByName(touched)
+    return every.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_documents(spark, folder):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in deduplicated_passages(spark, folder).collect()}
     want = {d: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for d, (n, gone, kept) in expected(docs, 50).items()}
     assert got == want and sum(gone for _, gone, _ in want.values()) > 0
+
+
+def test_rows_with_null_or_repeated_ids(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(8))
+    rows = [(1, words("a")), (5, words("a")), (5, words("b")), (5, words("b")), (None, words("b")), (None, words("c")), (None, words("c"))]
+    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    assert sorted(((r.doc_id, r.n_removed, r.kept) for r in got), key=str) == sorted(
+        [(1, 0, words("a")), (5, 8, ""), (5, 0, words("b")), (5, 0, words("b")), (None, 8, ""), (None, 0, words("c")), (None, 0, words("c"))], key=str)

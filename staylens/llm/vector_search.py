@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.storage import stored, table
+from staylens.llm.storage import numbered, table
 
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
@@ -111,15 +111,22 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
 
 
 def _search(k: int):
-    kinds = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    kinds = pa.schema([("_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def search(meeting: pa.Table) -> pa.Table:
-        asks, ids = (meeting.column(c).to_numpy() for c in ("is_query", "vec_id"))
+        asks, ids, rows = (meeting.column(c).to_numpy() for c in ("is_query", "vec_id", "_row"))
         vectors = meeting.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
         if asks.all() or not asks.any():
             return kinds.empty_table()
-        query, found, score = best_products(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
-        return pa.Table.from_arrays([pa.array(ids[asks][query]), pa.array(ids[~asks][found]), pa.array(score)], schema=kinds)
+        # candidates are numbered by id, so rows that share an id stay apart and a query leaves out only its own
+        by_id = np.lexsort((rows[~asks], ids[~asks]))
+        numbers = np.empty(len(by_id), np.int64)
+        numbers[by_id] = np.arange(len(by_id))
+        by_row = np.argsort(rows[~asks])
+        at = np.minimum(np.searchsorted(rows[~asks][by_row], rows[asks]), len(by_row) - 1)
+        own = np.where(rows[~asks][by_row][at] == rows[asks], numbers[by_row][at], -1)
+        query, found, score = best_products(vectors[asks], own, vectors[~asks], numbers, k)
+        return pa.Table.from_arrays([pa.array(x) for x in (rows[asks][query], ids[asks][query], ids[~asks][found], score)], schema=kinds)
     return search
 
 
@@ -128,17 +135,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; vectors of different lengths do
     not meet. All rows are candidates, the query's own excepted. Ties go to the smaller ``vec_id``. A
-    query with fewer other rows gets them all.
+    query with fewer other rows gets them all. Rows that share a ``vec_id`` are queries and candidates of
+    their own, each with its own ranks. Rows without a ``vec_id`` take no part.
     """
-    sizes = vectors.agg(F.count("*").alias("all"), F.count_if(is_query).alias("queries")).first()
+    vectors = numbered(vectors.where("vec_id is not null").select("vec_id", "vector", is_query.alias("asks"), F.size("vector").alias("length")))
+    sizes = vectors.agg(F.count("*").alias("all"), F.count_if("asks").alias("queries")).first()
     blocks, query_blocks = -(-sizes["all"] // CANDIDATE_BLOCK) * 2, -(-sizes["queries"] // QUERY_BLOCK) * 2
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(n, 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("_row"), F.lit(max(n, 1)))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n, 1) - 1).cast("long")))
-    rows = vectors.select("vec_id", "vector", is_query.alias("asks"), F.size("vector").alias("length"))
-    meetings = rows.where("asks").select("*", dealt(query_blocks).alias("q"), F.lit(True).alias("is_query")).withColumn("c", every(blocks)).unionByName(
-        rows.select("*", dealt(blocks).alias("c"), F.lit(False).alias("is_query")).withColumn("q", every(query_blocks)))
-    found = meetings.groupBy("length", "q", "c").applyInArrow(_search(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    meetings = vectors.where("asks").select("*", dealt(query_blocks).alias("q"), F.lit(True).alias("is_query")).withColumn("c", every(blocks)).unionByName(
+        vectors.select("*", dealt(blocks).alias("c"), F.lit(False).alias("is_query")).withColumn("q", every(query_blocks)))
+    found = meetings.groupBy("length", "q", "c").applyInArrow(_search(k), "_row long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -149,5 +157,5 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    vectors = stored(table(spark, folder, "embeddings").where(usable).select("vec_id", whole.alias("vector")))
+    vectors = table(spark, folder, "embeddings").where(usable).select("vec_id", whole.alias("vector"))
     return top_products(vectors, F.col("vec_id") % 50 == 0)

@@ -102,3 +102,9 @@ def test_search_of_few_and_uneven_vectors(spark):
     frame = spark.createDataFrame([(i, v, 9) for i, v in rows.items()], "vec_id long, vector array<long>, rank int")
     assert sorted(map(tuple, top_products(frame.where("vec_id < 4"), F.col("vec_id") % 2 == 0).collect())) == [(0, 1, 1, 5), (0, 2, 3, -1)]
     assert top_products(frame.where("vec_id > 99"), F.lit(True)).count() == 0
+
+
+def test_search_with_null_and_repeated_ids(spark):
+    frame = spark.createDataFrame([(2, [1]), (2, [3]), (4, [2]), (None, [9])], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, top_products(frame, F.col("vec_id") == 2).collect()))
+    assert got == sorted([(2, 1, 2, 3), (2, 2, 4, 2), (2, 1, 4, 6), (2, 2, 2, 3)])

@@ -57,14 +57,14 @@ def with_repeats(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """``docs`` as struct ``doc`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. Documents of a source without any words are
-    taken once. Rows with one ``doc_id`` get the same number of copies in a source.
+    taken once. Rows with the same ``doc_id`` and text get the same number of copies in a source.
     """
     sized = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
     by_source = stored(source_targets(
         sized.groupBy(F.col("doc.source").alias("source")).agg(F.sum("size").alias("source_size")), **targets))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     return (sized.join(maybe_broadcast(by_source), F.col("doc.source").eqNullSafe(F.col("source")))
-            .select("doc", "size", "source_size", "target", repeats(rate, F.col("doc.doc_id"), seed).alias("copies")))
+            .select("doc", "size", "source_size", "target", repeats(rate, F.struct("doc.doc_id", "doc.text"), seed).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:

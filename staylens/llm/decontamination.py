@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.storage import numbered, stored, table
@@ -32,6 +32,7 @@ euros""".split()
 
 NUMBER, UNIT, NAME = mix(np.array([1, 2, 3], np.uint64))
 DIGITS = np.array([48 <= b <= 57 for b in range(256)])
+SENTENCE_END = r"[.!?]+(?=\s|$)|[\r\n]+"
 SENTENCE_ENDS = np.array([chr(b) in ".!?\n" for b in range(256)])
 
 
@@ -254,10 +255,25 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    rows = numbered(docs)
-    leaks = stored(_leaks(rows, benchmark, share).select("_row").distinct())
-    return rows.join(maybe_broadcast(leaks), "_row", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item, with all their columns.
+
+    An item of fewer than five words, such as "yes", also stands in innocent texts. It only counts where
+    it fills a whole line or sentence.
+    """
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    texts = rows.select("_row", "doc.doc_id", "doc.text")
+    items = benchmark.select("item_id", "text", F.split(_plain(F.col("text")), " ").alias("words"))
+    short = items.where((F.size("words") < WINDOW) & (F.col("words")[0] != "")).select(F.concat_ws(" ", "words").alias("piece")).distinct()
+    leaks = _leaks(texts, items.where((F.size("words") >= WINDOW)), share).select("_row")
+    if not short.isEmpty():
+        pieces = texts.select("_row", F.explode(F.split("text", SENTENCE_END)).alias("piece")).select("_row", _plain(F.col("piece")).alias("piece"))
+        leaks = leaks.union(pieces.join(maybe_broadcast(short), "piece", "left_semi").select("_row"))
+    return rows.join(maybe_broadcast(stored(leaks.distinct())), "_row", "left_anti").select("doc.*")
+
+
+def _plain(text: Column) -> Column:
+    """Words in lower case, joined by one space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,3 +107,12 @@ def test_toxicity_of_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 400, 2), 400, 401, 402]
     assert without_toxic(docs, labels.where("doc_id > 999")).count() == 403
     assert without_toxic(docs.where("doc_id > 999"), labels).count() == 0
+
+
+def test_short_items_only_count_as_whole_lines_or_sentences(spark):
+    docs = spark.createDataFrame([(1, "the cat sat", "a"), (2, "Is it so? Yes. It is.", "b"), (3, "first line\n YES!\nlast", "c"), (4, "yes it is so", "d"), (5, None, "e")],
+                                 "doc_id long, text string, _row string")
+    bench = spark.createDataFrame([(1, "the"), (2, "Yes"), (3, ""), (4, None)], "item_id long, text string")
+    kept = without_benchmark(docs, bench)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r["_row"]) for r in kept.collect()) == [(1, "a"), (4, "d"), (5, "e")]

@@ -183,7 +183,9 @@ def _classes(docs: DataFrame, similarity: float, recall: float = 0.999) -> DataF
               .where("n > 1").groupBy("n", "members", "low").agg(F.min("node").alias("node")).select("node", "n"))
     members = stored(nodes.join(shared, "node"))
     candidates = members.groupBy("set_id").agg(F.first("copies").alias("copies"), F.collect_list(F.struct("node", "n")).alias("places"))
-    texts = docs.select(F.col("_row").alias("set_id"), "text").join(candidates, "set_id")
+    # only texts that share a node are moved; while their keys are few, the others stay where they are
+    texts = (docs.select(F.col("_row").alias("set_id"), "text")
+             .join(maybe_broadcast(members.select("set_id").distinct()), "set_id", "left_semi").join(candidates, "set_id"))
     tokens = texts.select("set_id", "copies", F.col("places").alias("nodes"), "text").mapInArrow(
         _tokens, "set_id long, copies long, nodes array<struct<node:long,n:long>>, tokens binary")
 
@@ -208,9 +210,9 @@ def _classes(docs: DataFrame, similarity: float, recall: float = 0.999) -> DataF
 
 def keep_one_of_each_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row of each class, that with the smallest ``doc_id`` (null last), with all its columns."""
-    rows = numbered(docs)
-    later = stored(_classes(rows, similarity).where(~F.col("first")).select("_row"))
-    return rows.join(maybe_broadcast(later), "_row", "left_anti").select(*docs.columns)
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    later = stored(_classes(rows.select("_row", "doc.doc_id", "doc.text"), similarity).where(~F.col("first")).select("_row"))
+    return rows.join(maybe_broadcast(later), "_row", "left_anti").select("doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

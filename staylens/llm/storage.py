@@ -24,7 +24,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df``, stored, with a key ``_row`` of its own for every row, whatever ids are null or repeated."""
+    """``df``, stored, with a key ``_row`` of its own for every row, whatever ids are null or repeated.
+
+    A column of that name is replaced; callers that return all columns pack them into a struct first.
+    """
     return stored(df.withColumn("_row", F.monotonically_increasing_id()))
 
 

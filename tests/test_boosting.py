@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from staylens.models.boosting import Binned, BoostedTrees, Fit, Preset, held_out_r2
+from staylens.models.boosting import MISSING, Binned, Block, BoostedTrees, Fit, Preset, Tree, _listed, held_out_r2
 from staylens.models.explain import ensemble_predict, ensemble_shap, load_trees
 
 DEEP = Preset(rounds=20, depth=4, row_share=0.8, feature_share=0.8, shrinkage=1.0)
@@ -67,3 +67,20 @@ def test_saved_model_can_be_explained(spark, table, scratch):
     phi, base = ensemble_shap(trees, x)
     want = [model.predict(Vectors.dense(row)) for row in x]
     assert np.allclose(ensemble_predict(trees, x), want) and np.allclose(base + phi.sum(axis=1), want)
+
+
+def test_rows_list_only_unusual_bins_and_still_count_all():
+    rng, widths = np.random.default_rng(3), np.array([5, *[2] * 40, 3])
+    bins = np.zeros((500, 42), np.uint8)
+    bins[:, 0], bins[:, 41] = rng.integers(0, 5, 500), np.where(rng.random(500) < 0.7, MISSING, 2)
+    bins[np.arange(500), rng.integers(1, 41, 500)] = 1
+    label, fit = rng.random(500), Fit(Preset(), -1, np.array([0] * 41 + [1], np.uint8))
+    block = Block(bins, label, np.full(500, -2), np.arange(500, dtype=np.uint64), *_listed(bins, widths)).started(np.zeros(1))
+    assert block.cells.shape == (500, 3)
+    tree = Tree()
+    left, right = tree.split(0, 0, 2, 1.0)
+    found = block.histograms([fit], [(0, 0, tree, [right, left])], widths).reshape(2, 2, -1)
+    full = np.where(bins == MISSING, fit.fill, bins)
+    for k, rows in enumerate((full[:, 0] > 2, full[:, 0] <= 2)):
+        for weights, got in ((None, found[0, k]), (label[rows], found[1, k])):
+            assert np.allclose(got, np.concatenate([np.bincount(c[rows], weights, w) for c, w in zip(full.T, widths)]))

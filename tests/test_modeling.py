@@ -5,6 +5,7 @@ rounds so the flow (split, imputation, fits, metrics, choice, persistence) is ch
 """
 
 import os
+import shutil
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from staylens.models.presets import linear_regression
 from staylens.models.training import (
     build_pipeline, choose_best, cross_validate, model_features, predict, regression_metrics, with_side,
 )
-from staylens.plans import modeling
+from staylens.plans import model_store, modeling
 from staylens.plans.artifacts import clean_table
 from staylens.plans.model_store import SCORED_TEST, load_store, train_store
 from staylens.sources.tables import price_scenarios
@@ -266,3 +267,13 @@ def test_requests_are_scored_once_and_only_with_a_saved_model(spark, sf001, stor
     scored = modeling.score_requests(os.path.join(store.path, store.best), requests, levels).toPandas()
     assert scored.request_id.is_unique and len(scored) == requests.select("request_id").distinct().count()
     assert np.isfinite(scored.predicted_price).all()
+
+
+def test_one_models_query_fits_only_that_model(spark, sf0001, scratch, monkeypatch):
+    folder, asked, fit = os.path.join(scratch, "data"), [], model_store.fit_candidates
+    shutil.copytree(sf0001, folder)
+    monkeypatch.setattr(model_store, "fit_candidates", lambda train, features, names, **more: asked.append(names) or fit(train, features, names, **more))
+    terms = {r.term for r in modeling.fit_ols_price_model(spark, folder).collect()}
+    assert asked == [["linear_regression"]] and "(intercept)" in terms and "accommodates" in terms
+    modeling.fit_ols_price_model(spark, folder)
+    assert len(asked) == 1

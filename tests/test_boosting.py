@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.models.boosting import MISSING, Binned, Block, BoostedTrees, Fit, Preset, Tree, _listed, held_out_r2
 from staylens.models.explain import ensemble_predict, ensemble_shap, load_trees
+from staylens.models.training import fit_candidates
 
 DEEP = Preset(rounds=20, depth=4, row_share=0.8, feature_share=0.8, shrinkage=1.0)
 LEAVES = Preset(rounds=12, leaves=9, least_rows=20)
@@ -84,3 +85,27 @@ def test_rows_list_only_unusual_bins_and_still_count_all():
     for k, rows in enumerate((full[:, 0] > 2, full[:, 0] <= 2)):
         for weights, got in ((None, found[0, k]), (label[rows], found[1, k])):
             assert np.allclose(got, np.concatenate([np.bincount(c[rows], weights, w) for c, w in zip(full.T, widths)]))
+
+
+def test_rows_go_on_from_the_node_they_reached():
+    rng, widths = np.random.default_rng(5), np.array([6, 4])
+    bins = np.column_stack([rng.integers(0, 6, 400), rng.integers(0, 4, 400)]).astype(np.uint8)
+    bins[::7, 1] = MISSING
+    fit = Fit(Preset(), 1, np.array([0, 2], np.uint8))
+    block = Block(bins, rng.random(400), np.arange(400) % 3, np.arange(400, dtype=np.uint64), *_listed(bins, widths)).started(np.zeros(1))
+    tree = Tree()
+    for node, feature, cut in ((0, 1, 1), (1, 0, 2), (2, 1, 2)):
+        tree.split(node, feature, cut, 1.0)
+        at = block.grown(0, fit, tree)
+        assert at is block.grown(0, fit, tree) and (at.use == (block.fold != 1)).all()
+        found = np.full(400, -1)
+        for leaf, rows in at.leaves.items():
+            found[rows] = leaf
+        assert (found == tree.node_of(bins, fit.fill)).all()
+
+
+def test_models_are_handed_on_as_soon_as_they_are_fitted(table):
+    rows, seen = table.select("price", *[F.col("x")[i].alias(f"x{i}") for i in range(3)]), {}
+    makers = {n: lambda label, p=p: BoostedTrees(labelCol=label, preset=p) for n, p in (("deep", DEEP), ("leaves", LEAVES))}
+    models = fit_candidates(rows, ["x0", "x1", "x2"], factories=makers, then=lambda name, model: seen.update({name: model}))
+    assert seen == models and list(models) == ["deep", "leaves"]

@@ -1,5 +1,7 @@
 """Random forests: the saved model against the trees, their limits, held-out sums, and many trees without MLlib's growth."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -7,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from staylens.models import forest, presets
-from staylens.models.boosting import Binned, Fit, Preset, held_out_r2
+from staylens.models.boosting import Binned, Block, Fit, Preset, _listed, grow, held_out_r2
 from staylens.models.forest import BaggedTrees, bagged_trees, held_out_sums
 
 SMALL = Preset(rounds=30, depth=5, least_rows=2, seed=3)
@@ -55,3 +57,18 @@ def test_larger_tables_go_to_all_tasks(table, monkeypatch):
 def test_preset():
     preset = presets.random_forest().getPreset()
     assert (preset.rounds, preset.depth, preset.least_rows, preset.seed, preset.feature_share) == (300, 10, 2, 42, 1.0)
+
+
+def test_rows_drawn_several_times_count_as_their_copies():
+    rng, widths = np.random.default_rng(2), np.array([8, 3])
+    bins = np.column_stack([rng.integers(0, 8, 300), rng.integers(0, 3, 300)]).astype(np.uint8)
+    block = Block(bins, rng.random(300), np.arange(300) % 2, np.arange(300, dtype=np.uint64), *_listed(bins, widths))
+    fit = Fit(Preset(depth=4, least_rows=2, seed=9), 1)
+    (mean, tree), = bagged_trees(block, fit, widths, range(1))
+    rows = np.flatnonzero(block.fold != 1)
+    drawn = np.random.default_rng([9, 0]).choice(rows, len(rows))
+    copies = replace(block, **{c: getattr(block, c)[drawn] for c in ("bins", "label", "fold", "key", "cells")}).started(np.array([mean]))
+    assert tree == grow([fit], widths, 0, lambda asked: copies.histograms([fit], asked, widths))[0]
+    # every row is there once, however often it was drawn
+    weighted = replace(block, times=np.bincount(drawn, minlength=300).astype(float)).started(np.array([mean]))
+    assert sum(map(len, weighted.grown(0, fit, tree).leaves.values())) == len(set(drawn))

@@ -30,14 +30,19 @@ from staylens.llm.word_arrays import BYTES, WINDOW_BASE, concatenated, mix, text
 
 SHARD_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
+PACK_BYTES = 32 << 20
 LEAST_BUCKETS = 64
 ANCHOR = 16
 CROWD = 20_000
+PIECE = 1 << 14
+ZSTD_LEVEL = 3
 PARTS = 4
 LAST = (1 << 63) - 1
 #: stretches are told apart by 48 bits of their own and 16 of their anchor
 STRETCH_SHIFT = 16
 
+#: rows of one shard, as a compressed Arrow stream
+TEXTS = "shard long, rows binary"
 ENTRIES = "bucket int, shard long, anchors binary, stretches binary, docs binary"
 #: ``keys`` are stretches (earliest, send, crowded, runs) or windows; ``docs`` their earliest document or, for runs, first and last window
 ANSWERS = "shard long, kind string, keys binary, docs binary"
@@ -50,34 +55,41 @@ class Stretches:
 
     def __init__(self, texts: pa.Array, window: int):
         self.offsets, self.data = text_buffers(texts)
-        size = np.diff(self.offsets)
-        width = min(ANCHOR, window)
-        levels, length = {1: BYTES[self.data]}, 1
-        while 2 * length <= window:
-            half = levels[length]
-            levels[2 * length] = half[:-length] * np.uint64(pow(WINDOW_BASE, length, 1 << 64)) + half[length:]
-            length *= 2
-        self.windows = self._of_length(levels, window)
-        if not len(self.windows):
-            self.start = self.length = self.text = np.zeros(0, np.int64)
-            self.anchor = self.whole = np.zeros(0, np.uint64)
-            return
-        anchor = self._smallest(mix(self._of_length(levels, width)), window - width + 1)
-        whole = size >= window
-        starts = concatenated(self.offsets[:-1][whole], size[whole] - window + 1)
-        text = np.repeat(np.flatnonzero(whole), size[whole] - window + 1)
-        found = anchor[starts]
-        first = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])]) if len(starts) else starts
-        length = np.diff(np.r_[first, len(starts)])
+        self.windows, anchor = self._hashes(window)
+        # a stretch begins with its text or where the anchor changes, and ends with the text's last window at the latest
+        whole = np.flatnonzero(np.diff(self.offsets) >= window)
+        change = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+        text = np.searchsorted(self.offsets, change, side="right") - 1
+        inside = (change > self.offsets[text]) & (change <= self.offsets[text + 1] - window)
+        first, text = np.r_[self.offsets[whole], change[inside]], np.r_[whole, text[inside]]
+        order = np.argsort(first)
+        first, text = first[order], text[order]
+        last = self.offsets[text + 1] - window + 1
+        length = np.minimum(np.r_[first[1:], last[-1:]], last) - first
         if len(length) and length.max() > window:  # short repeating patterns keep one anchor for long; cut them
             pieces = -(-length // window)
+            end = np.repeat(first + length, pieces)
             first = np.repeat(first, pieces) + concatenated(np.zeros(len(pieces), np.int64), pieces) * window
-            length = np.diff(np.r_[first, len(starts)])
-        self.start, self.length, self.text, self.anchor = starts[first], length, text[first], found[first]
+            text, length = np.repeat(text, pieces), np.minimum(end - first, window)
+        self.start, self.length, self.text, self.anchor = first, length, text, anchor[first]
         # the first and the last window overlap or touch, so together they hold every byte of the stretch
         whole = mix(mix(self.windows[self.start] + length.astype(np.uint64)) ^ self.windows[self.start + length - 1])
         self.whole = whole >> np.uint64(STRETCH_SHIFT)
 
+    def _hashes(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and anchor of the ``window`` bytes from each position on, computed in pieces that fit the processor's cache."""
+        n, width = max(0, len(self.data) - window + 1), min(ANCHOR, window)
+        windows, anchors = np.empty(n, np.uint64), np.empty(n, np.uint64)
+        for at in range(0, n, PIECE):
+            levels, length = {1: BYTES[self.data[at:at + PIECE + window - 1]]}, 1
+            while 2 * length <= window:
+                half = levels[length]
+                levels[2 * length] = half[:-length] * np.uint64(pow(WINDOW_BASE, length, 1 << 64)) + half[length:]
+                length *= 2
+            windows[at:at + PIECE] = self._of_length(levels, window)
+            anchors[at:at + PIECE] = self._smallest(mix(self._of_length(levels, width)), window - width + 1)
+        return windows, anchors
+
     @staticmethod
     def _of_length(levels: dict, length: int) -> np.ndarray:
         """Hashes of all strings of ``length`` bytes, put together from those of 1, 2, 4, ... bytes."""
@@ -102,7 +114,6 @@ class Stretches:
         return values
 
 
-
 def _firsts(*columns: np.ndarray) -> np.ndarray:
     """First index of each run of rows that are equal in all columns."""
     if not len(columns[0]):
@@ -118,10 +129,39 @@ def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> list[dict]:
     return [{"bucket": int(bucket[a])} | {k: _pack(v[a:b]) for k, v in columns.items()} for a, b in zip(ends[:-1], ends[1:])]
 
 
+def _packed(batches):
+    """Rows of ``shard, doc_id, text`` by shard, compressed, since all texts wait on disk until their shard is done."""
+    def pack(held: list) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        rows = rows.set_column(2, "text", rows.column("text").cast(pa.large_string())).sort_by("shard")
+        shard, packed = rows.column("shard").to_numpy(), []
+        first, rows = _firsts(shard), rows.select(["doc_id", "text"])
+        for a, b in zip(first, np.r_[first[1:], len(shard)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ZSTD_LEVEL))) as stream:
+                stream.write_table(rows.slice(a, b - a).combine_chunks())
+            packed.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(shard[first], pa.int64()), pa.array(packed, pa.binary())], ["shard", "rows"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PACK_BYTES:
+            yield pack(held)
+            held, size = [], 0
+    if size:
+        yield pack(held)
+
+
+def _unpacked(shard: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in shard.column("rows")])
+
+
 def _shard_texts(shard: pa.Table, window: int) -> tuple[Stretches, np.ndarray]:
     """The shard's stretches and its documents' numbers for comparison; null comes after all others."""
     docs = shard.column("doc_id").fill_null(LAST).to_numpy().astype(np.int64)
-    return Stretches(shard.column("text").combine_chunks().cast(pa.large_string()), window), docs
+    return Stretches(shard.column("text").combine_chunks(), window), docs
 
 
 def _column(rows: pa.Table, name: str, kind=np.uint64) -> list[np.ndarray]:
@@ -152,7 +192,7 @@ def _stretch_keys(short_anchor: np.ndarray, stretch: np.ndarray) -> np.ndarray:
 def _entries(window: int, buckets: int):
     """The shard's distinct stretches with their anchors and first documents."""
     def send(shard: pa.Table) -> pa.Table:
-        s, docs = _shard_texts(shard, window)
+        s, docs = _shard_texts(_unpacked(shard), window)
         bucket, short = _split_buckets(s.anchor, buckets)
         order = np.lexsort((docs[s.text], s.whole, short, bucket))
         bucket, short, whole, doc = bucket[order], short[order], s.whole[order], docs[s.text][order]
@@ -190,7 +230,7 @@ def _queries(window: int, buckets: int):
     def send(shard: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(shard) or not len(answers):
             return _table(QUERIES, [])
-        (s, docs), shard_id, rows = _shard_texts(shard, window), shard.column("shard")[0].as_py(), []
+        (s, docs), shard_id, rows = _shard_texts(_unpacked(shard), window), shard.column("shard")[0].as_py(), []
         _, short = _split_buckets(s.anchor, buckets)
         keys, doc = _stretch_keys(short, s.whole), docs[s.text]
         wanted = np.flatnonzero(_found(_of_kind(answers, "send")[0], keys)[1])
@@ -205,7 +245,7 @@ def _queries(window: int, buckets: int):
             part = wanted[a:b]
             data = s.data[concatenated(s.start[part], s.length[part] + window - 1)]
             rows.append({"bucket": int(bucket[a]), "kind": "stretches", "keys": _pack(keys[part]), "docs": _pack(doc[part]),
-                         "lengths": _pack(s.length[part]), "data": data.tobytes()})
+                         "lengths": _pack(s.length[part]), "data": pa.compress(data, "zstd", asbytes=True)})
         crowded = _found(_of_kind(answers, "crowded")[0], keys)[1]
         windows = mix(s.windows[concatenated(s.start[crowded], s.length[crowded])])
         doc = np.repeat(doc[crowded], s.length[crowded])
@@ -222,12 +262,10 @@ def _equal_windows(data: np.ndarray, length: np.ndarray, doc: np.ndarray, window
     size = length + window - 1
     starts = concatenated(np.cumsum(size) - size, length)
     stretch = np.repeat(np.arange(len(length)), length)
-    owner = np.full(len(data), -1, np.int64)
+    owner = np.empty(len(data), np.int32)
     owner[starts] = stretch
-    order = suffix_array(data, window)
-    group = np.cumsum(common_prefixes(data, order, window) < window)
-    windows = owner[order] >= 0
-    place, group = order[windows], group[windows]
+    place = suffix_array(data, window, starts)
+    group = np.cumsum(common_prefixes(data, place, window) < window)
     docs, first = doc[owner[place]], _firsts(group)
     earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(np.r_[first, len(group)]))
     earlier = np.zeros(len(data), bool)
@@ -242,7 +280,8 @@ def _compared(window: int):
         sent = bucket.filter(pc.equal(bucket.column("kind"), "stretches"))
         if len(sent):
             keys, docs, lengths = _column(sent, "keys"), _column(sent, "docs", np.int64), _column(sent, "lengths", np.int64)
-            data = np.frombuffer(b"".join(sent.column("data").to_pylist()), np.uint8)
+            sizes = [int(n.sum()) + len(n) * (window - 1) for n in lengths]
+            data = np.concatenate([np.frombuffer(pa.decompress(x, size, "zstd"), np.uint8) for x, size in zip(sent.column("data").to_pylist(), sizes)])
             length, key = np.concatenate(lengths), np.concatenate(keys)
             earlier, stretch = _equal_windows(data, length, np.concatenate(docs), window)
             at = np.flatnonzero(earlier)
@@ -272,6 +311,7 @@ def _removals(window: int, buckets: int, digest: bool):
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(shard):
             return _table(RESULT, [])
+        shard = _unpacked(shard)
         s, docs = _shard_texts(shard, window)
         keys, doc = _stretch_keys(_split_buckets(s.anchor, buckets)[1], s.whole), docs[s.text]
         change = np.zeros(len(s.data) + 1, np.int64)
@@ -333,7 +373,8 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50, digest: bool = Fal
     shards, buckets = size // shard_bytes + 1, max(LEAST_BUCKETS, size // BUCKET_BYTES)
     text = F.coalesce("text", F.lit(""))
     # one shuffle of the texts serves all three uses
-    dealt = docs.select("doc_id", text.alias("text"), F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).alias("shard")).groupBy("shard")
+    dealt = (docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).alias("shard"), "doc_id", text.alias("text"))
+             .mapInArrow(_packed, TEXTS).groupBy("shard"))
     settled = dealt.applyInArrow(_entries(window, buckets), ENTRIES).groupBy("bucket").applyInArrow(_settled(crowd), ANSWERS)
     compared = (dealt.cogroup(settled.groupBy("shard")).applyInArrow(_queries(window, buckets), QUERIES)
                 .groupBy("bucket").applyInArrow(_compared(window), ANSWERS))

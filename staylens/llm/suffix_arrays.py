@@ -13,60 +13,58 @@ def packed_bytes(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` in the order of their suffixes, compared by ``depth`` bytes or a few more.
+def suffix_array(data: np.ndarray, depth: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Positions of ``data``, or those in ``starts``, in the order of their suffixes, compared by ``depth`` bytes.
 
-    Larsson-Sadakane refinement: suffixes are sorted by seven bytes, then only groups that are still equal
-    are sorted again, by the group of the suffix that begins where their sorted part ends. That doubles the
-    sorted length each time.
+    Suffixes are sorted by their first eight bytes. Then only groups that are still equal are sorted again, by
+    their next bytes: as many as fit into one number behind that of the group.
     """
-    left = np.minimum(np.arange(len(data), 0, -1), 7).astype(np.uint64)  # tells a short suffix from one with zeros
-    keys = packed_bytes(data) & ~np.uint64(255) | left
-    order = np.argsort(keys)
-    ordered = keys[order]
-    first = np.r_[True, ordered[1:] != ordered[:-1]]
-    group = np.zeros(len(data) + 1, np.int64)  # the empty suffix comes first
-    sorted_bytes = 7
+    words = np.r_[packed_bytes(data), np.zeros(depth, np.uint64)]
+    order = np.arange(len(data)) if starts is None else starts
+    keys = _leading(words[order], min(8, depth))
+    place = np.argsort(keys)
+    order, keys, done = order[place], keys[place], min(8, depth)
+    at = np.arange(len(order))
     while True:
-        start = np.flatnonzero(first)
-        size = np.diff(np.r_[start, len(order)])
-        group[order] = np.repeat(start, size) + 1
-        if sorted_bytes >= depth or len(start) == len(order):
+        # ``at`` are the places still in question; those alone in their group are settled
+        new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+        equal = ~(new & np.r_[new[1:], True][:len(keys)])
+        at, group = at[equal], np.cumsum(new[equal])
+        if not len(at) or done > depth:
             return order
-        equal = np.flatnonzero(np.repeat(size > 1, size))
-        suffixes = order[equal]
-        behind = group[np.minimum(suffixes + sorted_bytes, len(data))]
-        own = group[suffixes]
-        place = np.argsort(own * (len(data) + 1) + behind)
-        order[equal] = suffixes[place]
-        behind, own = behind[place], own[place]
-        first[equal[1:]] = (own[1:] != own[:-1]) | (behind[1:] != behind[:-1])
-        sorted_bytes *= 2
+        suffixes = order[at]
+        if done == depth:  # a suffix that ends comes before one that goes on with zeros
+            if suffixes.max() + depth <= len(data):
+                return order
+            count, following = 1, np.minimum(len(data) - suffixes, depth).astype(np.uint64)
+            bits = depth.bit_length()
+        else:
+            count = min((64 - int(group[-1]).bit_length()) // 8, depth - done)
+            following, bits = _leading(words[suffixes + done], count), 8 * count
+        keys = group.astype(np.uint64) << np.uint64(bits) | following
+        place = np.argsort(keys)
+        order[at], keys, done = suffixes[place], keys[place], done + count
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, stride: int = 16) -> np.ndarray:
+def _leading(words: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` of eight packed bytes."""
+    return words >> np.uint64(64 - 8 * count)
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it, up to ``most``.
 
-    Kasai's rule: if a suffix shares k bytes with its predecessor, the suffix one byte later shares at least
-    k - 1 with its own. That holds where the two differ within the sorted bytes, so a suffix after one that shares
-    ``most`` bytes starts from none. The text is cut into runs of ``stride`` positions, which go side by side.
+    Neighbours are compared eight bytes at a time; only those that are still equal go on.
     """
-    n, keys = len(data), packed_bytes(data)
-    keys = np.r_[keys, np.zeros(most + 8, np.uint64)]
-    before = np.full(n, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    shared = np.zeros(n, np.int64)
-    known = np.zeros(-(-n // stride), np.int64)
-    for step in range(stride):
-        at = np.arange(step, n, stride)
-        known = np.where(known[:len(at)] < most, np.maximum(known[:len(at)] - 1, 0), 0)
-        live = np.flatnonzero(before[at] >= 0)
-        known[before[at] < 0] = 0
-        while len(live):
-            here, there = at[live] + known[live], before[at[live]] + known[live]
-            differ = keys[here] ^ keys[there]
-            equal = sum((differ < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(1, 8)) + (differ == 0)
-            known[live] = np.minimum(known[live] + equal, np.minimum(most, n - np.maximum(at[live], before[at[live]])))
-            live = live[(equal == 8) & (known[live] < most) & (np.maximum(here, there) + 8 < n)]
-        shared[at] = known
-    return shared[order]
+    words = np.r_[packed_bytes(data), np.zeros(most + 8, np.uint64)]
+    shared = np.zeros(len(order), np.int64)
+    live = np.arange(1, len(order))
+    for done in range(0, most, 8):
+        differ = words[order[live] + done] ^ words[order[live - 1] + done]
+        alike = differ == 0
+        shared[live[alike]] += 8
+        rest, live = live[~alike], live[alike]
+        differ = differ[~alike]
+        shared[rest] += sum((differ < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(1, 8))
+    shared[1:] = np.minimum(shared[1:], np.minimum(most, len(data) - np.maximum(order[1:], order[:-1])))
+    return shared

@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from staylens.llm.repeated_bytes import deduplicated_bytes, without_repeated_bytes
+from staylens.llm.repeated_bytes import _packed, _unpacked, deduplicated_bytes, without_repeated_bytes
 from staylens.llm.suffix_arrays import common_prefixes, suffix_array
 
 
@@ -44,6 +45,17 @@ def test_suffix_arrays(alphabet, size):
     assert heads == sorted(heads)
     want = [0] * min(size, 1) + [len(os.path.commonprefix([a, b])) for a, b in zip(heads, heads[1:])]
     assert common_prefixes(data, found, depth).tolist() == want
+    some = np.arange(0, size, 3)
+    assert [raw[i:i + depth] for i in suffix_array(data, depth, some)] == sorted(raw[i:i + depth] for i in some)
+
+
+def test_texts_wait_compressed():
+    texts = [f"Made-up notice {i % 7}: the office stays closed on day {i}." for i in range(2000)] + [None]
+    rows = pa.RecordBatch.from_pydict({"shard": [i % 3 for i in range(2001)], "doc_id": [None, *range(2000)], "text": texts})
+    packed = pa.Table.from_batches(_packed([rows.slice(0, 900), rows.slice(900)]))
+    assert packed.column("shard").to_pylist() == [0, 1, 2] and packed.nbytes < rows.nbytes / 3
+    back = [(r["doc_id"], r["text"]) for i in range(3) for r in _unpacked(packed.slice(i, 1)).to_pylist()]
+    assert sorted(back, key=str) == sorted(zip(rows.column("doc_id").to_pylist(), texts), key=str)
 
 
 @pytest.mark.parametrize("shard_bytes,crowd", [(4 << 20, 20_000), (300, 20_000), (300, 2)])

@@ -49,25 +49,33 @@ def nearest_neighbours(points: DataFrame, k: int, alike: list[str], value: str,
         side = F.lit(size) / F.pow(F.lit(2.0), level)
         return [F.floor((F.col("longitude") - lon0) / (side * lon_scale)).alias("x"), F.floor((F.col("latitude") - lat0) / side).alias("y")]
 
-    first = F.row_number().over(Window.partitionBy(*spot).orderBy(key))
-    few = points.select(key, value, *spot).withColumn("n", first).where(F.col("n") <= k + 1).drop("n")
-    at_levels = few.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest)))).select(key, value, *spot, "level", *place(F.col("level")))
+    # a spot goes by the smallest key there, so that pairs of spots and points stay narrow
+    ordered = Window.partitionBy(*spot).orderBy(key)
+    crowd = points.select(key, value, *spot, F.first(key).over(ordered).alias("spot"), F.row_number().over(ordered).alias("n"))
+    few, spots = crowd.where(F.col("n") <= k + 1).drop("spot", "n"), crowd.where(F.col("n") == 1).select("spot", *spot)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(deepest))).alias("level")
+    at_levels = few.select("*", levels).select(key, value, *spot, "level", *place(F.col("level")))
     full = at_levels.groupBy(*cell).agg(F.count("*").alias("n")).where(F.col("n") > k).drop("n")
-    spots = few.select(*spot).distinct()
-    looking = (at_levels.select(*spot, "level", "x", "y").distinct().join(full, cell).groupBy(*spot).agg(F.max("level").alias("level")))
-    # all neighbours lie within the diagonal of the full cell; without one, everything is looked at
-    reach = F.coalesce(F.lit(diagonal * size / metre) / F.pow(F.lit(2.0), F.col("level")) + 1, F.lit(float("inf")))
-    looking = spots.join(looking, spot, "left").select(
-        *spot, reach.alias("reach"), F.greatest(F.coalesce("level", F.lit(0)) - up, F.lit(0)).alias("level"))
+    looking = spots.select("*", levels).select("spot", *alike, "level", *place(F.col("level"))).join(full, cell).groupBy("spot").agg(F.max("level").alias("level"))
+    # all neighbours are as near as the farthest corner of the full cell; without one, everything is looked at
+    side = F.lit(size) / F.pow(F.lit(2.0), F.col("level"))
+
+    def farther(part: Column) -> Column:
+        """From a place within the cell to its farther side, in sides."""
+        return F.greatest(part - F.floor(part), 1 - (part - F.floor(part)))
+
+    corner = F.hypot(farther((F.col("latitude") - lat0) / side), farther((F.col("longitude") - lon0) / (side * lon_scale)) * wide / narrow)
+    reach = F.coalesce(corner * side / metre + 1, F.lit(float("inf")))
+    looking = spots.join(looking, "spot", "left").select(
+        "spot", *spot, reach.alias("reach"), F.greatest(F.coalesce("level", F.lit(0)) - up, F.lit(0)).alias("level"))
     step = F.explode(F.sequence(F.lit(-1), F.lit(1)))
-    around = (looking.select(*spot, "reach", "level", *place(F.col("level"))).withColumn("dx", step).withColumn("dy", step)
-              .select(*alike, F.col("latitude").alias("from_lat"), F.col("longitude").alias("from_lon"), "reach", "level",
+    around = (looking.select("spot", *spot, "reach", "level", *place(F.col("level"))).withColumn("dx", step).withColumn("dy", step)
+              .select("spot", *alike, F.col("latitude").alias("from_lat"), F.col("longitude").alias("from_lon"), "reach", "level",
                       (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y")))
-    found = around.join(at_levels, cell).select(
-        *alike, "from_lat", "from_lon", "reach", F.struct(
-            great_circle_m(F.col("from_lat"), F.col("from_lon"), F.col("latitude"), F.col("longitude")).alias("distance"), key, value).alias("near")).where(F.col("near.distance") <= F.col("reach"))
-    best = F.row_number().over(Window.partitionBy(*alike, "from_lat", "from_lon").orderBy("near.distance", f"near.{key}"))
-    lists = (found.withColumn("n", best).where(F.col("n") <= k + 1).groupBy(*alike, "from_lat", "from_lon")
-             .agg(F.sort_array(F.collect_list("near")).alias("near")).withColumnsRenamed({"from_lat": "latitude", "from_lon": "longitude"}))
+    distance = great_circle_m(F.col("from_lat"), F.col("from_lon"), F.col("latitude"), F.col("longitude"))
+    found = around.join(at_levels, cell).where(distance <= F.col("reach")).select("spot", distance.alias("distance"), key, value)
+    best = F.row_number().over(Window.partitionBy("spot").orderBy("distance", key))
+    lists = (found.withColumn("n", best).where(F.col("n") <= k + 1).groupBy("spot")
+             .agg(F.sort_array(F.collect_list(F.struct("distance", key, value))).alias("near")))
     others = F.slice(F.filter("near", lambda p: p[key] != F.col(key)), 1, k)
-    return points.join(lists, spot).withColumn("near", others)
+    return points.join(spots.join(lists, "spot").drop("spot"), spot).withColumn("near", others)
